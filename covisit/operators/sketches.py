@@ -6,11 +6,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_support(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions per item (HyperLogLog++).
+def approx_support(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct sessions per item from HLL sketches.
 
-    Repeat views cannot inflate the estimate; partial sketches merge before
-    the shuffle, so a hot item costs one fixed-size sketch per task.
+    Uses Spark's DataSketches HLL aggregate: small session sets are held as
+    exact hash lists, large ones as ``2^lg_config_k`` registers (about 0.8%
+    standard error at the default), and partial sketches merge before the
+    shuffle, so a hot item costs one bounded sketch per task.  Repeat views
+    cannot inflate the estimate.
     """
+    sketch = F.hll_sketch_agg(F.col("session_id"), lg_config_k)
     return interactions.groupBy("item").agg(
-        F.approx_count_distinct("session_id", rsd=rsd).cast("double").alias("support_est"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("support_est"))
+
+
+def minhash_signatures(interactions: DataFrame, num_hashes: int = 64) -> DataFrame:
+    """``item, sig``: the MinHash signature of each item's session set.
+
+    Hash ``i`` of a session is ``xxhash64(session, i)``; the signature keeps
+    the minimum of each hash over the item's sessions.  All ``num_hashes``
+    minima are one aggregate with map-side partial results, so a hot item
+    costs one small row per task.
+    """
+    mins = [F.min(F.xxhash64(F.col("session_id"), F.lit(i))).alias(f"_h{i}")
+            for i in range(num_hashes)]
+    sigs = interactions.groupBy("item").agg(*mins)
+    return sigs.select("item", F.array(*[f"_h{i}" for i in range(num_hashes)]).alias("sig"))
+
+
+def signature_similarity(sig1: str, sig2: str, num_hashes: int):
+    """Share of signature positions that agree: an estimate of Jaccard."""
+    same = F.zip_with(F.col(sig1), F.col(sig2), lambda a, b: (a == b).cast("int"))
+    return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.lit(float(num_hashes))
+
+
+def lsh_candidates(signatures: DataFrame, bands: int = 32, block_size: int = 500) -> DataFrame:
+    """Distinct item pairs ``p1 > p2`` that share a whole band of their signatures.
+
+    Each band's values hash to a bucket; items in one bucket are paired with
+    the same blocked self-join as session co-occurrence, so a crowded bucket
+    (for example items seen only by one crawler) spreads over many tasks
+    instead of one, and no pair is left out.
+    """
+    from covisit.operators.similarity import _pair_rows
+
+    width = F.size("sig") / bands
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.slice(F.col("sig"), (b * width + 1).cast("int"),
+                                        width.cast("int"))))
+    buckets = signatures.select("item", F.posexplode(band_keys).alias("band", "key"))
+    buckets = buckets.select(
+        "item", F.concat_ws(":", F.col("band").cast("string"), F.col("key").cast("string"))
+        .alias("session_id"))
+    pairs = _pair_rows(buckets, block_size, [])
+    return pairs.select("p1", "p2").distinct()
+
+
+def approx_similar_items(interactions: DataFrame, k: int = 20, num_hashes: int = 64,
+                         bands: int = 32, symmetric: bool = False) -> DataFrame:
+    """Approximate top-``k`` Jaccard neighbours from MinHash signatures.
+
+    Candidates are pairs that agree on at least one band (pairs with
+    Jaccard around ``(1/bands)^(rows per band)`` or more are found with
+    high probability); each is scored by the share of agreeing signature
+    positions.  By default an item ranks only neighbours that sort below
+    it, like the exact job; ``symmetric=True`` looks both ways.
+    """
+    from pyspark.sql import Window
+
+    sigs = minhash_signatures(interactions.select("item", "session_id"), num_hashes)
+    cands = lsh_candidates(sigs, bands)
+    a = sigs.select(F.col("item").alias("p1"), F.col("sig").alias("_s1"))
+    b = sigs.select(F.col("item").alias("p2"), F.col("sig").alias("_s2"))
+    scored = cands.join(a, "p1").join(b, "p2").select(
+        "p1", "p2", signature_similarity("_s1", "_s2", num_hashes).alias("jaccard_est"))
+    if symmetric:
+        scored = scored.unionByName(scored.select(
+            F.col("p2").alias("p1"), F.col("p1").alias("p2"), "jaccard_est"))
+    w = Window.partitionBy("p1").orderBy(F.col("jaccard_est").desc(), F.col("p2").asc())
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -347,3 +347,9 @@ SIMILAR_PARTS_JACCARD_TOP20_SQL = top_sql(
     _PART_SCORES_SQL, "jaccard", "p1, p2, n_both, n1, n2, jaccard, cosine")
 SIMILAR_PARTS_COSINE_TOP20_SQL = top_sql(
     _PART_SCORES_SQL, "cosine", "p1, p2, n_both, n1, n2, cosine")
+
+
+def approx_similar_items_minhash(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top-20 Jaccard neighbours per item from MinHash sketches."""
+    from covisit.operators.sketches import approx_similar_items
+    return approx_similar_items(_interactions(spark, root), K)
