@@ -98,3 +98,19 @@ def test_shortest_double_text_udf(spark):
     assert [r.t for r in df.select(shortest_double_text("v").alias("t")).collect()] == ["1.0E23", None]
 
 
+
+
+def test_sort_then_search_brute_force(spark, data_dir, tmp_dir):
+    import pyarrow.parquet as pq
+
+    from covisit.plans.table_jobs import run_sort_then_search
+    from covisit.sources import read_table
+
+    tables = f"{data_dir}/sf0.01"
+    lines = pq.read_table(f"{tables}/number_lines.parquet").column("line").to_pylist()
+    values = sorted(float(tok.strip()) for line in lines for tok in line.rstrip(",").split(","))
+    texts = [f"{java_double_text(v)}\t{java_double_text(v)}" for v in values]
+    expected = sorted(((t, t.encode().index(b".0")) for t in texts if ".0" in t),
+                      key=lambda x: x[0].encode())
+    got = run_sort_then_search(spark, read_table(spark, tables, "number_lines"), tmp_dir)
+    assert [tuple(r) for r in got.collect()] == expected
