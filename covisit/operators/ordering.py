@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -17,8 +19,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     of the sizes of the partitions before it - a table with one row per
     partition, small by construction.  The broadcast join keeps the sorted
     layout, so the result is already in ``order`` partition by partition.
+    The sorted rows are checkpointed (eagerly) to the cluster's checkpoint
+    folder, which cuts the lineage and pins the row ids.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Stored once in the shared checkpoint folder: the partition sizes and
+    # every later use read the same sorted rows instead of sorting again,
+    # and the row ids cannot differ between uses.
+    ordered = ordered.checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
@@ -28,3 +37,36 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return (ordered.join(F.broadcast(starts), "_part")
             .withColumn(name, F.col("_start") + local + 1)
             .drop("_mid", "_part", "_start"))
+
+
+def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
+                    carry: list[str]) -> DataFrame:
+    """Each row with the ``carry`` columns of the next row of its group.
+
+    Adds ``next_<c>`` for every carried column (null on the group's last row)
+    and ``is_first`` (true on the group's first row).  Rows are placed in one
+    global order (group, then ``order``, then a unique row id) by
+    ``with_position``; a row's successor is then the row at the next
+    position, found by an equi-join on the position.  No window is
+    partitioned by the group, so a group holding a third of all rows - or a
+    run of identical rows that large - is still spread evenly over tasks.
+    """
+    uid = "_uid"
+    base = df.withColumn(uid, F.monotonically_increasing_id())
+    sort = [F.col(g).asc() for g in group] + list(order) + [F.col(uid).asc()]
+    placed = with_position(base, sort, "_pos")
+    gkeys = [F.col(g).alias(f"_g_{g}") for g in group]
+    nxt = placed.select((F.col("_pos") - 1).alias("_pos"), *gkeys,
+                        *[F.col(c).alias(f"next_{c}") for c in carry])
+    prv = placed.select((F.col("_pos") + 1).alias("_pos"),
+                        *[F.col(g).alias(f"_p_{g}") for g in group])
+    same_next = F.lit(True)
+    same_prev = F.lit(True)
+    for g in group:
+        same_next = same_next & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+        same_prev = same_prev & F.col(g).eqNullSafe(F.col(f"_p_{g}"))
+    joined = placed.join(nxt, "_pos", "left").join(prv, "_pos", "left")
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.when(same_next, F.col(f"next_{c}")).alias(f"next_{c}") for c in carry],
+        (~F.coalesce(same_prev, F.lit(False))).alias("is_first"))

@@ -1,8 +1,10 @@
 """Per-session views: inverted index, bags, ordered lists and transitions.
 
-Transition counts never build a per-session list: a window over the session
-(ordered by time, then item) supplies each view's successor with ``lead``,
-and the pairs are counted with map-side partial aggregation.  Only the jobs
+Transition counts never build a per-session list and never partition by
+session: views are placed in one global order and each view meets its
+successor through an equi-join on the position (see
+``ordering.with_neighbours``), so one enormous session is spread over many
+tasks.  Pairs are counted with map-side partial aggregation.  Only the jobs
 whose output *is* a list (``session_sequences`` and the text export built on
 it) collect one.
 """
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.text import has_visible, strip_quotes
+from covisit.operators.ordering import with_neighbours
 
 
 def _nonnull(views: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -93,14 +96,13 @@ def view_transitions(views: DataFrame, session: str = "session_id", item: str =
     if drop_blank_items:
         base = base.where(has_visible(item))
     order = order if order is not None else [time_col, F.col(item)]
-    w = Window.partitionBy(session).orderBy(*order)
-    steps = base.select(
-        F.col(item).alias("a"),
-        F.lead(item).over(w).alias("b"),
-        F.row_number().over(w).alias("pos"))
+    steps = with_neighbours(base.select(F.col(session).alias("_s"), F.col(item).alias("a"),
+                                        *[o.alias(f"_o{i}") for i, o in enumerate(order)]),
+                            ["_s"], [F.col(f"_o{i}").asc() for i in range(len(order))], ["a"])
+    steps = steps.withColumnRenamed("next_a", "b")
     steps = steps.where(F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     if skip_first:
-        steps = steps.where(F.col("pos") >= 2)
+        steps = steps.where(~F.col("is_first"))
     p1 = strip_quotes("a") if unquote else F.col("a")
     p2 = strip_quotes("b") if unquote else F.col("b")
     return steps.groupBy(p1.alias("p1"), p2.alias("p2")).agg(F.count(F.lit(1)).alias("n"))
