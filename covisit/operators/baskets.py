@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.text import before_hyphen, has_visible, java_split, strip_quotes
+from covisit.operators.ordering import with_neighbours
 from covisit.operators.sessions import adjacent_token_pairs
 
 
@@ -65,14 +66,19 @@ def neighbour_pair_counts(rows: DataFrame, group: str, order: list[Column | str]
     """Directed counts of neighbouring items within ordered groups.
 
     A null item breaks the chain; equal neighbours make no pair.  Used for
-    order lines, where a group is an order and the order is line number.
+    order lines, where a group is an order and the order is line number
+    (ascending, nulls first).  Neighbours are found through global
+    positions, so one huge group does not land on one task.
     """
     item_col = F.col(item) if isinstance(item, str) else item
-    w = Window.partitionBy(group).orderBy(*order)
-    steps = rows.select(item_col.alias("a"), F.lead(item_col).over(w).alias("b"))
-    steps = steps.where(F.col("a").isNotNull() & F.col("b").isNotNull()
-                        & (F.col("a") != F.col("b")))
-    return steps.groupBy(F.col("a").alias("p1"), F.col("b").alias("p2")).agg(
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    keyed = rows.select(F.col(group).alias("_g"), item_col.alias("a"),
+                        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+    steps = with_neighbours(keyed, ["_g"], [F.col(f"_o{i}").asc_nulls_first()
+                                            for i in range(len(order_cols))], ["a"])
+    steps = steps.where(F.col("a").isNotNull() & F.col("next_a").isNotNull()
+                        & (F.col("a") != F.col("next_a")))
+    return steps.groupBy(F.col("a").alias("p1"), F.col("next_a").alias("p2")).agg(
         F.count(F.lit(1)).alias("n"))
 
 

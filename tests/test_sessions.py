@@ -62,14 +62,14 @@ def test_sequence_lines_round_trip(views):
 
 
 def test_ordered_pairs(spark):
-    seq = spark.createDataFrame([("s", ["A", "B", "A"])], "session_id string, items array<string>")
-    assert _counts(ses.ordered_pair_counts(seq)) == {("A", "B"): 1, ("A", "A"): 1, ("B", "A"): 1}
+    rows = [("s", "A", "1"), ("s", "B", "2"), ("s", " ", "3"), ("s", "A", "4")]
+    df = spark.createDataFrame(rows, "session_id string, sku string, time string")
+    assert _counts(ses.ordered_pair_counts(df)) == {("A", "B"): 1, ("A", "A"): 1, ("B", "A"): 1}
 
 
 @pytest.mark.parametrize("block_size", [1, 2, 500])
 def test_ordered_pairs_sum(views, block_size):
-    seq = ses.session_sequences(views)
-    total = sum(ses.ordered_pair_counts(seq, block_size=block_size).toPandas()["n"])
+    total = sum(ses.ordered_pair_counts(views, block_size=block_size).toPandas()["n"])
     assert total == 30
 
 
