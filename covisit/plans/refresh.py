@@ -19,12 +19,14 @@ def run_refresh(spark: SparkSession, views: DataFrame, basket_lines: DataFrame,
     """Rebuild all outputs under ``out_dir``, each in its own target folder.
 
     Pair scores are stored once (``stages/``) and both rankings read them.
+    Viewed-next counts are taken straight from the views (no per-session
+    lists), so a crawler session cannot turn into one oversized record.
     Every target is replaced as a whole, so a rerun after a stop yields the
     same outputs without duplicated documents.  Returns one row per output
     with its document count, counted from what was written.
     """
     similar = run_similar_items(spark, views, f"{out_dir}/similar_items", fmt=fmt)
-    viewed = run_viewed_next(spark, views, f"{out_dir}/viewed_next", fmt=fmt)
+    viewed = run_viewed_next(spark, views, f"{out_dir}/viewed_next", fmt=fmt, via_lists=False)
     bought = run_bought_together(spark, basket_lines.select("line"),
                                  f"{out_dir}/bought_together", fmt=fmt)
     targets = {
