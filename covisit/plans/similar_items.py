@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -55,24 +57,67 @@ def interactions_from_lineitem(lineitem: DataFrame) -> DataFrame:
 # Staged job: support -> pair scores -> rankings, each stage stored.
 # --------------------------------------------------------------------------
 
+def run_stages(spark: SparkSession, stages: list[tuple[str, Callable[[], None]]],
+               resume: bool = True) -> None:
+    """Run stored stages in order, restarting a stopped run where it stopped.
+
+    Each stage is ``(folder, write)``; a stage is complete when its folder
+    holds the ``_SUCCESS`` marker of a finished write.  With ``resume``, the
+    completed stages before the first incomplete one are kept and the rest
+    are recomputed - a stopped run picks up from its last completed stage.
+    When every stage is complete the call is a fresh rerun and all stages
+    are recomputed, replacing their folders.  Without ``resume`` everything
+    is recomputed.
+    """
+    first = 0
+    if resume:
+        while first < len(stages) and stage_done(spark, stages[first][0]):
+            first += 1
+        if first == len(stages):
+            first = 0
+    for _, write in stages[first:]:
+        write()
+
+
 def run_pair_scores(spark: SparkSession, interactions: DataFrame, work_dir: str,
                     block_size: int = sim.DEFAULT_BLOCK_SIZE, resume: bool = True) -> str:
     """Compute and store the first two similarity stages; return the scores folder.
 
     Stage 1 stores ``item, session_id, support``; stage 2 reads it and
-    stores all pair scores.  With ``resume`` a stage whose output completed
-    (its ``_SUCCESS`` marker exists) is not recomputed, so a stopped run
-    restarts from the last completed stage.  Without it the folders are
-    replaced.
+    stores all pair scores.  Restart rules are those of ``run_stages``.
     """
     support_dir = f"{work_dir}/item_support"
     scores_dir = f"{work_dir}/pair_scores"
-    if not (resume and stage_done(spark, scores_dir)):
-        if not (resume and stage_done(spark, support_dir)):
-            sim.item_support(interactions).write.mode("overwrite").parquet(support_dir)
+    run_stages(spark, _score_stages(spark, interactions, support_dir, scores_dir, block_size),
+               resume)
+    return scores_dir
+
+
+def _score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str,
+                  scores_dir: str, block_size: int) -> list[tuple[str, Callable[[], None]]]:
+    def support() -> None:
+        sim.item_support(interactions).write.mode("overwrite").parquet(support_dir)
+
+    def scores() -> None:
         tagged = spark.read.schema(SUPPORT_SCHEMA).parquet(support_dir)
         write_pair_scores(sim.pair_scores_from_support(tagged, block_size), scores_dir)
-    return scores_dir
+
+    return [(support_dir, support), (scores_dir, scores)]
+
+
+def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int,
+                    fmt: str) -> tuple[dict[str, str], list[tuple[str, Callable[[], None]]]]:
+    targets = {"jaccard": f"{out_dir}/similar_jaccard", "cosine": f"{out_dir}/similar_cosine"}
+
+    def rank(metric: str) -> Callable[[], None]:
+        def write() -> None:
+            scores = read_pair_scores(spark, scores_dir)
+            if metric == "cosine":
+                scores = scores.drop("jaccard")
+            write_documents(sim.top_similar(scores, metric, k), targets[metric], fmt=fmt)
+        return write
+
+    return targets, [(targets["jaccard"], rank("jaccard")), (targets["cosine"], rank("cosine"))]
 
 
 def run_rankings(spark: SparkSession, scores_dir: str, out_dir: str, k: int = K,
@@ -81,22 +126,28 @@ def run_rankings(spark: SparkSession, scores_dir: str, out_dir: str, k: int = K,
 
     Both rankings read the same stored scores; neither recomputes them.
     """
-    scores = read_pair_scores(spark, scores_dir)
-    targets = {"jaccard": f"{out_dir}/similar_jaccard", "cosine": f"{out_dir}/similar_cosine"}
-    jac = sim.top_similar(scores, "jaccard", k)
-    cos = sim.top_similar(scores.drop("jaccard"), "cosine", k)
-    write_documents(jac, targets["jaccard"], fmt=fmt)
-    write_documents(cos, targets["cosine"], fmt=fmt)
+    targets, stages = _ranking_stages(spark, scores_dir, out_dir, k, fmt)
+    for _, write in stages:
+        write()
     return targets
 
 
 def run_similar_items(spark: SparkSession, views: DataFrame, out_dir: str, k: int = K,
                       block_size: int = sim.DEFAULT_BLOCK_SIZE, resume: bool = True,
                       fmt: str = "json") -> dict[str, str]:
-    """Whole similar-items job: validate views, store scores, write both rankings."""
-    scores_dir = run_pair_scores(spark, interactions_from_views(views),
-                                 f"{out_dir}/stages", block_size, resume)
-    targets = run_rankings(spark, scores_dir, out_dir, k, fmt)
+    """Whole similar-items job: validate views, store scores, write both rankings.
+
+    Stages: item support, pair scores, Jaccard ranking, cosine ranking, each
+    stored under ``out_dir``.  A stopped run restarts from its last completed
+    stage (the rankings then read the stored scores); a rerun of a finished
+    job recomputes and replaces every output.
+    """
+    support_dir = f"{out_dir}/stages/item_support"
+    scores_dir = f"{out_dir}/stages/pair_scores"
+    stages = _score_stages(spark, interactions_from_views(views), support_dir, scores_dir,
+                           block_size)
+    targets, ranking = _ranking_stages(spark, scores_dir, out_dir, k, fmt)
+    run_stages(spark, stages + ranking, resume)
     targets["pair_scores"] = scores_dir
     return targets
 

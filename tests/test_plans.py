@@ -71,3 +71,27 @@ def test_similar_items_documents_unique_after_rerun(spark, data_dir, tmp_dir):
     targets = run_similar_items(spark, views, out)
     docs = spark.read.json(targets["jaccard"])
     assert docs.count() == docs.select("_id").distinct().count() > 0
+
+
+def test_run_stages_restart_and_rerun(spark, tmp_dir):
+    from covisit.plans.similar_items import run_stages
+
+    calls = []
+
+    def stage(name):
+        def write():
+            calls.append(name)
+            spark.range(1).write.mode("overwrite").parquet(f"{tmp_dir}/{name}")
+        return (f"{tmp_dir}/{name}", write)
+
+    stages = [stage("a"), stage("b"), stage("c")]
+    stages[0][1]()
+    calls.clear()
+    run_stages(spark, stages)            # stopped after "a": restart at "b"
+    assert calls == ["b", "c"]
+    calls.clear()
+    run_stages(spark, stages)            # finished: a rerun replaces all
+    assert calls == ["a", "b", "c"]
+    calls.clear()
+    run_stages(spark, stages, resume=False)
+    assert calls == ["a", "b", "c"]
