@@ -23,7 +23,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     folder, which cuts the lineage and pins the row ids.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # A unique last sort key lets the range partitioner split even a run of
+    # identical rows, so no partition gets a whole hot group.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = (tied.orderBy(*order, F.col("_tie").asc()).drop("_tie")
+               .withColumn("_mid", F.monotonically_increasing_id()))
     # Stored once in the shared checkpoint folder: the partition sizes and
     # every later use read the same sorted rows instead of sorting again,
     # and the row ids cannot differ between uses.
@@ -51,10 +55,8 @@ def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
     partitioned by the group, so a group holding a third of all rows - or a
     run of identical rows that large - is still spread evenly over tasks.
     """
-    uid = "_uid"
-    base = df.withColumn(uid, F.monotonically_increasing_id())
-    sort = [F.col(g).asc() for g in group] + list(order) + [F.col(uid).asc()]
-    placed = with_position(base, sort, "_pos")
+    sort = [F.col(g).asc() for g in group] + list(order)
+    placed = with_position(df, sort, "_pos")
     gkeys = [F.col(g).alias(f"_g_{g}") for g in group]
     nxt = placed.select((F.col("_pos") - 1).alias("_pos"), *gkeys,
                         *[F.col(c).alias(f"next_{c}") for c in carry])

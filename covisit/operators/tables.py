@@ -11,6 +11,16 @@ from covisit.functions.text import java_split, trim_control
 from covisit.operators.ordering import with_position
 
 
+def sort_with_tiebreak(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Global sort by ``keys``; rows with equal keys come in no set order.
+
+    A unique row id is added as the last sort key so the range partitioner
+    can split a key that repeats on a large share of the rows.
+    """
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    return tied.orderBy(*keys, "_tie").drop("_tie")
+
+
 def _strict_double(token: Column) -> Column:
     """Parse a decimal number; anything else fails the job."""
     parsed = trim_control(token).try_cast("double")
@@ -47,7 +57,7 @@ def square_keys(lines: DataFrame, line: str = "line") -> DataFrame:
                  ).otherwise(raw_key.try_cast("bigint"))
     parsed = lines.select(key.alias("k"), F.coalesce(F.get(fields, 1), F.lit("")).alias("value"))
     squared = parsed.select((F.col("k") * F.col("k")).alias("key"), "value")
-    return squared.orderBy("key")
+    return sort_with_tiebreak(squared, ["key"])
 
 
 def tagged_union(inputs: dict[str, DataFrame]) -> DataFrame:
@@ -62,7 +72,7 @@ def tagged_union(inputs: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(part, allowMissingColumns=True)
     if "additional" not in out.columns:
         out = out.withColumn("additional", F.lit(None).cast("int"))
-    return out.select("key", "source", "value", "additional").orderBy("key")
+    return sort_with_tiebreak(out.select("key", "source", "value", "additional"), ["key"])
 
 
 def tag_set(text: Column | str) -> Column:
