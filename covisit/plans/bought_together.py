@@ -76,7 +76,7 @@ def split_pair_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered under their own names).
+# Expected-result SQL (DuckDB dialect, tables registered under their own names).
 # --------------------------------------------------------------------------
 
 _VISIBLE = r"'[^\x00-\x20]'"

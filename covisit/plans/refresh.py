@@ -61,5 +61,5 @@ def _refresh_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB dialect): the size of each output.
+# Expected-result SQL (DuckDB dialect): the size of each output.
 RECOMMENDATION_REFRESH_SQL = _refresh_sql()

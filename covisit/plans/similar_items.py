@@ -301,7 +301,7 @@ def approx_item_support(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered under their own names),
+# Expected-result SQL (DuckDB dialect, tables registered under their own names),
 # stating what each job returns.  Tests compare the jobs with these.
 # --------------------------------------------------------------------------
 

@@ -86,7 +86,7 @@ def scan_paged(spark: SparkSession, root: str, skip: int = 1000, limit: int = 50
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered under their own names).
+# Expected-result SQL (DuckDB dialect, tables registered under their own names).
 # --------------------------------------------------------------------------
 
 _TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"

@@ -88,7 +88,7 @@ def run_lines_with_offsets(spark: SparkSession, src: str, target: str) -> DataFr
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables registered under their own names).
+# Expected-result SQL (DuckDB dialect, tables registered under their own names).
 # --------------------------------------------------------------------------
 
 _WORD = r"'[^ \t\n\r\f]+'"
