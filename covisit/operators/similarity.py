@@ -76,7 +76,13 @@ def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tup
     return left, right
 
 
-def _pair_rows(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
+def blocked_group_pairs(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
+    """Every pair of different items of a group, once, as ``p1 > p2``.
+
+    ``tagged`` holds distinct ``item, session_id`` rows (``session_id`` is
+    the group) plus ``carry`` columns, returned as ``<c>_1`` for ``p1`` and
+    ``<c>_2`` for ``p2``.  Work units are ``(group, block_i, block_j)``.
+    """
     left, right = _session_blocks(tagged, block_size, carry)
     cond = [left["session_id"] == right["session_id"], left["_bi"] == right["_bi"],
             left["_bj"] == right["_bj"], left["p1"] > right["p2"]]
@@ -92,7 +98,7 @@ def cooccurrence(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     UTF-8 order.  ``block_size`` only changes how the work is spread, never
     the answer; no session is truncated.
     """
-    pairs = _pair_rows(item_sessions(interactions), block_size, [])
+    pairs = blocked_group_pairs(item_sessions(interactions), block_size, [])
     return pairs.groupBy("p1", "p2").agg(F.count(F.lit(1)).alias("n_both"))
 
 
@@ -120,7 +126,7 @@ def pair_scores_from_support(tagged: DataFrame, block_size: int = DEFAULT_BLOCK_
 
     Taking the stored first stage lets a stopped job restart here.
     """
-    pairs = _pair_rows(tagged.select("item", "session_id", "support"), block_size, ["support"])
+    pairs = blocked_group_pairs(tagged.select("item", "session_id", "support"), block_size, ["support"])
     counted = (pairs.groupBy("p1", "p2", F.col("support_1").alias("n1"),
                              F.col("support_2").alias("n2"))
                .agg(F.count(F.lit(1)).alias("n_both")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.operators.similarity import blocked_group_pairs
+
 
 def approx_support(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct sessions per item from HLL sketches.
@@ -48,7 +50,6 @@ def lsh_candidates(signatures: DataFrame, bands: int = 32, block_size: int = 500
     (for example items seen only by one crawler) spreads over many tasks
     instead of one, and no pair is left out.
     """
-    from covisit.operators.similarity import _pair_rows
 
     width = F.size("sig") / bands
     band_keys = F.transform(
@@ -59,7 +60,7 @@ def lsh_candidates(signatures: DataFrame, bands: int = 32, block_size: int = 500
     buckets = buckets.select(
         "item", F.concat_ws(":", F.col("band").cast("string"), F.col("key").cast("string"))
         .alias("session_id"))
-    pairs = _pair_rows(buckets, block_size, [])
+    pairs = blocked_group_pairs(buckets, block_size, [])
     return pairs.select("p1", "p2").distinct()
 
 
@@ -73,8 +74,6 @@ def approx_similar_items(interactions: DataFrame, k: int = 20, num_hashes: int =
     positions.  By default an item ranks only neighbours that sort below
     it, like the exact job; ``symmetric=True`` looks both ways.
     """
-    from pyspark.sql import Window
-
     sigs = minhash_signatures(interactions.select("item", "session_id"), num_hashes)
     cands = lsh_candidates(sigs, bands)
     a = sigs.select(F.col("item").alias("p1"), F.col("sig").alias("_s1"))
