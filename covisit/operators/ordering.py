@@ -10,6 +10,25 @@ from covisit.session import checkpoint_root
 _ROW_BITS = 33
 
 
+def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-sorted by ``order``, with ``_mid`` (row id) and ``_part``.
+
+    ``_mid`` grows along the global order; ``_part`` is the index of the
+    sorted partition a row sits in.  A unique last sort key lets the range
+    partitioner split even a run of identical rows, so no partition gets a
+    whole hot group.  The result is checkpointed (eagerly) into the
+    cluster's checkpoint folder: later passes read the same sorted rows
+    instead of sorting again, the row ids cannot differ between passes, and
+    the lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = (tied.orderBy(*order, F.col("_tie").asc()).drop("_tie")
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.checkpoint(eager=True)
+    return ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in the global ``order``.
 
@@ -19,20 +38,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     of the sizes of the partitions before it - a table with one row per
     partition, small by construction.  The broadcast join keeps the sorted
     layout, so the result is already in ``order`` partition by partition.
-    The sorted rows are checkpointed (eagerly) to the cluster's checkpoint
-    folder, which cuts the lineage and pins the row ids.
     """
-    checkpoint_root(df.sparkSession)
-    # A unique last sort key lets the range partitioner split even a run of
-    # identical rows, so no partition gets a whole hot group.
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    ordered = (tied.orderBy(*order, F.col("_tie").asc()).drop("_tie")
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    # Stored once in the shared checkpoint folder: the partition sizes and
-    # every later use read the same sorted rows instead of sorting again,
-    # and the row ids cannot differ between uses.
-    ordered = ordered.checkpoint(eager=True)
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    ordered = _sorted_checkpoint(df, order)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
         "_part",
@@ -48,27 +55,38 @@ def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
     """Each row with the ``carry`` columns of the next row of its group.
 
     Adds ``next_<c>`` for every carried column (null on the group's last row)
-    and ``is_first`` (true on the group's first row).  Rows are placed in one
-    global order (group, then ``order``, then a unique row id) by
-    ``with_position``; a row's successor is then the row at the next
-    position, found by an equi-join on the position.  No window is
-    partitioned by the group, so a group holding a third of all rows - or a
-    run of identical rows that large - is still spread evenly over tasks.
+    and ``is_first`` (true on the group's first row).  Rows are range-sorted
+    by (group, ``order``) into balanced partitions; inside a sorted
+    partition the neighbours come from ``lead``/``lag`` over that partition,
+    and across a partition boundary from a table holding each partition's
+    first and last row (one row per partition, so its broadcast is bounded).
+    No window is partitioned by the group, so a group holding a third of
+    all rows - or a run of identical rows that large - is still spread
+    evenly over tasks.
     """
     sort = [F.col(g).asc() for g in group] + list(order)
-    placed = with_position(df, sort, "_pos")
-    gkeys = [F.col(g).alias(f"_g_{g}") for g in group]
-    nxt = placed.select((F.col("_pos") - 1).alias("_pos"), *gkeys,
-                        *[F.col(c).alias(f"next_{c}") for c in carry])
-    prv = placed.select((F.col("_pos") + 1).alias("_pos"),
-                        *[F.col(g).alias(f"_p_{g}") for g in group])
-    same_next = F.lit(True)
-    same_prev = F.lit(True)
-    for g in group:
-        same_next = same_next & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-        same_prev = same_prev & F.col(g).eqNullSafe(F.col(f"_p_{g}"))
-    joined = placed.join(nxt, "_pos", "left").join(prv, "_pos", "left")
+    ordered = _sorted_checkpoint(df, sort)
+    key = F.struct(*[F.col(g) for g in group])
+    succ = F.struct(key.alias("k"), *[F.col(c).alias(c) for c in carry])
+    w = Window.partitionBy("_part").orderBy("_mid")
+    rows = ordered.select(
+        *df.columns, "_part",
+        key.alias("_key"),
+        F.lead(succ).over(w).alias("_next"),
+        F.lag(key).over(w).alias("_prev"))
+    edges = ordered.groupBy("_part").agg(
+        F.min_by(succ, F.col("_mid")).alias("_first"),
+        F.max_by(key, F.col("_mid")).alias("_last"))
+    parts = Window.orderBy("_part")
+    edges = edges.select(
+        "_part",
+        F.lead("_first").over(parts).alias("_next_edge"),
+        F.lag("_last").over(parts).alias("_prev_edge"))
+    joined = rows.join(F.broadcast(edges), "_part")
+    nxt = F.coalesce(F.col("_next"), F.col("_next_edge"))
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_edge"))
+    same_next = nxt["k"].eqNullSafe(F.col("_key"))
     return joined.select(
-        *[c for c in df.columns],
-        *[F.when(same_next, F.col(f"next_{c}")).alias(f"next_{c}") for c in carry],
-        (~F.coalesce(same_prev, F.lit(False))).alias("is_first"))
+        *df.columns,
+        *[F.when(same_next, nxt[c]).alias(f"next_{c}") for c in carry],
+        (~F.coalesce(prev.eqNullSafe(F.col("_key")), F.lit(False))).alias("is_first"))

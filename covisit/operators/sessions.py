@@ -1,10 +1,10 @@
 """Per-session views: inverted index, bags, ordered lists and transitions.
 
 Transition counts never build a per-session list and never partition by
-session: views are placed in one global order and each view meets its
-successor through an equi-join on the position (see
-``ordering.with_neighbours``), so one enormous session is spread over many
-tasks.  Pairs are counted with map-side partial aggregation.  Only the jobs
+session: views are range-sorted into balanced partitions and each view
+meets its successor inside its sorted partition or across the boundary
+(see ``ordering.with_neighbours``), so one enormous session is spread over
+many tasks.  Pairs are counted with map-side partial aggregation.  Only the jobs
 whose output *is* a list (``session_sequences`` and the text export built on
 it) collect one.
 """
