@@ -10,7 +10,8 @@ when one session holds thousands of items:
 2. ``support`` = distinct sessions per item, joined back onto those rows so
    every later pair carries both supports and never needs a join on the
    (much larger) pair table;
-3. items of a session are numbered in id order and cut into blocks of
+3. items of a session are numbered in id order (through a global range
+   sort, not a window over the session) and cut into blocks of
    ``block_size``; each unit of work pairs one block with one other block of
    the same session, so no task pairs more than ``block_size`` items of one
    session with each other, and a crawler session's quadratic work spreads
@@ -23,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.operators.ordering import with_position
+
 DEFAULT_BLOCK_SIZE = 500
 
 
@@ -55,12 +58,19 @@ def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tup
     """Left and right sides of the blocked per-session self-join."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    w = Window.partitionBy("session_id").orderBy("item")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = tagged.select(
+    # Number each session's items in id order without a window over the
+    # session: a global range sort gives every row its place, and a
+    # session's first place and size come from an aggregate with map-side
+    # partial results.  A session holding a large share of all rows is thus
+    # never sorted or buffered in one task; the join back on the session is
+    # split by adaptive execution when one session dominates.
+    placed = with_position(tagged, [F.col("session_id").asc(), F.col("item").asc()], "_pos")
+    extent = placed.groupBy("session_id").agg(F.min("_pos").alias("_start"),
+                                              F.count(F.lit(1)).alias("_m"))
+    ranked = placed.join(extent, "session_id").select(
         "session_id", "item", *carry,
-        F.floor((F.row_number().over(w) - 1) / block_size).cast("int").alias("_blk"),
-        (F.floor((F.count(F.lit(1)).over(whole) - 1) / block_size).cast("int")).alias("_last"),
+        F.floor((F.col("_pos") - F.col("_start")) / block_size).cast("int").alias("_blk"),
+        F.floor((F.col("_m") - 1) / block_size).cast("int").alias("_last"),
     )
     # Items of block i pair with blocks 0..i (left) and items of block j are
     # offered to blocks j..last (right); the join key (session, i, j) is one
