@@ -37,7 +37,7 @@ def test_top_k_limits_before_shuffle(spark, data_dir):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
-    plan = _plan(sim.pair_scores(_interactions(spark, data_dir)))
+    plan = _plan(sim.item_support(_interactions(spark, data_dir)))
     assert "PushedFilters: [IsNotNull(session_id), IsNotNull(sku), IsNotNull(time)]" in plan
     assert "view_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
