@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from covisit.functions.text import has_visible
 from covisit.operators.baskets import purchase_pairs
 from covisit.operators.sessions import view_transitions
 from covisit.operators.text import word_count
@@ -92,13 +93,17 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
                               fmt: str = "parquet") -> DataFrame:
     """Viewed-next counts over a view stream where views may arrive late.
 
-    Each micro-batch stores its views, finds the sessions it touches and
-    recounts only those sessions' transitions with and without the new
-    views; the difference is written as signed deltas.  A late view thus
-    removes the transition it splits and adds the two it creates.  The
-    current counts are the sums of the deltas.  All steps are joins,
-    windows and aggregates over the touched sessions; a replayed batch
-    reads only earlier batches' views and replaces its own output.
+    Each micro-batch stores its usable views (non-null session, item and
+    time; item not blank) and writes signed deltas of the counts.  For every
+    session it touches, only the slice of earlier views that the new views
+    can affect is recounted: from the nearest earlier view before the
+    batch's first new view of that session to the nearest one after its
+    last.  Transitions outside the slice cannot change, so the delta is the
+    slice's count with the new views minus its count without them.  A late
+    view thus removes the transition it splits and adds the two it creates,
+    and a long session's whole history is scanned by an aggregate but never
+    re-sorted.  The current counts are the sums of the deltas.  A replayed
+    batch reads only earlier batches' views and replaces its own output.
     """
     store = f"{work_dir}/views"
     deltas = f"{work_dir}/deltas"
@@ -106,21 +111,30 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
                               StructField("sku", StringType()),
                               StructField("time", StringType())])
     spark_ = spark
+    key = F.struct("time", "sku")
+
+    def slice_before(new: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark_.createDataFrame([], view_schema)
+        stored = (spark_.read.schema(StructType(view_schema.fields).add("batch_id", "long"))
+                  .option("basePath", store).parquet(store)
+                  .where(F.col("batch_id") < batch_id).drop("batch_id"))
+        bounds = new.groupBy("session_id").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+        old = stored.join(bounds, "session_id")
+        edges = old.groupBy("session_id").agg(
+            F.max(F.when(key < F.col("_lo"), key)).alias("_prev"),
+            F.min(F.when(key > F.col("_hi"), key)).alias("_next"))
+        return (old.join(edges, "session_id")
+                .where((key >= F.coalesce("_prev", "_lo")) & (key <= F.coalesce("_next", "_hi")))
+                .select("session_id", "sku", "time"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("session_id").isNotNull() & F.col("sku").isNotNull()
-                          & F.col("time").isNotNull()).select("session_id", "sku", "time")
+                          & F.col("time").isNotNull() & has_visible("sku")
+                          ).select("session_id", "sku", "time")
         new = new.persist()
         try:
-            touched = new.select("session_id").distinct()
-            if batch_id > 0:
-                stored = (spark_.read.schema(StructType(view_schema.fields).add("batch_id", "long"))
-                          .option("basePath", store).parquet(store)
-                          .where(F.col("batch_id") < batch_id)
-                          .drop("batch_id"))
-                before = stored.join(touched, "session_id", "left_semi")
-            else:
-                before = spark_.createDataFrame([], view_schema)
+            before = slice_before(new, batch_id)
             after = before.unionByName(new)
             plus = view_transitions(after, skip_first=False)
             minus = view_transitions(before, skip_first=False).withColumn("n", -F.col("n"))

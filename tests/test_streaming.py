@@ -78,3 +78,21 @@ def test_bought_together_stream(spark, tmp_dir):
     _write(src, "b", [(2, '"b2","P-1,P-2,Q-1"'), (3, "")], ["line_id", "line"])
     got = run_streaming_bought_together(spark, src, schema, f"{tmp_dir}/work")
     assert _pairs(got) == {("P", "Q"): 2, ("Q", "R"): 1}
+
+
+def test_viewed_next_slices_match_batch(spark, tmp_dir):
+    # Several batches with late, early and tied views across two sessions.
+    src = f"{tmp_dir}/src"
+    os.makedirs(src)
+    names = ["view_id", "session_id", "sku", "time"]
+    batches = [
+        [(1, "s", "A", "05"), (2, "s", "B", "07"), (3, "t", "A", "01"), (4, "s", "C", "09")],
+        [(5, "s", "D", "06"), (6, "s", "A", "10"), (7, "t", "B", "02")],
+        [(8, "s", "E", "01"), (9, "s", "B", "07"), (10, "s", "\t", "08"), (11, "t", "A", "03")],
+        [(12, "s", "C", "11"), (13, "t", "A", "00"), (14, "s", "A", "05")],
+    ]
+    for i, rows in enumerate(batches):
+        _write(src, f"b{i}", rows, names)
+    got = run_streaming_viewed_next(spark, src, VIEW_SCHEMA, f"{tmp_dir}/work")
+    every = spark.createDataFrame([r for b in batches for r in b], VIEW_SCHEMA)
+    assert _pairs(got) == _pairs(view_transitions(every, skip_first=False))
