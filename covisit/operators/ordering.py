@@ -1,4 +1,10 @@
-"""Global positions of a sorted table without a single-partition window."""
+"""Global order without single-task windows: positions and neighbours.
+
+Both helpers range-sort the rows into balanced partitions (a unique last
+key splits even runs of identical rows), checkpoint the sorted rows once,
+and then work inside each sorted partition plus a small table with one row
+per partition.  No window is ever partitioned by a data key here.
+"""
 
 from __future__ import annotations
 
