@@ -10,9 +10,9 @@ when one session holds thousands of items:
 2. ``support`` = distinct sessions per item, joined back onto those rows so
    every later pair carries both supports and never needs a join on the
    (much larger) pair table;
-3. items of a session are numbered in id order (through a global range
-   sort, not a window over the session) and cut into blocks of
-   ``block_size``; each unit of work pairs one block with one other block of
+3. sessions larger than ``block_size`` have their items numbered in id
+   order (through a global range sort, not a window over the session) and
+   cut into blocks of ``block_size``; smaller sessions are one block; each unit of work pairs one block with one other block of
    the same session, so no task pairs more than ``block_size`` items of one
    session with each other, and a crawler session's quadratic work spreads
    over many tasks instead of one;
@@ -54,24 +54,39 @@ def item_support(interactions: DataFrame) -> DataFrame:
     return pairs.join(support, "item").select("item", "session_id", "support")
 
 
-def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Left and right sides of the blocked per-session self-join."""
-    if block_size < 1:
-        raise ValueError("block_size must be at least 1")
-    # Number each session's items in id order without a window over the
-    # session: a global range sort gives every row its place, and a
-    # session's first place and size come from an aggregate with map-side
-    # partial results.  A session holding a large share of all rows is thus
-    # never sorted or buffered in one task; the join back on the session is
-    # split by adaptive execution when one session dominates.
-    placed = with_position(tagged, [F.col("session_id").asc(), F.col("item").asc()], "_pos")
+def _number_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
+    """``session_id, item, carry..., _blk, _last`` with items cut into blocks.
+
+    Sessions with at most ``block_size`` items - nearly all of them - form a
+    single block and need no numbering.  The items of larger sessions are
+    numbered in id order without a window over the session: a range sort
+    (``with_position``) gives every such row its place, and a session's first
+    place and size come from an aggregate with map-side partial results.  A
+    session holding a large share of all rows is thus never sorted or
+    buffered in one task.  The table of large sessions is small and is
+    broadcast by adaptive execution when its measured size allows.
+    """
+    sizes = tagged.groupBy("session_id").agg(F.count(F.lit(1)).alias("_m"))
+    large_ids = sizes.where(F.col("_m") > block_size)
+    marked = tagged.join(large_ids, "session_id", "left")
+    small = marked.where(F.col("_m").isNull()).select(
+        "session_id", "item", *carry, F.lit(0).alias("_blk"), F.lit(0).alias("_last"))
+    large = marked.where(F.col("_m").isNotNull()).select("session_id", "item", *carry)
+    placed = with_position(large, [F.col("session_id").asc(), F.col("item").asc()], "_pos")
     extent = placed.groupBy("session_id").agg(F.min("_pos").alias("_start"),
                                               F.count(F.lit(1)).alias("_m"))
-    ranked = placed.join(extent, "session_id").select(
+    numbered = placed.join(extent, "session_id").select(
         "session_id", "item", *carry,
         F.floor((F.col("_pos") - F.col("_start")) / block_size).cast("int").alias("_blk"),
-        F.floor((F.col("_m") - 1) / block_size).cast("int").alias("_last"),
-    )
+        F.floor((F.col("_m") - 1) / block_size).cast("int").alias("_last"))
+    return small.unionByName(numbered)
+
+
+def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Left and right sides of the blocked per-session self-join."""
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
+    ranked = _number_items(tagged, block_size, carry)
     # Items of block i pair with blocks 0..i (left) and items of block j are
     # offered to blocks j..last (right); the join key (session, i, j) is one
     # unit of work of at most block_size x block_size item pairs.
