@@ -1,9 +1,10 @@
 """Global order without single-task windows: positions and neighbours.
 
-Both helpers range-sort the rows into balanced partitions (a unique last
-key splits even runs of identical rows), checkpoint the sorted rows once,
-and then work inside each sorted partition plus a small table with one row
-per partition.  No window is ever partitioned by a data key here.
+Positions come from a range sort into balanced partitions (a unique last
+key splits even runs of identical rows), checkpointed once, plus a small
+table with one row per partition.  Neighbours use a window on the group
+only for groups of bounded size; larger groups take the range-sorted path,
+so no task ever holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -56,20 +57,49 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_mid", "_part", "_start"))
 
 
+# Groups up to this many rows take their neighbours from a window over the
+# group; larger groups go through the range-sorted path.
+DEFAULT_WINDOW_ROWS = 100_000
+
+
 def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
-                    carry: list[str]) -> DataFrame:
+                    carry: list[str], max_window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
     """Each row with the ``carry`` columns of the next row of its group.
 
     Adds ``next_<c>`` for every carried column (null on the group's last row)
-    and ``is_first`` (true on the group's first row).  Rows are range-sorted
-    by (group, ``order``) into balanced partitions; inside a sorted
-    partition the neighbours come from ``lead``/``lag`` over that partition,
-    and across a partition boundary from a table holding each partition's
-    first and last row (one row per partition, so its broadcast is bounded).
-    No window is partitioned by the group, so a group holding a third of
-    all rows - or a run of identical rows that large - is still spread
-    evenly over tasks.
+    and ``is_first`` (true on the group's first row).  Groups are split by
+    size first (a partial-aggregated count; the list of large groups is
+    joined back through a broadcast that adaptive execution sizes):
+
+    * groups of at most ``max_window_rows`` rows - nearly all - use ``lead``
+      and ``row_number`` over a window on the group, a bounded amount of work
+      per group;
+    * larger groups are range-sorted into balanced partitions and take their
+      neighbours inside each sorted partition, patching partition boundaries
+      from a table with one row per partition.  A group holding a third of
+      all rows - or a run of identical rows that large - is thus still
+      spread evenly over tasks.
     """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gsize"))
+    large_keys = sizes.where(F.col("_gsize") > max_window_rows).select(
+        *group, F.lit(True).alias("_large"))
+    marked = df.join(large_keys, group, "left")
+    small = marked.where(F.col("_large").isNull()).select(*df.columns)
+    large = marked.where(F.col("_large").isNotNull()).select(*df.columns)
+
+    w = Window.partitionBy(*group).orderBy(*order)
+    near = small.select(
+        *df.columns,
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
+        (F.row_number().over(w) == 1).alias("is_first"))
+    if large.isEmpty():
+        return near
+    return near.unionByName(_range_neighbours(large, group, order, carry))
+
+
+def _range_neighbours(df: DataFrame, group: list[str], order: list[Column],
+                      carry: list[str]) -> DataFrame:
+    """``with_neighbours`` for large groups, with no window on the group."""
     sort = [F.col(g).asc() for g in group] + list(order)
     ordered = _sorted_checkpoint(df, sort)
     key = F.struct(*[F.col(g) for g in group])

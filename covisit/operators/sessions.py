@@ -1,10 +1,11 @@
 """Per-session views: inverted index, bags, ordered lists and transitions.
 
-Transition counts never build a per-session list and never partition by
-session: views are range-sorted into balanced partitions and each view
-meets its successor inside its sorted partition or across the boundary
-(see ``ordering.with_neighbours``), so one enormous session is spread over
-many tasks.  Pairs are counted with map-side partial aggregation.  Only the
+Transition counts never build a per-session list: ordinary sessions take
+successors from a window on the session, and sessions too large for one
+task are range-sorted into balanced partitions where each view meets its
+successor inside its sorted partition or across the boundary (see
+``ordering.with_neighbours``), so one enormous session is spread over many
+tasks.  Pairs are counted with map-side partial aggregation.  Only the
 outputs that *are* one row per group (``session_sequences`` and the text
 export built on it, ``session_item_bags``, ``item_sessions_index``) gather a
 group into a row.

@@ -99,3 +99,19 @@ def test_adjacent_pairs_short_lists(spark):
                                "t array<string>")
     got = [len(r.p) for r in df.select(ses.adjacent_token_pairs(F.col("t"), 1).alias("p")).collect()]
     assert got == [0, 0, 0, 1]
+
+
+@pytest.mark.parametrize("max_window_rows", [0, 2, 100_000])
+def test_neighbours_same_for_both_paths(spark, views, max_window_rows):
+    # 0 sends every session down the range-sorted path, 2 mixes both paths.
+    from covisit.operators.ordering import with_neighbours
+    got = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
+                          ["sku"], max_window_rows=max_window_rows)
+    rows = sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first) for r in got.collect())
+    assert rows[:3] == [("500", "01", "C", "A", True), ("500", "05", "A", "D", False),
+                        ("500", "17", "D", None, False)]
+    assert sum(r[4] for r in rows) == 7 and sum(r[3] is None for r in rows) == 7
+    reference = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
+                                ["sku"], max_window_rows=100_000)
+    assert rows == sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first)
+                          for r in reference.collect())
