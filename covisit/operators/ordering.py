@@ -97,6 +97,37 @@ def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
     return near.unionByName(_range_neighbours(large, group, order, carry))
 
 
+def with_group_rank(df: DataFrame, group: list[str], order: list[Column],
+                    max_window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    """Add ``rank0`` (0-based place within the group by ``order``) and ``group_size``.
+
+    Groups up to ``max_window_rows`` rows are ranked by a window on the group;
+    larger groups by their place in a range-sorted copy minus the group's
+    first place (a min/count aggregate joined back), so no task ranks an
+    unbounded group.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gsize"))
+    large_keys = sizes.where(F.col("_gsize") > max_window_rows).select(
+        *group, F.lit(True).alias("_large"))
+    marked = df.join(large_keys, group, "left")
+    small = marked.where(F.col("_large").isNull()).select(*df.columns)
+    large = marked.where(F.col("_large").isNotNull()).select(*df.columns)
+
+    w = Window.partitionBy(*group).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = small.select(*df.columns, (F.row_number().over(w) - 1).alias("rank0"),
+                          F.count(F.lit(1)).over(whole).alias("group_size"))
+    if large.isEmpty():
+        return ranked
+    sort = [F.col(g).asc() for g in group] + list(order)
+    placed = with_position(large, sort, "_pos")
+    extent = placed.groupBy(*group).agg(F.min("_pos").alias("_start"),
+                                        F.count(F.lit(1)).alias("group_size"))
+    numbered = placed.join(extent, group).select(
+        *df.columns, (F.col("_pos") - F.col("_start")).alias("rank0"), "group_size")
+    return ranked.unionByName(numbered)
+
+
 def _range_neighbours(df: DataFrame, group: list[str], order: list[Column],
                       carry: list[str]) -> DataFrame:
     """``with_neighbours`` for large groups, with no window on the group."""

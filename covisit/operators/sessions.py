@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.text import has_visible, strip_quotes
-from covisit.operators.ordering import with_neighbours, with_position
+from covisit.operators.ordering import with_group_rank, with_neighbours
 
 
 def _nonnull(views: DataFrame, cols: tuple[str, ...]) -> DataFrame:
@@ -152,23 +152,20 @@ def ordered_pair_counts(views: DataFrame, session: str = "session_id", item: str
     The lists are those of ``session_sequences`` (views with non-null
     session, item and time; blank items dropped; ordered by time, then
     item).  Pairs are directed and self-pairs count.  No list is built:
-    every view gets its place in one global order, its place within the
-    session is that minus the session's first place, and places are cut into
-    blocks of ``block_size``.  Each unit of work pairs one block with one
-    later-or-equal block of the same session, so a very long session spreads
-    over many tasks.
+    every view gets its place within its session (``with_group_rank``:
+    a window for ordinary sessions, a range-sorted copy for huge ones), and
+    places are cut into blocks of ``block_size``.  Each unit of work pairs
+    one block with one later-or-equal block of the same session, so a very
+    long session spreads over many tasks.
     """
     base = views.where(F.col(session).isNotNull() & F.col(item).isNotNull()
                        & F.col(time).isNotNull() & has_visible(item))
     base = base.select(F.col(session).alias("session_id"), F.col(item).alias("item"),
                        F.col(time).alias("_t"))
-    placed = with_position(base, [F.col("session_id").asc(), F.col("_t").asc(),
-                                  F.col("item").asc()], "_pos")
-    starts = placed.groupBy("session_id").agg(F.min("_pos").alias("_start"),
-                                              F.count(F.lit(1)).alias("_m"))
-    pos = placed.join(starts, "session_id").select(
-        "session_id", "item", (F.col("_pos") - F.col("_start")).alias("pos"),
-        F.floor((F.col("_m") - 1) / block_size).cast("int").alias("_last"))
+    ranked = with_group_rank(base, ["session_id"], [F.col("_t").asc(), F.col("item").asc()])
+    pos = ranked.select(
+        "session_id", "item", F.col("rank0").alias("pos"),
+        F.floor((F.col("group_size") - 1) / block_size).cast("int").alias("_last"))
     pos = pos.withColumn("_blk", F.floor(F.col("pos") / block_size).cast("int"))
     left = pos.select("session_id", F.col("_blk").alias("_bx"),
                       F.explode(F.sequence(F.col("_blk"), F.col("_last"))).alias("_by"),

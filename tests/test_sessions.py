@@ -115,3 +115,13 @@ def test_neighbours_same_for_both_paths(spark, views, max_window_rows):
                                 ["sku"], max_window_rows=100_000)
     assert rows == sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first)
                           for r in reference.collect())
+
+
+def test_group_rank_same_for_both_paths(spark, views):
+    # 0 sends every session down the range-sorted path.
+    from covisit.operators.ordering import with_group_rank
+    order = [F.col("time").asc(), F.col("sku").asc()]
+    both = [sorted(tuple(r) for r in with_group_rank(views, ["session_id"], order, m).collect())
+            for m in (0, 100_000)]
+    assert both[0] == both[1]
+    assert ("504", "A", "07", 0, 7) in both[0] and ("504", "D", "15", 6, 7) in both[0]
