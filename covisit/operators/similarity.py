@@ -72,6 +72,8 @@ def _number_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataF
     small = marked.where(F.col("_m").isNull()).select(
         "session_id", "item", *carry, F.lit(0).alias("_blk"), F.lit(0).alias("_last"))
     large = marked.where(F.col("_m").isNotNull()).select("session_id", "item", *carry)
+    if large.isEmpty():
+        return small
     placed = with_position(large, [F.col("session_id").asc(), F.col("item").asc()], "_pos")
     extent = placed.groupBy("session_id").agg(F.min("_pos").alias("_start"),
                                               F.count(F.lit(1)).alias("_m"))
