@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from covisit.operators import similarity as sim
-from covisit.operators.sketches import approx_support
+from covisit.operators.sketches import approx_similar_items, approx_support
 from covisit.operators.views import valid_views as _valid_views
 from covisit.session import scratch_dir
 from covisit.sources import (
@@ -296,10 +296,15 @@ def similar_parts_cosine_top20(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_item_support(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct viewing sessions per item (HyperLogLog++)."""
+    """Estimated distinct viewing sessions per item (HLL sketches)."""
     return approx_support(_interactions(spark, root))
 
 
+def approx_similar_items_minhash(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate top-20 Jaccard neighbours per item from MinHash sketches."""
+    return approx_similar_items(_interactions(spark, root), K)
+
+
 # --------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect, tables registered under their own names),
 # stating what each job returns.  Tests compare the jobs with these.
@@ -398,9 +403,3 @@ SIMILAR_PARTS_JACCARD_TOP20_SQL = top_sql(
     _PART_SCORES_SQL, "jaccard", "p1, p2, n_both, n1, n2, jaccard, cosine")
 SIMILAR_PARTS_COSINE_TOP20_SQL = top_sql(
     _PART_SCORES_SQL, "cosine", "p1, p2, n_both, n1, n2, cosine")
-
-
-def approx_similar_items_minhash(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate top-20 Jaccard neighbours per item from MinHash sketches."""
-    from covisit.operators.sketches import approx_similar_items
-    return approx_similar_items(_interactions(spark, root), K)
