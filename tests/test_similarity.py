@@ -106,3 +106,18 @@ def test_properties(spark, rows, block_size):
         assert r.n_both <= min(r.n1, r.n2)
     doubled = sim.pair_scores(df.union(df), block_size=1).collect()
     assert sorted(scores) == sorted(doubled)
+
+
+def test_units_hold_at_most_block_size_items(spark):
+    # One long session plus short ones: every join unit (session, i, j) takes
+    # at most block_size items from each side.
+    long_session = spark.range(1234).select(
+        F.format_string("i%05d", "id").alias("item"), F.lit("crawler").alias("session_id"))
+    short = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("c", "s2")],
+                                  "item string, session_id string")
+    tagged = long_session.unionByName(short)
+    left, right = sim._session_blocks(tagged, 100, [])
+    for side in (left, right):
+        biggest = side.groupBy("session_id", "_bi", "_bj").count().agg(F.max("count")).first()[0]
+        assert biggest <= 100
+    assert sim.cooccurrence(tagged, block_size=100).count() == 1234 * 1233 // 2 + 1
