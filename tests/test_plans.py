@@ -95,3 +95,14 @@ def test_run_stages_restart_and_rerun(spark, tmp_dir):
     calls.clear()
     run_stages(spark, stages, resume=False)
     assert calls == ["a", "b", "c"]
+
+
+def test_command_line_bought_together(spark, data_dir, tmp_dir, capsys):
+    from covisit.__main__ import main
+    from covisit.operators.baskets import purchase_pairs
+
+    main(["bought-together", "--tables", f"{data_dir}/sf0.01", "--out", f"{tmp_dir}/out"])
+    target = capsys.readouterr().out.strip()
+    docs = spark.read.json(target)
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/basket_lines.parquet")
+    assert docs.count() == purchase_pairs(lines).count() > 0
