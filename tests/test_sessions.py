@@ -125,3 +125,13 @@ def test_group_rank_same_for_both_paths(spark, views):
             for m in (0, 100_000)]
     assert both[0] == both[1]
     assert ("504", "A", "07", 0, 7) in both[0] and ("504", "D", "15", 6, 7) in both[0]
+
+
+def test_scan_skip_and_limit(spark):
+    from covisit.operators.views import scan
+    df = spark.range(10).select(F.col("id").alias("view_id"), (F.col("id") % 3).alias("k"))
+    page = scan(df, where=F.col("k") != 0, fields=["view_id"], sort=[F.col("view_id").desc()],
+                skip=2, limit=3)
+    assert [r.view_id for r in page.collect()] == [5, 4, 2]
+    assert scan(df, skip=0, limit=0).count() == 10
+    assert [r.view_id for r in scan(df, sort=["view_id"], skip=8).collect()] == [8, 9]
