@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from covisit.llm.common import labelled_sample
 from covisit.llm.decontaminate import benchmark_overlaps
 from covisit.llm.exact_dedup import exact_duplicates
+from covisit.llm.licenses import license_notices
 from covisit.llm.packing import pack
+from covisit.llm.personal_data import KINDS, fitted_finder, personal_data
 from covisit.llm.quality import QualityModel
 from covisit.llm.sharding import balanced_shards
 from covisit.llm.simhash import near_duplicates
@@ -102,3 +104,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = fitted_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return _scored(docs, model.score("text"), fold(4) == 2, 0.3)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and checksum of the plain formats, all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data(docs, fitted_finder(docs))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
+    spans = F.array_sort(F.transform(F.concat("plain", "added"), lambda s: F.struct(
+        rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    joined = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("plain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("plain")), 256).alias("base_sha256"),
+                        joined(spans).alias("spans"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place."""
+    return license_notices(read_table(spark, tables_dir, "documents"))

@@ -264,5 +264,5 @@ class ToxicityModel:
         @F.pandas_udf("double")
         def of(texts: pd.Series) -> pd.Series:
             return pd.Series(np.concatenate(
-                [model.scores(part) for part in text_runs(texts, 12_000_000)] or [[]]))
+                [model.scores(part) for part in text_runs(texts, 5_000_000)] or [[]]))
         return of(text)
