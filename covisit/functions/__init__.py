@@ -16,7 +16,7 @@ from covisit.functions.text import (
     trim_control,
     pair_id,
 )
-from covisit.functions.times import parse_iso_utc, utc_wall_clock
+from covisit.functions.times import parse_iso_utc, parse_iso_wall_clock
 from covisit.functions.numbers import shortest_double_text
 
 __all__ = [
@@ -30,6 +30,6 @@ __all__ = [
     "trim_control",
     "pair_id",
     "parse_iso_utc",
-    "utc_wall_clock",
+    "parse_iso_wall_clock",
     "shortest_double_text",
 ]

@@ -22,15 +22,18 @@ def has_visible(c: Column | str) -> Column:
     return _col(c).rlike(_VISIBLE)
 
 
-def java_split(c: Column | str, pattern: str) -> Column:
+def java_split(c: Column | str, pattern: str, separators: str | None = None) -> Column:
     """Split on a regular expression the way ``String.split(regex)`` does.
 
+    ``separators`` lists the characters that the pattern matches, if it isn't one
+    plain character.
+
     Trailing empty tokens are dropped, a leading empty token is kept, an
     empty input gives one empty token and an input made only of separators
     gives an empty list.  Null stays null.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    stripped = F.rtrim(c, F.lit(separators or pattern))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -53,7 +56,7 @@ def whitespace_split_tokens(c: Column | str) -> Column:
     An empty line gives one empty token and an indented line one leading
     empty token; a line of separators only gives none.
     """
-    return java_split(c, r"\s+")
+    return java_split(c, r"\s+", " \t\n\x0b\f\r")
 
 
 def strip_quotes(c: Column | str) -> Column:

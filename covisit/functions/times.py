@@ -22,11 +22,11 @@ def parse_iso_utc(c: Column | str) -> Column:
     return F.when(c.rlike(_ISO_Z), parsed)
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall-clock reading of a timestamp, as ``timestamp_ntz``.
+def parse_iso_wall_clock(c: Column | str) -> Column:
+    """The date and time as written in such text, as ``timestamp_ntz``; anything else gives null.
 
-    Formatting this value gives UTC labels whatever the session zone is.
+    Formatting this value gives UTC labels whatever the session zone is, also in
+    the hour that a zone repeats when its clocks go back.
     """
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              ts.cast("timestamp_ntz"))
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(_ISO_Z), F.rtrim(c, F.lit("Z")).try_cast("timestamp_ntz"))

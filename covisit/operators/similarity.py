@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from covisit.operators.ordering import with_position
 
 DEFAULT_BLOCK_SIZE = 500
+SALTS = 16
 
 
 def item_sessions(views: DataFrame, item: str = "item",
@@ -45,13 +46,13 @@ def support_counts(interactions: DataFrame) -> DataFrame:
 def item_support(interactions: DataFrame) -> DataFrame:
     """Distinct item-session rows, each tagged with the item's support.
 
-    The support side is one row per item; adaptive execution broadcasts it
-    when its measured size allows and otherwise splits a hot item's
-    partition of the sort-merge join.
+    Rows meet their item's support by item and a salt, each support row being
+    repeated once for each of ``SALTS``, so a hot item is spread over tasks.
     """
-    pairs = item_sessions(interactions)
-    support = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-    return pairs.join(support, "item").select("item", "session_id", "support")
+    pairs = item_sessions(interactions).withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(SALTS)).cast("int"))
+    support = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
+               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    return pairs.join(support, ["item", "_salt"]).select("item", "session_id", "support")
 
 
 def _number_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
@@ -173,19 +174,31 @@ def mirror_pairs(scores: DataFrame) -> DataFrame:
     return scores.unionByName(flipped)
 
 
+def _exact_ratio(part: Column, whole: Column) -> Column:
+    """Sort key of ``part / whole`` to 36 decimals, by long division.
+
+    Doubles can make different ratios equal.  Two ratios of numbers below 10^16
+    are equal exactly if these keys are.
+    """
+    scale = F.lit(10 ** 18).cast("decimal(19,0)")
+    part, whole = part.cast("decimal(18,0)"), whole.cast("decimal(18,0)")
+    first = (part * scale).cast("decimal(38,0)")
+    rest = (first % whole).cast("decimal(18,0)")
+    digits = lambda top: F.call_function("div", top, whole)
+    return F.struct(digits(first), digits((rest * scale).cast("decimal(38,0)")))
+
+
 def rank_key(metric: str) -> Column:
     """Sort key whose ties are the exact ties of the score.
 
-    Jaccard is a ratio of integers, so its double is the correctly rounded
-    fraction and equal fractions give equal keys.  Cosine involves a square
-    root that can differ in the last bit for equal values, so it is ranked
-    by ``n_both^2 / (n1 * n2)`` instead, which orders the same way.
+    Cosine is ranked by its square, ``n_both^2 / (n1 * n2)``, which orders the
+    same way and is a ratio of whole numbers.
     """
     n_both, n1, n2 = F.col("n_both"), F.col("n1"), F.col("n2")
     if metric == "jaccard":
-        return jaccard_expr(n_both, n1, n2)
+        return _exact_ratio(n_both, n1 + n2 - n_both)
     if metric == "cosine":
-        return (n_both * n_both) / (n1 * n2)
+        return _exact_ratio(n_both * n_both, n1 * n2)
     raise ValueError(f"unknown metric {metric!r}")
 
 

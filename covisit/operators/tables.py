@@ -21,9 +21,13 @@ def sort_with_tiebreak(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tied.orderBy(*keys, "_tie").drop("_tie")
 
 
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _strict_double(token: Column) -> Column:
-    """Parse a decimal number; anything else fails the job."""
-    parsed = trim_control(token).try_cast("double")
+    """Parse a decimal number; anything else, also ``NaN`` or ``12d``, fails the job."""
+    number = trim_control(token)
+    parsed = F.when(number.rlike(_DECIMAL), number.try_cast("double"))
     return F.when(parsed.isNull(), F.raise_error(F.concat(F.lit("not a number: "), token))
                   ).otherwise(parsed)
 
@@ -118,7 +122,8 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         aggs += [
             F.count(x).alias(f"n_{tag}"), F.sum(x).alias(f"sx_{tag}"), F.sum(y).alias(f"sy_{tag}"),
             F.sum(x * x).alias(f"sxx_{tag}"), F.sum(y * y).alias(f"syy_{tag}"),
-            F.sum(x * y).alias(f"sxy_{tag}"),
+            F.sum(x * y).alias(f"sxy_{tag}"), F.regr_sxx(y, x).alias(f"vx_{tag}"),
+            F.regr_syy(y, x).alias(f"vy_{tag}"), F.regr_sxy(y, x).alias(f"vxy_{tag}"),
         ]
     sums = df.agg(*aggs)
     rows = []
@@ -128,9 +133,10 @@ def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
         cov = sxy - sx * sy / n
         unc_den = F.sqrt(sxx * syy)
-        pear_den = F.sqrt((sxx - sx * sx / n) * (syy - sy * sy / n))
+        pear_den = F.sqrt(F.col(f"vx_{tag}")) * F.sqrt(F.col(f"vy_{tag}"))
+        pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"vxy_{tag}") / pear_den))
         rows.append(F.struct(
             F.lit(i).alias("i"), F.lit(j).alias("j"), n.cast("bigint").alias("n"),
             F.when((n > 0) & (unc_den != 0), cov / unc_den).alias("uncentered"),
-            F.when((n > 0) & (pear_den != 0), cov / pear_den).alias("pearson")))
+            F.when((n > 0) & (pear_den != 0), pearson).alias("pearson")))
     return sums.select(F.inline(F.array(*rows)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.functions.times import parse_iso_utc, utc_wall_clock
+from covisit.functions.times import parse_iso_utc, parse_iso_wall_clock
 
 # Report label layouts (UTC, English names), name -> Spark datetime pattern.
 LABEL_FORMATS = {
@@ -26,7 +26,7 @@ def normalize_event_times(df: DataFrame, time: str = "time") -> DataFrame:
 def label_event_times(df: DataFrame, time: str = "time",
                       formats: dict[str, str] | None = None) -> DataFrame:
     """Rows with a parsable time, with one UTC label column per format."""
-    wall = utc_wall_clock(parse_iso_utc(time))
+    wall = parse_iso_wall_clock(time)
     parsed = df.withColumn("_wall", wall).where(F.col("_wall").isNotNull())
     for name, pattern in (formats or LABEL_FORMATS).items():
         parsed = parsed.withColumn(name, F.date_format("_wall", pattern))

@@ -52,6 +52,13 @@ def bought_together_top20(spark: SparkSession, root: str) -> DataFrame:
     return bsk.top_by_count(bsk.purchase_pairs(_lines(spark, root)), K)
 
 
+def bought_together_symmetric_top20(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the 20 products most often listed next to it, before or after."""
+    counts = bsk.purchase_pairs(_lines(spark, root))
+    both = counts.unionByName(counts.select(F.col("p2").alias("p1"), F.col("p1").alias("p2"), "n"))
+    return bsk.top_by_count(both.groupBy("p1", "p2").agg(F.sum("n").alias("n")), K)
+
+
 def bought_together_from_lineitem(spark: SparkSession, root: str) -> DataFrame:
     """Adjacent-part counts over order lines ordered by line number."""
     lineitem = read_table(spark, root, "lineitem")
@@ -123,6 +130,15 @@ SELECT p1, p2, n, rank FROM (
 WHERE rank <= 20
 """
 
+BOUGHT_TOGETHER_SYMMETRIC_TOP20_SQL = f"""
+WITH c AS ({BOUGHT_TOGETHER_PAIRS_SQL}),
+b AS (SELECT p1, p2, CAST(sum(n) AS BIGINT) AS n
+      FROM (SELECT p1, p2, n FROM c UNION ALL SELECT p2, p1, n FROM c) GROUP BY ALL)
+SELECT p1, p2, n, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY p1 ORDER BY n DESC, p2) AS INTEGER) AS rank FROM b)
+WHERE rank <= 20
+"""
+
 BOUGHT_TOGETHER_FROM_LINEITEM_SQL = """
 WITH s AS (
   SELECT l_partkey AS a,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -17,7 +18,6 @@ from covisit.sources import (
     read_pair_scores_text,
     read_table,
     read_view_table,
-    stage_done,
     write_documents,
     write_pair_scores,
     write_pair_scores_text,
@@ -57,26 +57,45 @@ def interactions_from_lineitem(lineitem: DataFrame) -> DataFrame:
 # Staged job: support -> pair scores -> rankings, each stage stored.
 # --------------------------------------------------------------------------
 
-def run_stages(spark: SparkSession, stages: list[tuple[str, Callable[[], None]]],
-               resume: bool = True) -> None:
+def input_identity(interactions: DataFrame, *params: object) -> str:
+    """A short text that differs when the interactions or the parameters do."""
+    row = F.xxhash64("item", "session_id")
+    return "|".join(map(str, [*interactions.agg(
+        F.count("*"), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first(), *params]))
+
+
+def _mark(spark: SparkSession, folder: str, text: str) -> None:
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(folder)
+
+
+def _marked(spark: SparkSession, folder: str, text: str) -> bool:
+    try:
+        return [r[0] for r in spark.read.text(folder).collect()] == [text]
+    except AnalysisException:
+        return False
+
+
+def run_stages(spark: SparkSession, stages: list[tuple[str, Callable[[], None]]], log_dir: str,
+               identity: str, resume: bool = True) -> None:
     """Run stored stages in order, restarting a stopped run where it stopped.
 
-    Each stage is ``(folder, write)``; a stage is complete when its folder
-    holds the ``_SUCCESS`` marker of a finished write.  With ``resume``, the
-    completed stages before the first incomplete one are kept and the rest
-    are recomputed - a stopped run picks up from its last completed stage.
-    When every stage is complete the call is a fresh rerun and all stages
-    are recomputed, replacing their folders.  Without ``resume`` everything
-    is recomputed.
+    Each stage is ``(name, write)``.  When one completes, ``identity``, which
+    stands for the run's input and parameters, is noted under ``log_dir``.  With
+    ``resume``, the first stages noted with the same identity are kept and the
+    rest are recomputed; other input recomputes everything, and so does a call
+    after a finished run.
     """
+    notes = [f"{log_dir}/{name}" for name, _ in stages]
     first = 0
-    if resume:
-        while first < len(stages) and stage_done(spark, stages[first][0]):
-            first += 1
-        if first == len(stages):
-            first = 0
-    for _, write in stages[first:]:
+    while resume and first < len(stages) and _marked(spark, notes[first], identity):
+        first += 1
+    if first == len(stages):
+        first = 0
+    for note in notes[first:]:
+        _mark(spark, note, "incomplete")
+    for note, (_, write) in zip(notes[first:], stages[first:]):
         write()
+        _mark(spark, note, identity)
 
 
 def run_pair_scores(spark: SparkSession, interactions: DataFrame, work_dir: str,
@@ -89,7 +108,7 @@ def run_pair_scores(spark: SparkSession, interactions: DataFrame, work_dir: str,
     support_dir = f"{work_dir}/item_support"
     scores_dir = f"{work_dir}/pair_scores"
     run_stages(spark, _score_stages(spark, interactions, support_dir, scores_dir, block_size),
-               resume)
+               f"{work_dir}/completed", input_identity(interactions), resume)
     return scores_dir
 
 
@@ -102,7 +121,7 @@ def _score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str
         tagged = spark.read.schema(SUPPORT_SCHEMA).parquet(support_dir)
         write_pair_scores(sim.pair_scores_from_support(tagged, block_size), scores_dir)
 
-    return [(support_dir, support), (scores_dir, scores)]
+    return [("item_support", support), ("pair_scores", scores)]
 
 
 def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int,
@@ -117,7 +136,7 @@ def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int,
             write_documents(sim.top_similar(scores, metric, k), targets[metric], fmt=fmt)
         return write
 
-    return targets, [(targets["jaccard"], rank("jaccard")), (targets["cosine"], rank("cosine"))]
+    return targets, [("similar_jaccard", rank("jaccard")), ("similar_cosine", rank("cosine"))]
 
 
 def run_rankings(spark: SparkSession, scores_dir: str, out_dir: str, k: int = K,
@@ -144,10 +163,11 @@ def run_similar_items(spark: SparkSession, views: DataFrame, out_dir: str, k: in
     """
     support_dir = f"{out_dir}/stages/item_support"
     scores_dir = f"{out_dir}/stages/pair_scores"
-    stages = _score_stages(spark, interactions_from_views(views), support_dir, scores_dir,
-                           block_size)
+    interactions = interactions_from_views(views)
+    stages = _score_stages(spark, interactions, support_dir, scores_dir, block_size)
     targets, ranking = _ranking_stages(spark, scores_dir, out_dir, k, fmt)
-    run_stages(spark, stages + ranking, resume)
+    run_stages(spark, stages + ranking, f"{out_dir}/stages/completed",
+               input_identity(interactions, k, fmt), resume)
     targets["pair_scores"] = scores_dir
     return targets
 
@@ -276,6 +296,16 @@ def top_similar_symmetric_cosine(spark: SparkSession, root: str) -> DataFrame:
     return sim.top_similar(scores, "cosine", K, symmetric=True)
 
 
+def similar_items_cosine_symmetric_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Whole job: the 20 items most similar by cosine, above or below in id order, as documents."""
+    target = f"{scratch_dir(spark, 'similar_items_cosine_symmetric')}/documents"
+    best = top_similar_symmetric_cosine(spark, root).select("p1", "p2", "cosine", "rank")
+    write_documents(best, target)
+    return read_documents(spark, target, StructType(
+        [StructField("_id", StringType())]
+        + [f for f in TOP_COSINE_SCHEMA.fields if f.name in ("p1", "p2", "cosine", "rank")]))
+
+
 def pair_scores_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Pair scores stored as delimited text lines and read back unchanged."""
     path = f"{scratch_dir(spark, 'pair_scores_round_trip')}/scores_text"
@@ -394,6 +424,9 @@ TOP_SIMILAR_SYMMETRIC_JACCARD_SQL = top_sql(
     mirrored_sql(ITEM_PAIR_SCORES_SQL), "jaccard", "p1, p2, n_both, n1, n2, jaccard, cosine")
 TOP_SIMILAR_SYMMETRIC_COSINE_SQL = top_sql(
     mirrored_sql(ITEM_PAIR_SCORES_SQL), "cosine", "p1, p2, n_both, n1, n2, cosine")
+SIMILAR_ITEMS_COSINE_SYMMETRIC_DOCUMENTS_SQL = f"""
+SELECT p1 || '|' || p2 AS _id, p1, p2, cosine, rank FROM ({TOP_SIMILAR_SYMMETRIC_COSINE_SQL})
+"""
 PAIR_SCORES_ROUND_TRIP_SQL = f"""
 SELECT p1, p2, jaccard, cosine FROM ({ITEM_PAIR_SCORES_SQL})
 WHERE NOT regexp_matches(p1, '[\\t,|\\r\\n]') AND NOT regexp_matches(p2, '[\\t,|\\r\\n]')

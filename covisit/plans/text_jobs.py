@@ -81,10 +81,10 @@ def sorted_word_count_partitioned(spark: SparkSession, root: str,
 
 
 def run_lines_with_offsets(spark: SparkSession, src: str, target: str) -> DataFrame:
-    """Copy text files as records keyed by byte offset, sorted by offset."""
-    records = _lines_with_offsets(spark, src).orderBy("offset")
+    """Copy text files as records keyed by file and byte offset, sorted by offset."""
+    records = _lines_with_offsets(spark, src).orderBy("offset", "file")
     records.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).orderBy("offset")
+    return spark.read.parquet(target).orderBy("offset", "file")
 
 
 # --------------------------------------------------------------------------

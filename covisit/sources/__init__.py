@@ -16,7 +16,7 @@ from covisit.sources.text import (
     write_lines,
     lines_with_offsets,
 )
-from covisit.sources.documents import write_documents, read_documents, stage_done
+from covisit.sources.documents import write_documents, read_documents
 from covisit.sources.pair_scores import (
     PAIR_SCORE_SCHEMA,
     write_pair_scores,
@@ -41,7 +41,6 @@ __all__ = [
     "lines_with_offsets",
     "write_documents",
     "read_documents",
-    "stage_done",
     "PAIR_SCORE_SCHEMA",
     "write_pair_scores",
     "read_pair_scores",

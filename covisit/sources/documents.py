@@ -1,8 +1,7 @@
-"""Keyed document output and stage bookkeeping."""
+"""Keyed document output."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,12 +28,3 @@ def read_documents(spark: SparkSession, path: str, schema: StructType,
                    fmt: str = "json") -> DataFrame:
     """Read documents with a fixed schema; absent fields are null."""
     return spark.read.schema(schema).format(fmt).load(path)
-
-
-def stage_done(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its ``_SUCCESS`` marker in ``path``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False

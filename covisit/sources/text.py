@@ -87,17 +87,22 @@ def read_sequence_files(spark: SparkSession, path: str, sep: str = ",") -> DataF
 
 
 def lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Records of text files keyed by the byte offset of each line.
+    """Records of text files keyed by file name and by each line's byte offset in it.
 
     Lines end at LF, CR or CRLF (one separator); the offset is that of the
-    record's first byte in its file.  ``spark.read.text`` does not expose
-    offsets, so this reads through Hadoop's ``TextInputFormat``, which splits
-    large files across tasks like any other text scan.
+    record's first byte.  ``spark.read.text`` does not expose offsets, so this
+    reads each file through Hadoop's ``TextInputFormat``, which splits large
+    files across tasks like any other text scan.
     """
-    rdd = spark.sparkContext.newAPIHadoopFile(
-        path,
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-    )
-    return spark.createDataFrame(rdd, "offset bigint, line string")
+    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    records = spark.createDataFrame([], "file string, offset bigint, line string")
+    for file in files:
+        rdd = spark.sparkContext.newAPIHadoopFile(
+            file,
+            "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.Text",
+        )
+        records = records.unionByName(spark.createDataFrame(rdd, "offset bigint, line string")
+                                      .withColumn("file", F.lit(file.rsplit("/", 1)[-1])))
+    return records

@@ -7,7 +7,6 @@ from covisit.operators.baskets import purchase_pairs
 from covisit.operators.sessions import view_transitions
 from covisit.plans.similar_items import SUPPORT_SCHEMA, run_pair_scores, run_similar_items
 from covisit.sources import read_pair_scores, read_view_table
-from covisit.sources.documents import stage_done
 
 
 def _plan(df):
@@ -42,17 +41,24 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "view_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_restart_uses_stored_first_stage(spark, data_dir, tmp_dir):
-    inter = _interactions(spark, data_dir)
+def test_stopped_run_resumes_only_with_the_same_input(spark, tmp_dir):
+    old = spark.createDataFrame([("b", "s"), ("a", "s")], "item string, session_id string")
+    new = spark.createDataFrame([("d", "s"), ("c", "s")], "item string, session_id string")
     work = f"{tmp_dir}/job"
-    # A completed first stage is reused as stored: change it on purpose and
-    # the second stage must reflect the stored rows, not recompute them.
-    stored = spark.createDataFrame([("b", "s", 1), ("a", "s", 1)], SUPPORT_SCHEMA)
-    stored.write.parquet(f"{work}/item_support")
-    scores_dir = run_pair_scores(spark, inter, work, resume=True)
-    rows = [tuple(r) for r in read_pair_scores(spark, scores_dir).collect()]
-    assert rows == [("b", "a", 1, 1, 1, 1.0, 1.0)]
-    assert stage_done(spark, scores_dir)
+    rows = lambda: [tuple(r)[:3] for r in read_pair_scores(spark, f"{work}/pair_scores").collect()]
+    stop = lambda: spark.createDataFrame([("incomplete",)], "value string").write.mode(
+        "overwrite").text(f"{work}/completed/pair_scores")
+
+    run_pair_scores(spark, old, work)
+    # A stopped run goes on from the stored first stage, changed here to show it.
+    stop()
+    spark.createDataFrame([("y", "s", 1), ("x", "s", 1)], SUPPORT_SCHEMA).write.mode(
+        "overwrite").parquet(f"{work}/item_support")
+    run_pair_scores(spark, old, work)
+    assert rows() == [("y", "x", 1)]
+    stop()
+    run_pair_scores(spark, new, work)
+    assert rows() == [("d", "c", 1)]
 
 
 def test_rerun_without_resume_replaces(spark, data_dir, tmp_dir):
@@ -82,18 +88,18 @@ def test_run_stages_restart_and_rerun(spark, tmp_dir):
         def write():
             calls.append(name)
             spark.range(1).write.mode("overwrite").parquet(f"{tmp_dir}/{name}")
-        return (f"{tmp_dir}/{name}", write)
+        return (name, write)
 
     stages = [stage("a"), stage("b"), stage("c")]
-    stages[0][1]()
+    run_stages(spark, stages[:1], f"{tmp_dir}/log", "input")
     calls.clear()
-    run_stages(spark, stages)            # stopped after "a": restart at "b"
+    run_stages(spark, stages, f"{tmp_dir}/log", "input")    # stopped after "a": restart at "b"
     assert calls == ["b", "c"]
     calls.clear()
-    run_stages(spark, stages)            # finished: a rerun replaces all
+    run_stages(spark, stages, f"{tmp_dir}/log", "input")    # finished: a rerun replaces all
     assert calls == ["a", "b", "c"]
     calls.clear()
-    run_stages(spark, stages, resume=False)
+    run_stages(spark, stages, f"{tmp_dir}/log", "input", resume=False)
     assert calls == ["a", "b", "c"]
 
 

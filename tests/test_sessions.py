@@ -8,10 +8,9 @@ from covisit.operators.views import valid_views
 
 # Page views: the interactions of test_similarity with the row number as time.
 VIEWS = [
-    ("C", "500"), ("C", "501"), ("C", "502"), ("C", "503"), ("A", "500"),
-    ("A", "501"), ("A", "504"), ("C", "504"), ("A", "504"), ("C", "504"),
-    ("A", "505"), ("A", "506"), ("D", "504"), ("B", "504"), ("D", "504"),
-    ("B", "505"), ("D", "500"), ("B", "503"), ("D", "502"), ("B", "501"),
+    ("tea", "m1"), ("cup", "m1"), ("tea", "m2"), ("pot", "m1"), ("jam", "m3"),
+    ("cup", "m2"), ("tea", "m1"), ("jam", "m1"), ("pot", "m4"), ("cup", "m4"),
+    ("jam", "m4"), ("pot", "m4"), ("cup", "m5"), ("tea", "m5"), ("jam", "m6"),
 ]
 
 
@@ -26,21 +25,21 @@ def _counts(df):
 
 
 def test_session_sequences(views):
-    got = {r.session_id: "".join(r.items) for r in ses.session_sequences(views).collect()}
-    assert got == {"500": "CAD", "501": "CAB", "502": "CD", "503": "CB",
-                   "504": "ACACDBD", "505": "AB", "506": "A"}
+    got = {r.session_id: r["items"] for r in ses.session_sequences(views).collect()}
+    assert got == {"m1": ["tea", "cup", "pot", "tea", "jam"], "m2": ["tea", "cup"], "m3": ["jam"],
+                   "m4": ["pot", "cup", "jam", "pot"], "m5": ["cup", "tea"], "m6": ["jam"]}
 
 
 def test_transitions_skip_first(views):
     got = _counts(ses.view_transitions(views, skip_first=True))
-    assert got == {("A", "B"): 1, ("A", "C"): 1, ("A", "D"): 1, ("B", "D"): 1,
-                   ("C", "A"): 1, ("C", "D"): 1, ("D", "B"): 1}
+    assert got == {("cup", "jam"): 1, ("cup", "pot"): 1, ("jam", "pot"): 1, ("pot", "tea"): 1,
+                   ("tea", "jam"): 1}
 
 
 def test_transitions_all(views):
     got = _counts(ses.view_transitions(views, skip_first=False))
-    assert got == {("A", "B"): 2, ("A", "C"): 2, ("A", "D"): 1, ("B", "D"): 1,
-                   ("C", "A"): 3, ("C", "B"): 1, ("C", "D"): 2, ("D", "B"): 1}
+    assert got == {("cup", "jam"): 1, ("cup", "pot"): 1, ("cup", "tea"): 1, ("jam", "pot"): 1,
+                   ("pot", "cup"): 1, ("pot", "tea"): 1, ("tea", "cup"): 2, ("tea", "jam"): 1}
 
 
 def test_transitions_edge_cases(spark):
@@ -70,7 +69,7 @@ def test_ordered_pairs(spark):
 @pytest.mark.parametrize("block_size", [1, 2, 500])
 def test_ordered_pairs_sum(views, block_size):
     total = sum(ses.ordered_pair_counts(views, block_size=block_size).toPandas()["n"])
-    assert total == 30
+    assert total == 10 + 1 + 6 + 1     # pairs of the sessions with two views or more
 
 
 def test_item_sessions_index(spark):
@@ -108,9 +107,9 @@ def test_neighbours_same_for_both_paths(spark, views, max_window_rows):
     got = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
                           ["sku"], max_window_rows=max_window_rows)
     rows = sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first) for r in got.collect())
-    assert rows[:3] == [("500", "01", "C", "A", True), ("500", "05", "A", "D", False),
-                        ("500", "17", "D", None, False)]
-    assert sum(r[4] for r in rows) == 7 and sum(r[3] is None for r in rows) == 7
+    assert rows[:3] == [("m1", "01", "tea", "cup", True), ("m1", "02", "cup", "pot", False),
+                        ("m1", "04", "pot", "tea", False)]
+    assert sum(r[4] for r in rows) == 6 and sum(r[3] is None for r in rows) == 6
     reference = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
                                 ["sku"], max_window_rows=100_000)
     assert rows == sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first)
@@ -124,7 +123,7 @@ def test_group_rank_same_for_both_paths(spark, views):
     both = [sorted(tuple(r) for r in with_group_rank(views, ["session_id"], order, m).collect())
             for m in (0, 100_000)]
     assert both[0] == both[1]
-    assert ("504", "A", "07", 0, 7) in both[0] and ("504", "D", "15", 6, 7) in both[0]
+    assert ("m1", "tea", "01", 0, 5) in both[0] and ("m1", "jam", "08", 4, 5) in both[0]
 
 
 def test_scan_skip_and_limit(spark):

@@ -1,5 +1,7 @@
 """Similarity operators on small hand-built interactions."""
 
+from fractions import Fraction
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,21 +9,20 @@ from pyspark.sql import functions as F
 
 from covisit.operators import similarity as sim
 
-# Item-session interactions in file order; items A-D, sessions 500-506.
+# Views of four items in six sessions.
 INTERACTIONS = [
-    ("C", "500"), ("C", "501"), ("C", "502"), ("C", "503"), ("A", "500"),
-    ("A", "501"), ("A", "504"), ("C", "504"), ("A", "504"), ("C", "504"),
-    ("A", "505"), ("A", "506"), ("D", "504"), ("B", "504"), ("D", "504"),
-    ("B", "505"), ("D", "500"), ("B", "503"), ("D", "502"), ("B", "501"),
+    ("tea", "m1"), ("cup", "m1"), ("tea", "m2"), ("pot", "m1"), ("jam", "m3"),
+    ("cup", "m2"), ("tea", "m1"), ("jam", "m1"), ("pot", "m4"), ("cup", "m4"),
+    ("jam", "m4"), ("pot", "m4"), ("cup", "m5"), ("tea", "m5"), ("jam", "m6"),
 ]
 
 EXPECTED_SCORES = {
-    ("B", "A"): (3, 4, 5, 0.500000, 0.670820),
-    ("C", "A"): (3, 5, 5, 0.428571, 0.600000),
-    ("C", "B"): (3, 5, 4, 0.500000, 0.670820),
-    ("D", "A"): (2, 3, 5, 0.333333, 0.516398),
-    ("D", "B"): (1, 3, 4, 0.166667, 0.288675),
-    ("D", "C"): (3, 3, 5, 0.600000, 0.774597),
+    ("jam", "cup"): (2, 4, 4, 0.333333, 0.5),
+    ("pot", "cup"): (2, 2, 4, 0.5, 0.707107),
+    ("pot", "jam"): (2, 2, 4, 0.5, 0.707107),
+    ("tea", "cup"): (3, 3, 4, 0.75, 0.866025),
+    ("tea", "jam"): (1, 3, 4, 0.166667, 0.288675),
+    ("tea", "pot"): (1, 3, 2, 0.25, 0.408248),
 }
 
 
@@ -37,7 +38,7 @@ def _scores(df):
 
 def test_support_counts(interactions):
     got = {r.item: r.support for r in sim.support_counts(interactions).collect()}
-    assert got == {"A": 5, "B": 4, "C": 5, "D": 3}
+    assert got == {"tea": 3, "cup": 4, "pot": 2, "jam": 4}
 
 
 def test_item_support_rows_equal_support(interactions):
@@ -59,13 +60,25 @@ def test_blocked_equals_unblocked(interactions, block_size):
 
 def test_top_one_sided(interactions):
     top = sim.top_similar(sim.pair_scores(interactions), "jaccard", k=1)
-    assert {(r.p1, r.p2) for r in top.collect()} == {("B", "A"), ("C", "B"), ("D", "C")}
+    assert {(r.p1, r.p2) for r in top.collect()} == {("tea", "cup"), ("pot", "cup"), ("jam", "cup")}
 
 
 def test_top_symmetric_breaks_ties_by_p2(interactions):
     top = sim.top_similar(sim.pair_scores(interactions), "jaccard", k=1, symmetric=True)
     assert {(r.p1, r.p2) for r in top.collect()} == {
-        ("A", "B"), ("B", "A"), ("C", "D"), ("D", "C")}
+        ("cup", "tea"), ("tea", "cup"), ("pot", "cup"), ("jam", "pot")}
+
+
+def test_cosine_rank_tells_close_scores_apart(spark):
+    # These two scores differ, yet are the same double.
+    rows = [("x", "a", 12001, 14472, 28687), ("x", "b", 12039, 17849, 23407)]
+    exact = max(rows, key=lambda r: Fraction(r[2] ** 2, r[3] * r[4]))[1]
+    for names in ("ab", "ba"):
+        named = [("x", names["ab".index(r[1])], *r[2:]) for r in rows]
+        df = spark.createDataFrame(named, "p1 string, p2 string, n_both long, n1 long, n2 long")
+        df = df.withColumn("cosine", sim.cosine_expr(F.col("n_both"), F.col("n1"), F.col("n2")))
+        best = sim.top_similar(df, "cosine", k=1).first()
+        assert best.p2 == names["ab".index(exact)]
 
 
 def test_string_order_of_numeric_ids(spark):

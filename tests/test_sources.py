@@ -11,7 +11,6 @@ from covisit.sources import (
     write_documents,
     write_pair_scores_text,
 )
-from covisit.sources.documents import stage_done
 
 
 def test_view_documents_absent_fields(spark, tmp_dir):
@@ -46,7 +45,6 @@ def test_documents_rerun_replaces(spark, tmp_dir):
     write_documents(df, f"{tmp_dir}/d")
     back = spark.read.json(f"{tmp_dir}/d").collect()
     assert [(r._id, r.n) for r in back] == [("b|a", 1)]
-    assert stage_done(spark, f"{tmp_dir}/d") and not stage_done(spark, f"{tmp_dir}/none")
 
 
 def test_sequence_files(spark, tmp_dir):
@@ -57,8 +55,14 @@ def test_sequence_files(spark, tmp_dir):
 
 
 def test_lines_with_offsets(spark, tmp_dir):
-    with open(f"{tmp_dir}/t.txt", "wb") as f:
+    import os
+
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/t.txt", "wb") as f:
         f.write("é a\r\nb\rc\fd\n\nlast\n".encode())
-    got = [tuple(r) for r in lines_with_offsets(spark, f"{tmp_dir}/t.txt").orderBy("offset").collect()]
-    assert got == [(0, "é a"), (6, "b"), (8, "c\fd"), (12, ""), (13, "last")]
+    with open(f"{tmp_dir}/in/u.txt", "wb") as f:
+        f.write(b"b")
+    got = [tuple(r) for r in lines_with_offsets(spark, f"{tmp_dir}/in").orderBy("offset", "file").collect()]
+    assert got == [("t.txt", 0, "é a"), ("u.txt", 0, "b"), ("t.txt", 6, "b"), ("t.txt", 8, "c\fd"),
+                   ("t.txt", 12, ""), ("t.txt", 13, "last")]
 

@@ -2,6 +2,7 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from covisit.functions.numbers import java_double_text, shortest_double_text
 from covisit.operators import tables as tbl
@@ -55,14 +56,31 @@ def test_record_similarity(spark):
 
 
 def test_pairwise_correlation(spark):
-    df = spark.createDataFrame([(1.0, 1.0, 3.0, -1.0), (2.0, 2.0, 1.0, -2.0), (3.0, 3.0, 8.0, -3.0)],
-                               "c0 double, c1 double, c2 double, c3 double")
-    got = {(r.i, r.j): (round(r.uncentered, 6), round(r.pearson, 6))
-           for r in tbl.pairwise_correlation(df, ["c0", "c1", "c2", "c3"]).collect()}
-    assert got[(0, 1)] == (0.142857, 1.0)
-    assert got[(0, 2)] == (0.155342, 0.693375)
-    assert got[(0, 3)] == (-0.142857, -1.0)
-    assert got[(2, 3)] == (-0.155342, -0.693375)
+    rows = [(2.0, 5.0, 7.0, 4.0), (4.0, 1.0, 7.0, 9.0), (9.0, 3.0, 7.0, 2.0), (5.0, 8.0, 7.0, 6.0)]
+    df = spark.createDataFrame(rows, "c0 double, c1 double, c2 double, c3 double")
+    df = df.withColumn("c4", F.col("c0") * 0.1)
+    got = {(r.i, r.j): (round(r.uncentered, 6), r.pearson)
+           for r in tbl.pairwise_correlation(df, ["c0", "c1", "c2", "c3", "c4"]).collect()}
+    assert got[(0, 1)][0] == -0.035814 and round(got[(0, 1)][1], 6) == -0.151674
+    assert got[(0, 3)][0] == -0.098946 and round(got[(0, 3)][1], 6) == -0.492941
+    assert got[(0, 2)][1] is None and got[(2, 3)][1] is None      # c2 is constant
+    assert 0.999999 < got[(0, 4)][1] <= 1
+
+
+@pytest.mark.parametrize("token", ["12d", "1f", "NaN", "Infinity", "0x1p3", "", "1e"])
+def test_sort_numbers_refuses_other_tokens(spark, token):
+    df = spark.createDataFrame([(f"1,{token},2",)], "line string")
+    with pytest.raises(Exception, match="not a number"):
+        tbl.sort_numbers(df).collect()
+
+
+def test_labels_in_the_hour_a_zone_repeats(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2013-11-03T06:30:00Z",)], "time string")
+        assert label_event_times(df).first().short_label == "Nov 03 13 06:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_normalize_event_times(spark):

@@ -11,8 +11,8 @@ def _wc(df):
 
 
 def test_whitespace_word_count(spark):
-    df = spark.createDataFrame([("cat cat dog",), (None,), ("a b\tc\fd",)], "x string")
-    assert _wc(txt.word_count(df, "x")) == {"cat": 2, "dog": 1, "a b": 1, "c": 1, "d": 1}
+    df = spark.createDataFrame([("owl fox owl",), (None,), ("a b\tc\fd",)], "x string")
+    assert _wc(txt.word_count(df, "x")) == {"owl": 2, "fox": 1, "a b": 1, "c": 1, "d": 1}
 
 
 def test_split_word_count_empty_tokens(spark):
@@ -27,10 +27,10 @@ def test_filtered_word_count(spark):
 
 
 def test_corpus_stats(spark):
-    df = spark.createDataFrame([("eliot was here",), ("eliot is here",), ("who is here",)],
+    df = spark.createDataFrame([("rain falls on slate",), ("slate dries",), ("rain falls again",)],
                                "line string")
     r = txt.corpus_stats(df, "line").collect()[0]
-    assert (r.records, r.words, r.distinct_words) == (3, 9, 5)
+    assert (r.records, r.words, r.distinct_words) == (3, 9, 6)
 
 
 def test_corpus_stats_empty(spark):
@@ -50,6 +50,11 @@ def test_java_split(spark):
     assert got == [["a", "b"], [""], [], ["", "a"], ["a", "", "\n"], None]
 
 
+def test_split_of_a_long_blank_run_is_quick(spark):
+    df = spark.createDataFrame([("a" + " " * 200_000 + "b ",)], "line string")
+    assert _wc(txt.word_count(df, "line", tokenizer="split")) == {"a": 1, "b": 1}
+
+
 def test_words_by_frequency_positions(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "word string, n long")
     got = [(r.position, r.word) for r in txt.words_by_frequency(counts).collect()]
