@@ -6,14 +6,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 10_000
+MAX_BLOCKS = 100_000
 
 
 def _id_blocks(rows: DataFrame, id_col: str, blocks: int) -> DataFrame:
     """Add ``block``: the range of ids a row lies in; blocks hold about as many rows."""
     cuts = rows.select(F.percentile_approx(
         F.col(id_col).cast("double"), [k / blocks for k in range(1, blocks)],
-        10 * blocks)).first()[0] if blocks > 1 else None
+        4 * blocks)).first()[0] if blocks > 1 else None
     splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
     if len(splits) == 2:
         splits.insert(1, 0.0)
@@ -23,7 +23,7 @@ def _id_blocks(rows: DataFrame, id_col: str, blocks: int) -> DataFrame:
 
 
 def balanced_shards(docs: DataFrame, shards: int, size: Column, id_col: str = "doc_id",
-                    block_bytes: int = 16 << 20) -> DataFrame:
+                    block_bytes: int = 4 << 20) -> DataFrame:
     """``docs`` with columns ``size, shard, slot`` added (replacing any of those names).
 
     Rows in order of id fill shards 0 to ``shards - 1``; each shard takes an
