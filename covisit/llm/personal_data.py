@@ -112,6 +112,9 @@ def _respelled(kind: str, value: str, draw: random.Random) -> tuple[str, str]:
     """A plain value in another spelling, and one like it that breaks the kind's rules."""
     digits = _digits(value)
     if kind == "email":
+        bare = re.sub(r"\.?[0-9]+", "", value)
+        if draw.random() < 0.5 and _DOMAIN.search(bare) and bare[0] != "@":
+            value = bare
         local, domain = value.split("@")
         at, dot = draw.choice([(" at ", " dot "), ("(at)", "(dot)"), ("[at]", "[dot]"), (" (at) ", "."),
                                ("@", " dot "), (" @ ", ".")])

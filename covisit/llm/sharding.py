@@ -17,9 +17,10 @@ def _id_blocks(rows: DataFrame, id_col: str, blocks: int) -> DataFrame:
     splits = [float("-inf"), *sorted(set(cuts or [])), float("inf")]
     if len(splits) == 2:
         splits.insert(1, 0.0)
-    return Bucketizer(splits=splits, inputCol="_position", outputCol="block",
-                      handleInvalid="keep").transform(
+    placed = Bucketizer(splits=splits, inputCol="_position", outputCol="block",
+                        handleInvalid="keep").transform(
         rows.withColumn("_position", F.col(id_col).cast("double"))).drop("_position")
+    return placed.withColumn("block", F.coalesce("block", F.lit(float(len(splits)))))
 
 
 def balanced_shards(docs: DataFrame, shards: int, size: Column, id_col: str = "doc_id",
