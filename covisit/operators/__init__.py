@@ -6,6 +6,7 @@ from covisit.operators import (
     sessions,
     similarity,
     sketches,
+    skew,
     tables,
     text,
     times,

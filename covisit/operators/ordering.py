@@ -2,9 +2,8 @@
 
 Positions come from a range sort into balanced partitions (a unique last
 key splits even runs of identical rows), checkpointed once, plus a small
-table with one row per partition.  Neighbours use a window on the group
-only for groups of bounded size; larger groups take the range-sorted path,
-so no task ever holds an unbounded group.
+table with one row per partition.  Places and neighbours within groups are
+found the same way, so no task ever holds an unbounded group.
 """
 
 from __future__ import annotations
@@ -57,80 +56,47 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_mid", "_part", "_start"))
 
 
-# Groups up to this many rows take their neighbours from a window over the
-# group; larger groups go through the range-sorted path.
-DEFAULT_WINDOW_ROWS = 100_000
+def rank_in_parts(df: DataFrame, group: list[str], part: str, order: list[Column]) -> DataFrame:
+    """Add ``rank0`` (0-based place within the group) and ``group_size``.
 
-
-def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
-                    carry: list[str], max_window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
-    """Each row with the ``carry`` columns of the next row of its group.
-
-    Adds ``next_<c>`` for every carried column (null on the group's last row)
-    and ``is_first`` (true on the group's first row).  Groups are split by
-    size first (a partial-aggregated count; the list of large groups is
-    joined back through a broadcast that adaptive execution sizes):
-
-    * groups of at most ``max_window_rows`` rows - nearly all - use ``lead``
-      and ``row_number`` over a window on the group, a bounded amount of work
-      per group;
-    * larger groups are range-sorted into balanced partitions and take their
-      neighbours inside each sorted partition, patching partition boundaries
-      from a table with one row per partition.  A group holding a third of
-      all rows - or a run of identical rows that large - is thus still
-      spread evenly over tasks.
+    Each group is cut into parts by the column ``part``; places run part by
+    part and by ``order`` inside a part.  Rows are numbered within a part and
+    shifted by the sizes of the group's earlier parts, from a table with one
+    row per group and part, so a hot group is never brought together.  Group
+    columns must not be null.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gsize"))
-    large_keys = sizes.where(F.col("_gsize") > max_window_rows).select(
-        *group, F.lit(True).alias("_large"))
-    marked = df.join(large_keys, group, "left")
-    small = marked.where(F.col("_large").isNull()).select(*df.columns)
-    large = marked.where(F.col("_large").isNotNull()).select(*df.columns)
-
-    w = Window.partitionBy(*group).orderBy(*order)
-    near = small.select(
-        *df.columns,
-        *[F.lead(c).over(w).alias(f"next_{c}") for c in carry],
-        (F.row_number().over(w) == 1).alias("is_first"))
-    if large.isEmpty():
-        return near
-    return near.unionByName(_range_neighbours(large, group, order, carry))
-
-
-def with_group_rank(df: DataFrame, group: list[str], order: list[Column],
-                    max_window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    key = [*group, part]
+    of_group = Window.partitionBy(*group)
+    sizes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(
+        *key, (F.sum("_n").over(of_group.orderBy(part)) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(of_group).alias("group_size"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1
+    return (df.withColumn("_place", place).join(before, key)
+            .withColumn("rank0", F.col("_before") + F.col("_place"))
+            .drop("_place", "_before"))
+
+
+def with_group_rank(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
     """Add ``rank0`` (0-based place within the group by ``order``) and ``group_size``.
 
-    Groups up to ``max_window_rows`` rows are ranked by a window on the group;
-    larger groups by their place in a range-sorted copy minus the group's
-    first place (a min/count aggregate joined back), so no task ranks an
-    unbounded group.
+    The parts of a group are the range-sorted partitions that it spans.
     """
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_gsize"))
-    large_keys = sizes.where(F.col("_gsize") > max_window_rows).select(
-        *group, F.lit(True).alias("_large"))
-    marked = df.join(large_keys, group, "left")
-    small = marked.where(F.col("_large").isNull()).select(*df.columns)
-    large = marked.where(F.col("_large").isNotNull()).select(*df.columns)
-
-    w = Window.partitionBy(*group).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = small.select(*df.columns, (F.row_number().over(w) - 1).alias("rank0"),
-                          F.count(F.lit(1)).over(whole).alias("group_size"))
-    if large.isEmpty():
-        return ranked
-    sort = [F.col(g).asc() for g in group] + list(order)
-    placed = with_position(large, sort, "_pos")
-    extent = placed.groupBy(*group).agg(F.min("_pos").alias("_start"),
-                                        F.count(F.lit(1)).alias("group_size"))
-    numbered = placed.join(extent, group).select(
-        *df.columns, (F.col("_pos") - F.col("_start")).alias("rank0"), "group_size")
-    return ranked.unionByName(numbered)
+    ordered = _sorted_checkpoint(df, [F.col(g).asc() for g in group] + list(order))
+    return rank_in_parts(ordered, group, "_part", [F.col("_mid")]).drop("_mid", "_part")
 
 
-def _range_neighbours(df: DataFrame, group: list[str], order: list[Column],
-                      carry: list[str]) -> DataFrame:
-    """``with_neighbours`` for large groups, with no window on the group."""
+def with_neighbours(df: DataFrame, group: list[str], order: list[Column],
+                    carry: list[str]) -> DataFrame:
+    """Each row with the ``carry`` columns of the next row of its group.
+
+    Adds ``next_<c>`` for every carried column (null on the group's last row)
+    and ``is_first`` (true on the group's first row).  Rows are range-sorted
+    into balanced partitions and take their neighbours there; the first and
+    last row of each partition find theirs in a table with one row per
+    partition.  A group holding a third of all rows, or a run of identical rows
+    that large, is thus spread evenly over tasks.
+    """
     sort = [F.col(g).asc() for g in group] + list(order)
     ordered = _sorted_checkpoint(df, sort)
     key = F.struct(*[F.col(g) for g in group])

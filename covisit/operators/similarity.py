@@ -10,9 +10,8 @@ when one session holds thousands of items:
 2. ``support`` = distinct sessions per item, joined back onto those rows so
    every later pair carries both supports and never needs a join on the
    (much larger) pair table;
-3. sessions larger than ``block_size`` have their items numbered in id
-   order (through a global range sort, not a window over the session) and
-   cut into blocks of ``block_size``; smaller sessions are one block; each unit of work pairs one block with one other block of
+3. the items of each session are numbered and cut into blocks of
+   ``block_size``; each unit of work pairs one block with one other block of
    the same session, so no task pairs more than ``block_size`` items of one
    session with each other, and a crawler session's quadratic work spreads
    over many tasks instead of one;
@@ -24,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covisit.operators.ordering import with_position
+from covisit.operators.ordering import rank_in_parts
+from covisit.operators.skew import salt_of, spread_join
 
 DEFAULT_BLOCK_SIZE = 500
-SALTS = 16
 
 
 def item_sessions(views: DataFrame, item: str = "item",
@@ -44,45 +43,23 @@ def support_counts(interactions: DataFrame) -> DataFrame:
 
 
 def item_support(interactions: DataFrame) -> DataFrame:
-    """Distinct item-session rows, each tagged with the item's support.
-
-    Rows meet their item's support by item and a salt, each support row being
-    repeated once for each of ``SALTS``, so a hot item is spread over tasks.
-    """
-    pairs = item_sessions(interactions).withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(SALTS)).cast("int"))
-    support = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
-               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    return pairs.join(support, ["item", "_salt"]).select("item", "session_id", "support")
+    """Distinct item-session rows, each tagged with the item's support."""
+    pairs = item_sessions(interactions)
+    support = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
+    return spread_join(pairs, support, "item", "session_id").select("item", "session_id", "support")
 
 
 def _number_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
-    """``session_id, item, carry..., _blk, _last`` with items cut into blocks.
-
-    Sessions with at most ``block_size`` items - nearly all of them - form a
-    single block and need no numbering.  The items of larger sessions are
-    numbered in id order without a window over the session: a range sort
-    (``with_position``) gives every such row its place, and a session's first
-    place and size come from an aggregate with map-side partial results.  A
-    session holding a large share of all rows is thus never sorted or
-    buffered in one task.  The table of large sessions is small and is
-    broadcast by adaptive execution when its measured size allows.
+    """``session_id, item, carry..., _blk, _last`` with each session's items cut into blocks.
+
+    A session's items are numbered in parts chosen by a hash of the item, so no
+    task numbers a whole crawler session.
     """
-    sizes = tagged.groupBy("session_id").agg(F.count(F.lit(1)).alias("_m"))
-    large_ids = sizes.where(F.col("_m") > block_size)
-    marked = tagged.join(large_ids, "session_id", "left")
-    small = marked.where(F.col("_m").isNull()).select(
-        "session_id", "item", *carry, F.lit(0).alias("_blk"), F.lit(0).alias("_last"))
-    large = marked.where(F.col("_m").isNotNull()).select("session_id", "item", *carry)
-    if large.isEmpty():
-        return small
-    placed = with_position(large, [F.col("session_id").asc(), F.col("item").asc()], "_pos")
-    extent = placed.groupBy("session_id").agg(F.min("_pos").alias("_start"),
-                                              F.count(F.lit(1)).alias("_m"))
-    numbered = placed.join(extent, "session_id").select(
-        "session_id", "item", *carry,
-        F.floor((F.col("_pos") - F.col("_start")) / block_size).cast("int").alias("_blk"),
-        F.floor((F.col("_m") - 1) / block_size).cast("int").alias("_last"))
-    return small.unionByName(numbered)
+    parts = tagged.select("session_id", "item", *carry, salt_of("item").alias("_part"))
+    ranked = rank_in_parts(parts, ["session_id"], "_part", [F.col("item")])
+    block = lambda place: F.floor(place / block_size).cast("int")
+    return ranked.select("session_id", "item", *carry, block(F.col("rank0")).alias("_blk"),
+                         block(F.col("group_size") - 1).alias("_last"))
 
 
 def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -96,11 +73,11 @@ def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tup
     left = ranked.select(
         "session_id", F.col("_blk").alias("_bi"),
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bj"),
-        F.col("item").alias("p1"), *[F.col(c).alias(f"{c}_1") for c in carry])
+        F.col("item").alias("item_1"), *[F.col(c).alias(f"{c}_1") for c in carry])
     right = ranked.select(
         "session_id", F.col("_blk").alias("_bj"),
         F.explode(F.sequence(F.col("_blk"), F.col("_last"))).alias("_bi"),
-        F.col("item").alias("p2"), *[F.col(c).alias(f"{c}_2") for c in carry])
+        F.col("item").alias("item_2"), *[F.col(c).alias(f"{c}_2") for c in carry])
     return left, right
 
 
@@ -112,11 +89,15 @@ def blocked_group_pairs(tagged: DataFrame, block_size: int, carry: list[str]) ->
     ``<c>_2`` for ``p2``.  Work units are ``(group, block_i, block_j)``.
     """
     left, right = _session_blocks(tagged, block_size, carry)
+    a, b = left["item_1"], right["item_2"]
+    # Two blocks give every pair of their items, a block with itself each pair once.
     cond = [left["session_id"] == right["session_id"], left["_bi"] == right["_bi"],
-            left["_bj"] == right["_bj"], left["p1"] > right["p2"]]
+            left["_bj"] == right["_bj"], (left["_bi"] > left["_bj"]) | (a > b)]
+    ours = {c: (left[f"{c}_1"], right[f"{c}_2"]) for c in carry}
     return left.join(right, cond).select(
-        left["p1"], right["p2"],
-        *[left[f"{c}_1"] for c in carry], *[right[f"{c}_2"] for c in carry])
+        F.greatest(a, b).alias("p1"), F.least(a, b).alias("p2"),
+        *[F.when(a > b, x).otherwise(y).alias(f"{c}_1") for c, (x, y) in ours.items()],
+        *[F.when(a > b, y).otherwise(x).alias(f"{c}_2") for c, (x, y) in ours.items()])
 
 
 def cooccurrence(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from covisit.operators.similarity import blocked_group_pairs
+from covisit.operators.similarity import (
+    DEFAULT_BLOCK_SIZE,
+    blocked_group_pairs,
+    item_sessions,
+    top_similar,
+)
 
 
 def approx_support(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -22,66 +27,44 @@ def approx_support(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(sketch).cast("double").alias("support_est"))
 
 
-def minhash_signatures(interactions: DataFrame, num_hashes: int = 64) -> DataFrame:
-    """``item, sig``: the MinHash signature of each item's session set.
+def session_sketches(interactions: DataFrame, size: int = 512) -> DataFrame:
+    """The ``size`` sessions of smallest hash of every item (a bottom-k MinHash sketch).
 
-    Hash ``i`` of a session is ``xxhash64(session, i)``; the signature keeps
-    the minimum of each hash over the item's sessions.  All ``num_hashes``
-    minima are one aggregate with map-side partial results, so a hot item
-    costs one small row per task.
+    Columns ``item, session_id, rate, support_est``.  All items share one hash,
+    so a session that two items have in common is in both sketches or, beyond
+    the smaller ``rate``, in neither.  ``rate`` is the share of hash values that
+    the sketch covers: 1 for an item with at most ``size`` sessions, whose sketch
+    is complete.  Spark cuts to the smallest hashes before the shuffle, which
+    it does for sizes below 1,000.
     """
-    mins = [F.min(F.xxhash64(F.col("session_id"), F.lit(i))).alias(f"_h{i}")
-            for i in range(num_hashes)]
-    sigs = interactions.groupBy("item").agg(*mins)
-    return sigs.select("item", F.array(*[f"_h{i}" for i in range(num_hashes)]).alias("sig"))
-
-
-def signature_similarity(sig1: str, sig2: str, num_hashes: int):
-    """Share of signature positions that agree: an estimate of Jaccard."""
-    same = F.zip_with(F.col(sig1), F.col(sig2), lambda a, b: (a == b).cast("int"))
-    return F.aggregate(same, F.lit(0), lambda acc, x: acc + x) / F.lit(float(num_hashes))
-
-
-def lsh_candidates(signatures: DataFrame, bands: int = 32, block_size: int = 500) -> DataFrame:
-    """Distinct item pairs ``p1 > p2`` that share a whole band of their signatures.
-
-    Each band's values hash to a bucket; items in one bucket are paired with
-    the same blocked self-join as session co-occurrence, so a crowded bucket
-    (for example items seen only by one crawler) spreads over many tasks
-    instead of one, and no pair is left out.
-    """
-
-    width = F.size("sig") / bands
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("sig"), (b * width + 1).cast("int"),
-                                        width.cast("int"))))
-    buckets = signatures.select("item", F.posexplode(band_keys).alias("band", "key"))
-    buckets = buckets.select(
-        "item", F.concat_ws(":", F.col("band").cast("string"), F.col("key").cast("string"))
-        .alias("session_id"))
-    pairs = blocked_group_pairs(buckets, block_size, [])
-    return pairs.select("p1", "p2").distinct()
-
-
-def approx_similar_items(interactions: DataFrame, k: int = 20, num_hashes: int = 64,
-                         bands: int = 32, symmetric: bool = False) -> DataFrame:
-    """Approximate top-``k`` Jaccard neighbours from MinHash signatures.
-
-    Candidates are pairs that agree on at least one band (pairs with
-    Jaccard around ``(1/bands)^(rows per band)`` or more are found with
-    high probability); each is scored by the share of agreeing signature
-    positions.  By default an item ranks only neighbours that sort below
-    it, like the exact job; ``symmetric=True`` looks both ways.
+    place = F.shiftrightunsigned(F.xxhash64("session_id"), 11) / F.lit(float(1 << 53))
+    of_item = Window.partitionBy("item")
+    smallest = (item_sessions(interactions).withColumn("_place", place)
+                .withColumn("_rank", F.row_number().over(of_item.orderBy("_place", "session_id")))
+                .where(F.col("_rank") <= size + 1))
+    found = F.max("_rank").over(of_item)
+    rate = F.when(found > size, F.max("_place").over(of_item)).otherwise(1.0)
+    return (smallest.withColumn("rate", rate)
+            .withColumn("support_est", F.least(found, F.lit(size)) / F.col("rate"))
+            .where(F.col("_rank") <= size).drop("_place", "_rank"))
+
+
+def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int = 512,
+                         symmetric: bool = False) -> DataFrame:
+    """Approximate top-``k`` Jaccard neighbours from sketches of each item's sessions.
+
+    Every two items whose sketches share a session are scored: the shared
+    sessions over the smaller of the two rates estimate the common sessions.
+    Pairing is that of the exact job, on at most ``sketch_size`` sessions an
+    item, and pairs of items with complete sketches are exact.  By default an
+    item ranks only neighbours that sort below it, like the exact job;
+    ``symmetric=True`` looks both ways.
     """
-    sigs = minhash_signatures(interactions.select("item", "session_id"), num_hashes)
-    cands = lsh_candidates(sigs, bands)
-    a = sigs.select(F.col("item").alias("p1"), F.col("sig").alias("_s1"))
-    b = sigs.select(F.col("item").alias("p2"), F.col("sig").alias("_s2"))
-    scored = cands.join(a, "p1").join(b, "p2").select(
-        "p1", "p2", signature_similarity("_s1", "_s2", num_hashes).alias("jaccard_est"))
-    if symmetric:
-        scored = scored.unionByName(scored.select(
-            F.col("p2").alias("p1"), F.col("p1").alias("p2"), "jaccard_est"))
-    w = Window.partitionBy("p1").orderBy(F.col("jaccard_est").desc(), F.col("p2").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    pairs = blocked_group_pairs(session_sketches(interactions, sketch_size), DEFAULT_BLOCK_SIZE,
+                                ["rate", "support_est"])
+    shared = pairs.groupBy("p1", "p2", "rate_1", "rate_2", "support_est_1", "support_est_2").agg(
+        F.count(F.lit(1)).alias("_shared"))
+    n1, n2 = F.col("support_est_1"), F.col("support_est_2")
+    both = F.least(F.col("_shared") / F.least("rate_1", "rate_2"), n1, n2)
+    scored = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("jaccard_est"))
+    return top_similar(scored, "jaccard_est", k, symmetric)

@@ -107,12 +107,12 @@ def run_pair_scores(spark: SparkSession, interactions: DataFrame, work_dir: str,
     """
     support_dir = f"{work_dir}/item_support"
     scores_dir = f"{work_dir}/pair_scores"
-    run_stages(spark, _score_stages(spark, interactions, support_dir, scores_dir, block_size),
+    run_stages(spark, score_stages(spark, interactions, support_dir, scores_dir, block_size),
                f"{work_dir}/completed", input_identity(interactions), resume)
     return scores_dir
 
 
-def _score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str,
+def score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str,
                   scores_dir: str, block_size: int) -> list[tuple[str, Callable[[], None]]]:
     def support() -> None:
         sim.item_support(interactions).write.mode("overwrite").parquet(support_dir)
@@ -164,7 +164,7 @@ def run_similar_items(spark: SparkSession, views: DataFrame, out_dir: str, k: in
     support_dir = f"{out_dir}/stages/item_support"
     scores_dir = f"{out_dir}/stages/pair_scores"
     interactions = interactions_from_views(views)
-    stages = _score_stages(spark, interactions, support_dir, scores_dir, block_size)
+    stages = score_stages(spark, interactions, support_dir, scores_dir, block_size)
     targets, ranking = _ranking_stages(spark, scores_dir, out_dir, k, fmt)
     run_stages(spark, stages + ranking, f"{out_dir}/stages/completed",
                input_identity(interactions, k, fmt), resume)

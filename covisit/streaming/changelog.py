@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+def write_batch(df: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
     """Store one micro-batch's rows; a replayed batch replaces its own folder."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

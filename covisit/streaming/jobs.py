@@ -13,6 +13,8 @@ from covisit.operators.text import word_count
 from covisit.operators.views import valid_views
 from covisit.streaming.changelog import latest, summed, write_batch
 
+VIEW_BUCKETS = 256
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SUPPORT_SCHEMA = StructType([StructField("item", StringType()), StructField("support", LongType())])
@@ -102,7 +104,8 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
     slice's count with the new views minus its count without them.  A late
     view thus removes the transition it splits and adds the two it creates,
     and a long session's whole history is scanned by an aggregate but never
-    re-sorted.  The current counts are the sums of the deltas.  A replayed
+    re-sorted.  Views are stored in ``VIEW_BUCKETS`` partitions by a hash of the
+    session, and a batch reads only the partitions of its sessions.  The current counts are the sums of the deltas.  A replayed
     batch reads only earlier batches' views and replaces its own output.
     """
     store = f"{work_dir}/views"
@@ -112,13 +115,17 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
                               StructField("time", StringType())])
     spark_ = spark
     key = F.struct("time", "sku")
+    bucket = F.pmod(F.xxhash64("session_id"), F.lit(VIEW_BUCKETS)).cast("int")
 
     def slice_before(new: DataFrame, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return spark_.createDataFrame([], view_schema)
-        stored = (spark_.read.schema(StructType(view_schema.fields).add("batch_id", "long"))
+        touched = [r[0] for r in new.select(bucket).distinct().collect()]
+        stored = (spark_.read.schema(StructType(view_schema.fields).add("batch_id", "long")
+                                     .add("bucket", "integer"))
                   .option("basePath", store).parquet(store)
-                  .where(F.col("batch_id") < batch_id).drop("batch_id"))
+                  .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+                  .drop("batch_id", "bucket"))
         bounds = new.groupBy("session_id").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
         old = stored.join(bounds, "session_id")
         edges = old.groupBy("session_id").agg(
@@ -133,16 +140,18 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
                           & F.col("time").isNotNull() & has_visible("sku")
                           ).select("session_id", "sku", "time")
         new = new.persist()
+        before = slice_before(new, batch_id).persist()
         try:
-            before = slice_before(new, batch_id)
             after = before.unionByName(new)
             plus = view_transitions(after, skip_first=False)
             minus = view_transitions(before, skip_first=False).withColumn("n", -F.col("n"))
             delta = (plus.unionByName(minus).groupBy("p1", "p2")
                      .agg(F.sum("n").alias("n")).where(F.col("n") != 0))
             write_batch(delta, batch_id, deltas)
-            write_batch(new, batch_id, store)
+            write_batch(new.withColumn("bucket", bucket).hint("rebalance", "bucket"), batch_id,
+                        store, "bucket")
         finally:
+            before.unpersist()
             new.unpersist()
 
     _run(_source(spark, source, schema, files_per_batch, fmt), "append",

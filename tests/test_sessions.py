@@ -100,30 +100,45 @@ def test_adjacent_pairs_short_lists(spark):
     assert got == [0, 0, 0, 1]
 
 
-@pytest.mark.parametrize("max_window_rows", [0, 2, 100_000])
-def test_neighbours_same_for_both_paths(spark, views, max_window_rows):
-    # 0 sends every session down the range-sorted path, 2 mixes both paths.
+def test_neighbours(spark, views):
     from covisit.operators.ordering import with_neighbours
-    got = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
-                          ["sku"], max_window_rows=max_window_rows)
+    got = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()], ["sku"])
     rows = sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first) for r in got.collect())
     assert rows[:3] == [("m1", "01", "tea", "cup", True), ("m1", "02", "cup", "pot", False),
                         ("m1", "04", "pot", "tea", False)]
     assert sum(r[4] for r in rows) == 6 and sum(r[3] is None for r in rows) == 6
-    reference = with_neighbours(views, ["session_id"], [F.col("time").asc(), F.col("sku").asc()],
-                                ["sku"], max_window_rows=100_000)
-    assert rows == sorted((r.session_id, r.time, r.sku, r.next_sku, r.is_first)
-                          for r in reference.collect())
-
-
-def test_group_rank_same_for_both_paths(spark, views):
-    # 0 sends every session down the range-sorted path.
-    from covisit.operators.ordering import with_group_rank
-    order = [F.col("time").asc(), F.col("sku").asc()]
-    both = [sorted(tuple(r) for r in with_group_rank(views, ["session_id"], order, m).collect())
-            for m in (0, 100_000)]
-    assert both[0] == both[1]
-    assert ("m1", "tea", "01", 0, 5) in both[0] and ("m1", "jam", "08", 4, 5) in both[0]
+
+
+def test_hot_session_is_spread_over_tasks(spark):
+    # One session holds half of all views, and a quarter of its views are equal.
+    from covisit.operators.ordering import _sorted_checkpoint, with_group_rank, with_neighbours
+    n = 40_000
+    views = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("s"),
+        F.when(F.col("id") % 8 == 0, 0).otherwise(F.col("id")).alias("t"))
+    order = [F.col("t").asc()]
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = _sorted_checkpoint(views, [F.col("s").asc(), *order]).groupBy("_part").count()
+        sizes = [r["count"] for r in parts.collect()]
+        assert len(sizes) > 4 and max(sizes) < 2 * n / len(sizes)
+        ranked = with_group_rank(views, ["s"], order).where("s = 'hot'")
+        assert ranked.agg(F.count("*"), F.countDistinct("rank0"), F.max("rank0"),
+                          F.max("group_size")).first() == (n // 2, n // 2, n // 2 - 1, n // 2)
+        steps = with_neighbours(views, ["s"], order, ["t"]).where("s = 'hot'")
+        assert steps.agg(F.count_if(F.col("is_first")), F.count_if(F.col("next_t").isNull()),
+                         F.count_if(F.col("next_t") < F.col("t"))).first() == (1, 1, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+
+
+def test_session_id_with_comma_gives_no_pairs(spark, tmp_dir):
+    from covisit.plans.viewed_next import run_viewed_next
+    rows = [("1,x,y", "A", "1"), ("1,x,y", "B", "2"), ("1,x,y", "C", "3")]
+    df = spark.createDataFrame(rows, "session_id string, sku string, time string")
+    assert [(r.p1, r.p2, r.n) for r in spark.read.json(run_viewed_next(spark, df, tmp_dir)).collect()
+            ] == [("B", "C", 1)]
 
 
 def test_scan_skip_and_limit(spark):

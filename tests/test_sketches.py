@@ -1,5 +1,6 @@
 """Approximate jobs checked against the exact answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from covisit.operators import similarity as sim
@@ -28,14 +29,10 @@ def test_minhash_finds_identical_sets(spark):
     assert all(p2 != "d" and p1 != "d" for p1, p2 in got)
 
 
-def test_minhash_accuracy_on_views(spark, data_dir):
+@pytest.mark.parametrize("sketch_size,found_share", [(512, 0.95), (64, 0.8)])
+def test_sketches_find_the_exact_top_twenty(spark, data_dir, sketch_size, found_share):
     inter = interactions_from_views(read_view_table(spark, f"{data_dir}/sf0.01"))
-    approx = approx_similar_items(inter, k=20)
-    exact = sim.pair_scores(inter)
-    joined = approx.join(exact, ["p1", "p2"], "left")
-    row = joined.select(F.avg(F.abs(F.col("jaccard_est") - F.col("jaccard"))).alias("mae"),
-                        F.count(F.when(F.col("jaccard").isNull(), 1)).alias("missing")).first()
-    assert row.missing == 0 and row.mae < 0.1
-    strong = sim.top_similar(exact, "jaccard", 20).where("jaccard >= 0.3")
-    found = strong.join(approx, ["p1", "p2"], "left_semi").count()
-    assert found >= 0.9 * strong.count()
+    approx = approx_similar_items(inter, k=20, sketch_size=sketch_size)
+    exact = sim.top_similar(sim.pair_scores(inter), "jaccard", 20)
+    found = exact.join(approx, ["p1", "p2"], "left_semi").count()
+    assert found >= found_share * exact.count()
