@@ -21,29 +21,43 @@ from covisit.sources.tables import read_table
 TOXIC_FROM = 0.3
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``: a number for each row, ordered like ``doc_id``, nulls last.
+
+    Ids may be missing or repeated, so the stages decide by this number.  It is
+    fixed once a stage has stored its result.  The second sort key spreads a run
+    of equal ids over tasks.
+    """
+    tied = docs.withColumn("row_id", F.monotonically_increasing_id())
+    return (tied.orderBy(F.col("doc_id").asc_nulls_last(), "row_id")
+            .withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents scored as not toxic; a null text counts as empty."""
+    """Documents scored as not toxic, numbered for the next stages; a null text counts as empty."""
     model = fitted_toxicity(read_table(spark, tables_dir, "documents"),
                             read_table(spark, tables_dir, "labels"))
-    return docs.where(model.score("text") < TOXIC_FROM)
+    return numbered(docs).where(model.score("text") < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts; documents without an id stay."""
-    dropped = exact_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of equal texts."""
+    dropped = exact_duplicates(docs, id_col="row_id").where("not kept").select("row_id")
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near copies; documents without an id stay."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The first row of each group of near copies."""
+    dropped = near_duplicates(docs, id_col="row_id").where("row_id <> component_id").select("row_id")
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
-    found = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Rows that share no passage with a benchmark item."""
+    found = benchmark_overlaps(docs.select(F.col("row_id").alias("doc_id"), "text"),
+                               read_table(spark, tables_dir, "benchmark"))
+    dropped = found.select(F.col("doc_id").alias("row_id")).distinct()
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
