@@ -7,7 +7,7 @@ import re
 import pytest
 
 from covisit.llm.decontaminate import PassageIndex, benchmark_overlaps
-from covisit.llm.licenses import NOTICES, NoticeFinder, license_notices, patience_matches
+from covisit.llm.licenses import NOTICES, NoticeFinder, license_notices, license_templates, patience_matches
 from covisit.llm.personal_data import PersonalDataFinder, passes_luhn, personal_data, plain_spans
 
 ITEM = "every morning nine quiet herons crossed that narrow river before anyone else woke up today"
@@ -45,6 +45,36 @@ def test_license_notices(spark, odd_docs):
     assert license_notices(odd_docs).count() == license_notices(odd_docs.limit(0)).count() == 0
 
 
+def test_file_headers_and_tags_are_found():
+    finder = NoticeFinder(license_templates())
+    names = lambda text: [hit[0] for hit in finder.find(text)]
+    assert names("// SPDX-License-Identifier: (MIT OR apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0 x") == [
+        "MIT", "Apache-2.0", "GPL-2.0"]
+    assert names("SPDX-License-Identifier: MPL-2.0 this is all\nx") == ["MPL-2.0"]
+    assert names("""This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY.""") == ["LGPL-2.1"]
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Released under the BSD License", ["BSD"]),
+    ("Released under the Foo License", []),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 7", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("This work is licensed under the GNU Free Documentation License, version 3", []),
+    ("This work is licensed under the GNU GENERAL Public License v3", ["GPL-3.0"]),
+    ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("Licensed under CC BY-NC-ND 3.0", ["CC-BY-NC-ND-3.0"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+])
+def test_names_and_versions_are_not_optional(text, names):
+    assert [hit[0] for hit in NoticeFinder(license_templates()).find(f"x. {text}. y")] == names
+
+
 def test_patience_matches_are_common_subsequences():
     draw = random.Random(1)
     for _ in range(300):
