@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,21 @@ NOTICES = {
 
 
 def license_templates() -> dict[str, tuple[str, ...]]:
-    """The notices of each license."""
-    return {name: _listed(notices) for name, notices in NOTICES.items()}
+    """``NOTICES`` and the whole texts of common licenses.
+
+    The Creative Commons 4.0 licenses share most of their terms, and so do the
+    GNU GPL and AGPL 3; one text of each family stands for all under their titles.
+    """
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+             for file in files("covisit.llm").joinpath("license_texts").iterdir() if file.name.endswith(".txt")}
+    shared = texts["CC-BY-SA-4.0"]
+    for kind, title in _COMMONS.items():
+        texts[f"CC-{kind}-4.0"] = shared.replace("Attribution-ShareAlike", re.sub("[{}]", "", title))
+    texts["AGPL-3.0"] = re.sub(r"(GNU\s+)(General\s+Public)", r"\1Affero \2", texts["GPL-3.0"], flags=re.I)
+    found = {name: _listed(notices) for name, notices in NOTICES.items()}
+    for name, text in sorted(texts.items()):
+        found[name] = (*found.get(name, ()), re.sub("[{}]", " ", text))
+    return found
 
 
 def _listed(notices: str | Sequence[str]) -> tuple[str, ...]:
@@ -269,7 +283,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]
     ``last_word`` are its place among the text's words.  Null and empty texts
     hold none, and other columns are ignored.  A window that holds too few of a
     template's words to reach ``coverage`` in any order is not aligned.  By default
-    the templates are short notices and file headers of common licenses; SPDX tags count for every license they name.
+    the templates are short notices, file headers and whole texts of common
+    licenses; SPDX tags count for every license they name.
     """
     finder = docs.sparkSession.sparkContext.broadcast(NoticeFinder(templates or license_templates(), coverage))
 

@@ -45,6 +45,21 @@ def test_license_notices(spark, odd_docs):
     assert license_notices(odd_docs).count() == license_notices(odd_docs.limit(0)).count() == 0
 
 
+def test_whole_license_texts_are_found():
+    templates = license_templates()
+    finder = NoticeFinder(templates)
+    draw = random.Random(5)
+    texts = {name: notices[-1] for name, notices in templates.items() if len(notices[-1].split()) > 100}
+    assert len(texts) > 25 and {"MIT", "Apache-2.0", "GPL-3.0", "AGPL-3.0", "CC-BY-NC-4.0", "ISC"} <= set(texts)
+    for name, text in texts.items():
+        # Made-up owners and years; other line breaks, and some words changed.
+        words = [w if draw.random() > 0.02 else "Examplia" for w in text.split()]
+        made = "".join(w + draw.choice([" ", "\n", "\n# "]) for w in words)
+        found = finder.find(f"It was the end of the day and all of this. Copyright 1987 Jo Doe Ltd.\n{made}\nThe end of it.")
+        longest = max(found, key=lambda hit: hit[3])
+        assert longest[0] == name and longest[4] > 0.9, (name, found)
+
+
 def test_file_headers_and_tags_are_found():
     finder = NoticeFinder(license_templates())
     names = lambda text: [hit[0] for hit in finder.find(text)]
