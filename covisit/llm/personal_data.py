@@ -4,8 +4,8 @@ The plain formats of an email address, IP address, card number and phone number
 always count.  Beyond them, generous generators propose overlapping spans that
 may be such data in another spelling, and boosted trees judge each by its format
 and its surroundings.  The trees learn from the plain spans of a sample of the
-documents: rewritten in other spellings they are examples to find, and altered
-until they break their format's rules they are examples to leave.
+documents: rewritten in other spellings or side by side they are examples to find,
+and altered until they break their format's rules they are examples to leave.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_WIDE_NUMBER = re.compile(r"(?<![0-9])(?:\+ ?|\()?[0-9](?:[ ().\-/]{0,3}[0-9]){6,}+")
+_RUN = re.compile(r"[0-9](?:[ ().\-/]{0,3}[0-9]){3,}+")
+_GROUP = re.compile(r"[0-9]+")
+_LEFT = re.compile(r"([0-9]{1,20})[ ().\-/+]{1,4}$")
+_RIGHT = re.compile(r"[ ().\-/+]{1,4}([0-9]{1,20})")
 _WIDE_AT = re.compile(r" ?(?:[\[(]at[\])]|＠)| at (?=[\w-]{1,64} ?(?:dot|[\[(]dot))| ?@ ?", re.I)
 _WIDE_DOMAIN = re.compile(r" ?[\w-]+(?:(?: dot | ?[\[(]dot[\])] ?|\.)[\w-]+)+", re.I)
 _CUES = re.compile(r"(?:tel|phone|call|fax|mobile|card|visa|credit|mail|contact|write|host|ip|"
@@ -83,10 +86,23 @@ def wide_spans(text: str) -> list[Span]:
         domain = _WIDE_DOMAIN.match(text, m.end())
         if start < m.start() and domain:
             spans.append(("email", start, domain.end()))
-    for m in _WIDE_NUMBER.finditer(text):
-        count = len(_digits(m[0]))
-        spans += [(kind, m.start(), m.end()) for kind, low, high in
-                  (("ip", 7, 12), ("card", 13, 19), ("phone", 7, 15)) if low <= count <= high]
+    for run in _RUN.finditer(text):
+        groups = [m.span() for m in _GROUP.finditer(text, run.start(), run.end())]
+        for first, (start, _) in enumerate(groups):
+            lead = 2 if text[max(0, start - 2):start] == "+ " else text[max(0, start - 1):start] in ("+", "(")
+            count = 0
+            # A card number, the longest kind, has 19 digits at most.
+            for last in range(first, len(groups)):
+                low, end = groups[last]
+                count += end - low
+                if count > 19:
+                    break
+                if last - first == 3 and 4 <= count <= 12:
+                    spans.append(("ip", start, end))
+                if 13 <= count:
+                    spans.append(("card", start, end))
+                if 7 <= count <= 15:
+                    spans.append(("phone", start - lead, end))
     return spans
 
 
@@ -105,6 +121,9 @@ def features(text: str, span: Span) -> list[float]:
         bool(re.search(r"\bat\b", inside, re.I)), bool(re.search(r"\bdot\b", inside, re.I)),
         len(re.split(r"\W+", inside)[-1]), before[-1:].isalnum(), before[-1:] in tuple("=\"'#$-./:"),
         after.isalnum(), bool(_CUES.search(before)),
+        # Numbers next to the span, which may be other data or the rest of this.
+        len(left[1]) if (left := _LEFT.search(before)) else 0,
+        len(right[1]) if (right := _RIGHT.match(text, end)) else 0,
     ]
 
 
@@ -154,16 +173,20 @@ class PersonalDataFinder:
         or of which the texts hold none, adds no spans.
         """
         draw, rows, labels, kinds = random.Random(seed), [], [], []
+        earlier: tuple[str, str] | None = None
         for text in texts:
             for kind, start, end in plain_spans(text):
-                for value, right in zip(_respelled(kind, text[start:end], draw), (1, 0)):
-                    made = text[max(0, start - 40):start] + value + text[end:end + 40]
-                    low = min(start, 40)
-                    for span in wide_spans(made):
-                        if span[1] < low + len(value) and span[2] > low:
-                            rows.append(features(made, span))
-                            labels.append(int(right and span == (kind, low, low + len(value))))
-                            kinds.append(span[0])
+                right, wrong = _respelled(kind, text[start:end], draw)
+                made = [([(kind, right)], ""), ([("", wrong)], "")]
+                if kind != "email":
+                    # Two numbers side by side, as written or respelled.
+                    number = (kind, draw.choice([text[start:end], right]))
+                    if earlier:
+                        made.append(([earlier, number], draw.choice([" ", " ", ", ", " / ", " - "])))
+                    earlier = number
+                for values, between in made:
+                    self._learn(text[max(0, start - 40):start], values, between, text[end:end + 40],
+                                rows, labels, kinds)
         if len(set(labels)) < 2:
             return self
         table, wanted, of = np.array(rows, dtype=float), np.array(labels), np.array(kinds)
@@ -181,6 +204,24 @@ class PersonalDataFinder:
                 self.thresholds[kind] = max(0.5, chance[some][order][good[-1]])
         return self
 
+    @staticmethod
+    def _learn(before: str, values: list[tuple[str, str]], between: str, after: str,
+               rows: list[list[float]], labels: list[int], kinds: list[str]) -> None:
+        """Add the spans proposed for ``values`` (kind and text) in rewritten in other spellings or put side by side they are examples to find, and altered
+until they break as examples."""
+        text, wanted = before, set()
+        for kind, value in values:
+            text += between if wanted else ""
+            wanted.add((kind, len(text), len(text) + len(value)))
+            text += value
+        low, high = len(before), len(text)
+        text += after
+        for span in wide_spans(text):
+            if span[1] < high and span[2] > low:
+                rows.append(features(text, span))
+                labels.append(int(span in wanted))
+                kinds.append(span[0])
+
     def added(self, text: str, plain: list[Span]) -> list[Span]:
         """Proposed spans that the trees accept and that touch no plain or better one."""
         if not self.trees:

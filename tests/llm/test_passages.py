@@ -8,7 +8,7 @@ import pytest
 
 from covisit.llm.decontaminate import PassageIndex, benchmark_overlaps
 from covisit.llm.licenses import NOTICES, NoticeFinder, license_notices, license_templates, patience_matches
-from covisit.llm.personal_data import PersonalDataFinder, passes_luhn, personal_data, plain_spans
+from covisit.llm.personal_data import PersonalDataFinder, passes_luhn, personal_data, plain_spans, wide_spans
 
 ITEM = "every morning nine quiet herons crossed that narrow river before anyone else woke up today"
 
@@ -143,6 +143,19 @@ def test_other_spellings_are_added(finder):
         assert finder.added(text, []) == []
 
 
+def test_neighbouring_numbers_are_told_apart(finder):
+    # Made-up data: test card numbers, phone numbers and addresses nobody has.
+    for text, wanted in [("call 415-555-2671 415-555-2672", [("phone", "415-555-2671"), ("phone", "415-555-2672")]),
+                         ("12 (415) 555-2671", [("phone", "(415) 555-2671")]), ("8 . 8 . 8 . 8", [("ip", "8 . 8 . 8 . 8")]),
+                         ("1" * 30 + " 4111 1111 1111 1111 7", [("card", "4111 1111 1111 1111")])]:
+        assert set(wanted) <= {(kind, text[a:b]) for kind, a, b in wide_spans(text)}
+    for text, wanted in [("pay 4111111111111111 5500000000000004 ok", ["4111111111111111", "5500000000000004"]),
+                         ("from +1 (202) 555-0143 192.168.100.204 on", ["+1 (202) 555-0143"])]:
+        plain = plain_spans(text)
+        assert sorted(text[a:b] for _, a, b in finder.added(text, plain)) == sorted(wanted)
+    assert len(wide_spans("12 " * 20_000)) < 20_000 * 20
+
+
 def test_personal_data_of_odd_rows(odd_docs, finder):
     for some in (finder, PersonalDataFinder().fit([])):
         rows = personal_data(odd_docs, some).collect()
