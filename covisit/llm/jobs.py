@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from covisit.llm.common import labelled_sample
 from covisit.llm.decontaminate import benchmark_overlaps
 from covisit.llm.exact_dedup import exact_duplicates
+from covisit.llm.lexical_search import best_documents
 from covisit.llm.licenses import license_notices
+from covisit.llm.merkle import folded_root, merkle_proofs, proof_digest, record_digest
+from covisit.llm.minhash import similar_sets
 from covisit.llm.packing import pack
 from covisit.llm.personal_data import KINDS, fitted_finder, personal_data
 from covisit.llm.quality import QualityModel
@@ -125,3 +128,32 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice in the documents, with its place."""
     return license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that share most of its telling words."""
+    return best_documents(read_table(spark, tables_dir, "documents"),
+                          read_table(spark, tables_dir, "benchmark"), 50)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A digest and proof for every document, and whether a copy without line feeds would pass.
+
+    The documents whose id has an even checksum are held against the manifest as
+    if their line feeds had been lost.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    record = lambda text: record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = docs.select("doc_id", "source", record(F.col("text")).alias("leaf"), F.when(
+        changed, record(F.replace("text", F.lit("\n"), F.lit("")))).alias("changed"))
+    found = merkle_proofs(leaves, "source", "doc_id")
+    folded = folded_root(F.coalesce("changed", "leaf"), F.col("path"))
+    return (found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, by the word runs that two texts have in common."""
+    return similar_sets(read_table(spark, tables_dir, "documents"))
