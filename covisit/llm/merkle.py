@@ -83,7 +83,7 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame, arity
             level = levels[number].withColumn("parent", (F.col("place") / arity).cast("long"))
             here = here.unionByName(level.join(parents, ["tree", "parent"]).select(
                 *own, F.concat(F.array(F.struct("before", "after")), "rest").alias("path"), *carry))
-        above = here
+        above = stored(here) if number else here
     return above
 
 
