@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covisit.session import checkpoint_root
+from covisit.session import checkpoint_root, scratch_dir
 
 # At most this many keys can each hold more than 1/HEAVY_KEYS of all rows.
 HEAVY_KEYS = 20_000
@@ -22,6 +22,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table below the shared checkpoint folder.
+
+    Unlike a checkpoint, it keeps nothing of the plan that made it, so long chains
+    of steps stay cheap to plan.
+    """
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, size: str,
                 total: int) -> DataFrame:
     """Inner join of ``rows`` with ``lookup`` (one row per ``key``), safe for hot keys.

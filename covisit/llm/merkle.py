@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.common import join_lookup, stored
+from covisit.llm.common import join_lookup, written
 from covisit.operators.ordering import with_position
 
 
@@ -57,7 +57,7 @@ def _climb(nodes: DataFrame, largest: int, arity: int) -> tuple[list[DataFrame],
         roots = done if roots is None else roots.unionByName(done)
         if largest <= 1:
             return levels, roots
-        level = stored(_with_siblings(nodes.where("size > 1"), arity))
+        level = written(_with_siblings(nodes.where("size > 1"), arity), "merkle_level")
         levels.append(level)
         nodes = level.where(F.col("place") % arity == 0).select(
             "tree", (F.col("place") / arity).cast("long").alias("place"),
@@ -83,7 +83,7 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame, arity
             level = levels[number].withColumn("parent", (F.col("place") / arity).cast("long"))
             here = here.unionByName(level.join(parents, ["tree", "parent"]).select(
                 *own, F.concat(F.array(F.struct("before", "after")), "rest").alias("path"), *carry))
-        above = stored(here) if number else here
+        above = written(here, "merkle_proofs") if number else here
     return above
 
 
@@ -115,14 +115,16 @@ def merkle_proofs(leaves: DataFrame, group: str, order: str, digest: str = "leaf
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     rows = leaves.select(F.struct(*kept).alias("row"), tree.alias("tree"), F.col(order).alias("order"),
                          F.unhex(digest).alias("digest"))
-    rows = stored(with_position(rows, [F.col("tree"), F.col("order").asc_nulls_first(), F.col("digest")]))
-    trees = stored(rows.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size")))
+    rows = written(with_position(rows, [F.col("tree"), F.col("order").asc_nulls_first(), F.col("digest")]),
+                   "merkle_leaves")
+    trees = written(rows.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size")),
+                    "merkle_trees")
     largest, total = _sizes(trees)
     nodes = join_lookup(rows, trees, "tree", "size", total).select(
         "row", "tree", (F.col("position") - F.col("first")).alias("place"), "size", "digest")
     levels, subroots = _climb(nodes, largest, arity)
 
-    subroots = stored(with_position(subroots, [F.col("tree")]))
+    subroots = written(with_position(subroots, [F.col("tree")]), "merkle_subroots")
     count = subroots.count()
     tops = subroots.select(F.lit("").alias("tree"), (F.col("position") - 1).alias("place"),
                            F.lit(count).cast("long").alias("size"), "digest",
@@ -130,9 +132,9 @@ def merkle_proofs(leaves: DataFrame, group: str, order: str, digest: str = "leaf
     upper, summit = _climb(tops, count, arity)
     nothing = F.array().cast("array<struct<before:binary,after:binary>>")
     summit = summit.select("tree", "level", nothing.alias("path"), _hex(F.col("digest")).alias("root"))
-    placed = stored(_descend(tops, upper, summit, arity, ["root"]).select(
+    placed = written(_descend(tops, upper, summit, arity, ["root"]).select(
         F.col("group").alias("tree"), F.col("stands").alias("level"), "path", "root",
-        _hex(F.col("digest")).alias("subroot")))
+        _hex(F.col("digest")).alias("subroot")), "merkle_proofs")
     return _descend(nodes, levels, placed, arity, ["subroot", "root"]).select(
         "row.*", "subroot", "root", "path")
 

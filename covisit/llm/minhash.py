@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from covisit.llm.common import join_lookup, stored
+from covisit.llm.common import join_lookup, written
 from covisit.llm.components import connected_components
 from covisit.llm.shingles import shingle_hashes
 from covisit.operators.skew import spread_join
@@ -29,6 +29,8 @@ BANDS, BAND_ROWS = 25, 5
 BATCH_BITS, BATCHES = 64, 4
 HASHES = BATCH_BITS * BATCHES
 PIVOT_ROUNDS = 2
+# At most this many rows of 24 bytes are sent to all tasks.
+BROADCAST_ROWS = 500_000
 
 _RANDOM = np.random.default_rng(20_260_101)
 _FLIPS = _RANDOM.integers(0, 1 << 32, HASHES, dtype=np.uint32)
@@ -92,7 +94,7 @@ def least_matches(similarity: float, miss: float) -> list[int]:
 
 
 def _may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
-    """Whether sets ``a`` and ``b`` (structs) pass the size bound and every batch of bits."""
+    """Whether sets ``a`` and ``b`` (structs ``n, bits``) pass the size bound and every batch of bits."""
     low, high = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
     passed, equal = low * 100 >= high * percent, F.lit(0)
     for batch, least in enumerate(least_matches(percent / 100, miss)):
@@ -103,69 +105,72 @@ def _may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
 
 
 def _rooted(sets: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``set`` and ``bands`` of every set, with the ``root`` of its component so far."""
+    """``no, root`` of every set: the component it belongs to so far."""
     if links is None:
-        return sets.withColumn("root", F.col("set.set_id"))
+        return sets.select("no", F.col("no").alias("root"))
     found = connected_components(links, "a", "b")
-    return sets.join(found, F.col("set.set_id") == F.col("node"), "left").select(
-        "set", "bands", F.coalesce("root", "set.set_id").alias("root"))
+    return sets.select("no").join(found, F.col("no") == F.col("node"), "left").select(
+        "no", F.coalesce("root", "no").alias("root"))
 
 
-def _mixed_buckets(rooted: DataFrame, order: Column) -> tuple[DataFrame, DataFrame]:
-    """Sets by band key, and the first set of each key that holds several components."""
-    keyed = rooted.select("set", "root", F.explode("bands").alias("key"))
+def _bucket_members(sets: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``key, no, root, first, first_root, order`` of all sets whose band key spans components.
+
+    ``ranked`` has ``no, root, order``; the first set of a key has the least order.
+    """
+    keyed = sets.select("no", "bands").join(ranked, "no").select("no", "root", "order", F.explode("bands").alias("key"))
     firsts = keyed.groupBy("key").agg(
-        F.min(F.struct(order.alias("order"), "root", "set")).alias("first"),
+        F.min(F.struct("order", "root", "no")).alias("first"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return keyed, firsts.select("key", F.col("first.root").alias("first_root"), F.col("first.set").alias("first"))
+    return spread_join(keyed.drop("order"), firsts.select(
+        "key", F.col("first.no").alias("first"), F.col("first.root").alias("first_root"), "first.order"), "key", "no")
+
+
+def _signed(sets: DataFrame, number: str, name: str) -> DataFrame:
+    return sets.select(F.col("no").alias(number), F.struct("n", "bits").alias(name))
 
 
-def _pivot_pairs(rooted: DataFrame, seed: int, percent: int, miss: float) -> DataFrame:
+def _pivot_pairs(sets: DataFrame, rooted: DataFrame, seed: int, percent: int, miss: float) -> DataFrame:
     """One pair at most for each set: with the first set of another component that shares a band."""
-    order = F.xxhash64("root", F.lit(seed))
-    keyed, firsts = _mixed_buckets(rooted, order)
-    found = spread_join(keyed.withColumn("set_id", F.col("set.set_id")), firsts, "key", "set_id").where(
-        (F.col("root") != F.col("first_root")) & _may_be_similar("set", "first", percent, miss))
-    return found.groupBy(F.col("set.set_id").alias("a")).agg(F.min_by(
-        "first.set_id", F.xxhash64("first_root", F.lit(seed))).alias("b"))
+    members = _bucket_members(sets, rooted.withColumn("order", F.xxhash64("root", F.lit(seed))))
+    pairs = members.where("root <> first_root").select("no", "first", "order").distinct()
+    return (pairs.join(_signed(sets, "no", "own"), "no").join(_signed(sets, "first", "other"), "first")
+            .where(_may_be_similar("own", "other", percent, miss))
+            .groupBy(F.col("no").alias("a")).agg(F.min_by("first", "order").alias("b")))
 
 
-def _other_pairs(rooted: DataFrame, percent: int, miss: float) -> DataFrame:
+def _other_pairs(sets: DataFrame, rooted: DataFrame, percent: int, miss: float) -> DataFrame:
     """Every pair of sets that share a band and lie in different components.
 
-    One of the two lies outside the component of the key's first set, the one with
-    the most sets, so the sets of one large component never meet each other.
+    One of the two lies outside the component of the key's first set, which is the
+    largest, so the sets of one large component never meet each other.
     """
-    sizes = rooted.groupBy("root").count()
-    sized = rooted.join(sizes, "root").withColumn("rank", -F.col("count"))
-    keyed = sized.select("set", "root", "rank", F.explode("bands").alias("key"))
-    mixed = keyed.groupBy("key").agg(F.min(F.struct("rank", "root")).alias("main"), F.min("root").alias("low"),
-                                     F.max("root").alias("high")).where("low <> high")
-    members = spread_join(keyed.withColumn("set_id", F.col("set.set_id")),
-                          mixed.select("key", F.col("main.root").alias("main")), "key", "set_id")
-    outside = members.where("root <> main").select("key", F.col("root").alias("other_root"),
-                                                   F.col("set").alias("other"))
-    found = spread_join(members, outside, "key", "set_id").where(
-        (F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main"))
-                                                  | (F.col("set.set_id") < F.col("other.set_id")))
-        & _may_be_similar("set", "other", percent, miss))
-    a, b = F.col("set.set_id"), F.col("other.set_id")
-    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    sizes = rooted.groupBy("root").agg((-F.count("*")).alias("order"))
+    members = written(_bucket_members(sets, rooted.join(sizes, "root")).join(_signed(sets, "no", "own"), "no"),
+                      "minhash_buckets")
+    outside = members.where("root <> first_root").select(
+        "key", F.col("no").alias("b"), F.col("root").alias("other_root"), F.col("own").alias("other"))
+    found = spread_join(members, outside, "key", "no").where(
+        (F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("first_root")) | (F.col("no") < F.col("b")))
+        & _may_be_similar("own", "other", percent, miss))
+    return found.select(F.least("no", "b").alias("a"), F.greatest("no", "b").alias("b")).distinct()
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_id, shingles``: the sorted shingle hashes of the wanted sets, from one text each."""
+    """``no, shingles``: the sorted shingle hashes of the wanted sets, from one text each."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
                 yield pa.RecordBatch.from_arrays([part[0], pa.array(
                     [shingle_hashes(t.as_py(), words).tobytes() for t in part[1]], pa.binary())],
-                    ["set_id", "shingles"])
+                    ["no", "shingles"])
 
-    texts = (docs.join(wanted, (docs["text_hash"] == wanted["wanted_hash"]) & docs["id"].eqNullSafe(wanted["least_id"]))
-             .select("set_id", "text"))
-    return texts.mapInArrow(collect, "set_id binary, shingles binary").groupBy("set_id").agg(
+    # A short list of texts goes to the documents, so that those stay where they are.
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, (F.col("text_hash") == F.col("wanted_hash")) & F.col("id").eqNullSafe(F.col("least_id")))
+    return texts.select("no", "text").mapInArrow(collect, "no long, shingles binary").groupBy("no").agg(
         F.first("shingles").alias("shingles"))
 
 
@@ -178,10 +183,11 @@ def common_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    wanted = sets.select("set.set_id", F.col("text_hash").alias("wanted_hash"), "least_id").join(ends, "set_id")
-    whole = stored(_whole_sets(docs, wanted, words))
-    side = lambda name: whole.select(F.col("set_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("no")).distinct()
+    wanted = written(sets.join(ends, "no").select("no", F.col("text_hash").alias("wanted_hash"), "least_id"),
+                     "minhash_wanted")
+    whole = written(_whole_sets(docs, wanted, words), "minhash_sets")
+    side = lambda name: whole.select(F.col("no").alias(name), F.col("shingles").alias(f"set_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common_shingles("set_a", "set_b"))
     union = (F.octet_length("set_a") + F.octet_length("set_b")) / 8 - F.col("common")
     return both.where(F.col("common") * 100 >= union * percent).select("a", "b")
@@ -208,29 +214,27 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).alias("text"))
-    signed = stored(_signatures(texts, words))
-    same = signed.where("set_id is not null").groupBy("set_id")
-    sets = stored(same.agg(
+    signed = written(_signatures(texts, words), "minhash_signatures")
+    sets = written(signed.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_hash")).alias("least"),
         F.count("*").alias("members"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"),
         F.first("bands").alias("bands")).select(
-        F.struct("set_id", "n", "bits").alias("set"), "bands", "members",
-        F.col("least.id").alias("least_id"), F.col("least.text_hash").alias("text_hash")))
+        F.monotonically_increasing_id().alias("no"), "set_id", "n", "bits", "bands", "members",
+        F.col("least.id").alias("least_id"), F.col("least.text_hash").alias("text_hash")), "minhash_sets")
 
-    links: list[DataFrame] = []
-    joined = lambda: reduce(DataFrame.unionByName, links) if links else None
+    links, joined = [], None
     for step in range(PIVOT_ROUNDS + 1):
-        rooted = stored(_rooted(sets.select("set", "bands"), joined()))
-        pairs = stored(_pivot_pairs(rooted, step, percent, miss) if step < PIVOT_ROUNDS
-                       else _other_pairs(rooted, percent, miss))
+        rooted = written(_rooted(sets, joined), "minhash_roots")
+        pairs = written(_pivot_pairs(sets, rooted, step, percent, miss) if step < PIVOT_ROUNDS
+                        else _other_pairs(sets, rooted, percent, miss), "minhash_pairs")
         if pairs.isEmpty():
             break
-        links.append(stored(_verified(pairs, texts, sets, words, percent)))
+        links.append(written(_verified(pairs, texts, sets, words, percent), "minhash_links"))
+        joined = reduce(DataFrame.unionByName, links)
 
-    roots = _rooted(sets.select("set", "bands"), joined()).select("set.set_id", "root")
-    labelled = sets.select("set.set_id", "members", "least_id").join(roots, "set_id")
+    labelled = sets.select("no", "set_id", "members", "least_id").join(_rooted(sets, joined), "no")
     least = labelled.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    lookup = stored(labelled.join(least, "root").select("set_id", "members", "component_id"))
+    lookup = written(labelled.join(least, "root").select("set_id", "members", "component_id"), "minhash_components")
     total = lookup.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
     rows = signed.select("id", "n_shingles", "set_id")
     found = join_lookup(rows.where("set_id is not null"), lookup, "set_id", "members", total).select(
