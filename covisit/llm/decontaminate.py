@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 SEEDS = ("10110111", "111001011")
 WORD = re.compile(r"\w+")
+# Pairs of equal hashes that are listed at once.
+PAIRS = 1 << 20
 SCHEMA = "doc_id long, item_id long, words long, matched long, first_word long, last_word long"
 
 
@@ -24,6 +26,13 @@ def _words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def _run_starts(at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Marks the places whose hash differs from that of the place before."""
+    starts = np.ones(len(at), dtype=bool)
+    starts[1:] = (np.diff(at) != 1) | (keys[1:] != keys[:-1])
+    return starts
+
+
 class PassageIndex:
     """Seed hashes of benchmark items, and the items' words to check a hit against."""
 
@@ -41,11 +50,18 @@ class PassageIndex:
             at += len(words) + self.gap
         self.words = np.array([w for p in parts for w in p], dtype=np.int64)
         self.owner = np.repeat(np.arange(len(self.spans)), [b - a + self.gap for a, b in self.spans])
-        self.tables = []
-        for mask in self.masks:
-            at, keys = self._keys(self.words, mask)
-            order = np.argsort(keys, kind="stable")
-            self.tables.append((keys[order], at[order]))
+        lengths = np.array([b - a for a, b in self.spans], dtype=np.int64)
+        self.tables = [self._table(mask, self.words) for mask in self.masks]
+        # Items shorter than the seeds are looked up whole.
+        for size in sorted(set(lengths[(lengths > 0) & (lengths < min(map(len, SEEDS)))].tolist())):
+            self.masks.append(np.arange(size))
+            self.tables.append(self._table(self.masks[-1], np.where(lengths[self.owner] == size, self.words, 0)))
+
+    def _table(self, mask: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Sorted hashes and their places: all, and those that don't repeat the hash before them."""
+        at, keys = self._keys(words, mask)
+        order, first = np.argsort(keys, kind="stable"), _run_starts(at, keys)
+        return [(keys[order], at[order]), (keys[order][first[order]], at[order][first[order]])]
 
     @staticmethod
     def _keys(words: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,17 +78,26 @@ class PassageIndex:
         return at, keys
 
     def _hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, shift)`` rows: the item's words lie ``shift`` further on."""
-        found = []
-        for mask, (keys, places) in zip(self.masks, self.tables):
+        """Distinct ``(item, shift)`` rows: the item's words lie ``shift`` further on.
+
+        Where both texts repeat one hash, the next place of both has the same shift,
+        so one of the two is always the start of its run.
+        """
+        span, found = len(words) + len(self.words) + 1, [np.zeros(0, dtype=np.int64)]
+        for mask, (every, starts) in zip(self.masks, self.tables):
             at, wanted = self._keys(words, mask)
-            low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            times = high - low
-            if times.any():
-                first = np.repeat(low - np.cumsum(times) + times, times)
-                place = places[first + np.arange(times.sum())]
-                found.append(np.stack([self.owner[place], np.repeat(at, times) - place], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
+            first = _run_starts(at, wanted)
+            for (keys, places), at, wanted in ((every, at[first], wanted[first]), (starts, at[~first], wanted[~first])):
+                low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+                ends = np.cumsum(high - low)
+                cuts = np.searchsorted(ends, np.arange(PAIRS, ends[-1] + PAIRS, PAIRS)) + 1 if len(ends) else []
+                for a, b in zip([0, *cuts], cuts):
+                    times = (high - low)[a:b]
+                    place = places[np.repeat(low[a:b] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+                    shift = np.repeat(at[a:b], times) - place + len(self.words)
+                    found.append(np.unique(self.owner[place] * span + shift))
+        item, shift = np.divmod(np.unique(np.concatenate(found)), span)
+        return np.stack([item, shift - len(self.words)], axis=1)
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int, int]]:
         """``(item_id, words, matched, first_word, last_word)`` of each item in ``text``."""
@@ -81,12 +106,13 @@ class PassageIndex:
         for item, shift in self._hits(words).tolist():
             low, high = self.spans[item]
             window = min(self.window, high - low)
+            replaced = self.replaced if high - low >= min(map(len, SEEDS)) else 0
             start, end = max(0, low + shift), min(len(words), high + shift)
             if end - start < window:
                 continue
             same = words[start:end] == self.words[start - shift:end - shift]
             sums = np.concatenate([[0], np.cumsum(same)])
-            good = np.flatnonzero(sums[window:] - sums[:-window] >= window - self.replaced)
+            good = np.flatnonzero(sums[window:] - sums[:-window] >= window - replaced)
             if len(good):
                 inside = np.zeros(len(same) + 1, dtype=np.int64)
                 np.add.at(inside, good, 1)
@@ -120,8 +146,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     whole item if that is shorter, in the same order with at most ``replaced``
     words different.  Case and punctuation don't count.  ``words`` is the length
     of the item's best overlap, ``matched`` its equal words, ``first_word`` and
-    ``last_word`` its place in the document.  Null or empty texts, and items
-    shorter than the seeds (8 words), match nothing.
+    ``last_word`` its place in the document.  Null or empty texts match nothing.
+    An item under 8 words, the length of a seed, must be there as it is; one of 8
+    to 12 words may be missed if the replaced words leave no seed whole.
 
     The benchmark is sent to the tasks in blocks of bounded size; every block is
     held against all documents, whose texts are never shuffled.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -19,6 +20,9 @@ from covisit.llm.common import stored
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# A run of white space this long is encoded outside the pattern, which would
+# look ahead from each of its characters.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 PIECE_SCHEMA = ("doc_id long, start long, doc_tokens long, sequence_id long, offset long, "
                 "length long, ids binary")
 
@@ -33,7 +37,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 def token_ids(text: str | None, ranks: bytes, end_id: int) -> np.ndarray:
     """Ids of ``text`` under a vocabulary given as rank lines, then ``end_id``."""
-    return np.array([*_encoding(ranks).encode_ordinary(text or ""), end_id], dtype="<u4")
+    text, encoding, ids, start = text or "", _encoding(ranks), [], 0
+    for run in LONG_BLANK.finditer(text):
+        # The last blank before a word is split off, as the pattern does.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[start:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        start = end
+    return np.array([*ids, *encoding.encode_ordinary(text[start:]), end_id], dtype="<u4")
 
 
 def _tokenized(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
@@ -67,7 +78,8 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 1,
     closing ``end_id``) and lies at ``offset`` of its sequence.  ``ids`` holds
     little-endian unsigned 32-bit numbers.  Every token lies in one piece; only
     the last sequence is shorter.  A null text counts as empty and gives
-    ``end_id`` alone; an empty table gives no rows.  ``ranks`` is the content of
+    ``end_id`` alone; an empty table gives no rows.  Names of special tokens in a
+    text are ordinary text.  ``ranks`` is the content of
     a vocabulary file with a base64 token and its id per line.
 
     Texts are tokenized once and stored.  A running total over the tasks' token

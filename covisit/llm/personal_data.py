@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ _WIDE_DOMAIN = re.compile(r" ?[\w-]+(?:(?: dot | ?[\[(]dot[\])] ?|\.)[\w-]+)+",
 _CUES = re.compile(r"(?:tel|phone|call|fax|mobile|card|visa|credit|mail|contact|write|host|ip|"
                    r"address|server)\W*$", re.I)
 
+# Proposed spans that are judged at once.
+CANDIDATES = 20_000
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -65,7 +69,7 @@ def plain_spans(text: str) -> list[Span]:
         after = domain.end() if domain else at + 1
         at = text.find("@", after)
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         if 16 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
@@ -76,16 +80,15 @@ def plain_spans(text: str) -> list[Span]:
     return spans
 
 
-def wide_spans(text: str) -> list[Span]:
+def wide_spans(text: str) -> Iterator[Span]:
     """Spans that may be personal data in any spelling; they may overlap."""
-    spans = []
     for m in _WIDE_AT.finditer(text):
         start = m.start()
         while start > max(0, m.start() - 64) and text[start - 1] in _LOCAL:
             start -= 1
         domain = _WIDE_DOMAIN.match(text, m.end())
         if start < m.start() and domain:
-            spans.append(("email", start, domain.end()))
+            yield "email", start, domain.end()
     for run in _RUN.finditer(text):
         groups = [m.span() for m in _GROUP.finditer(text, run.start(), run.end())]
         for first, (start, _) in enumerate(groups):
@@ -98,12 +101,11 @@ def wide_spans(text: str) -> list[Span]:
                 if count > 19:
                     break
                 if last - first == 3 and 4 <= count <= 12:
-                    spans.append(("ip", start, end))
+                    yield "ip", start, end
                 if 13 <= count:
-                    spans.append(("card", start, end))
+                    yield "card", start, end
                 if 7 <= count <= 15:
-                    spans.append(("phone", start - lead, end))
-    return spans
+                    yield "phone", start - lead, end
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -207,8 +209,7 @@ class PersonalDataFinder:
     @staticmethod
     def _learn(before: str, values: list[tuple[str, str]], between: str, after: str,
                rows: list[list[float]], labels: list[int], kinds: list[str]) -> None:
-        """Add the spans proposed for ``values`` (kind and text) in rewritten in other spellings or put side by side they are examples to find, and altered
-until they break as examples."""
+        """Add the spans proposed for ``values`` (kind and text), written one after the other, as examples."""
         text, wanted = before, set()
         for kind, value in values:
             text += between if wanted else ""
@@ -226,16 +227,19 @@ until they break as examples."""
         """Proposed spans that the trees accept and that touch no plain or better one."""
         if not self.trees:
             return []
-        proposed = [s for s in wide_spans(text) if all(s[1] >= b or s[2] <= a for _, a, b in plain)]
-        if not proposed:
-            return []
-        chance = self.trees.probabilities(np.array([features(text, s) for s in proposed], dtype=float))
+        starts, ends = sorted(s[1] for s in plain), sorted(s[2] for s in plain)
+        free = (s for s in wide_spans(text) if bisect_left(starts, s[2]) == bisect_right(ends, s[1]))
+        good: list[tuple[float, int, Span]] = []
+        while some := list(islice(free, CANDIDATES)):
+            chance = self.trees.probabilities(np.array([features(text, s) for s in some], dtype=float))
+            good += [(-c, len(good) + k, s) for k, (c, s) in enumerate(zip(chance, some))
+                     if c >= self.thresholds.get(s[0], 2)]
         taken: list[Span] = []
-        for k in np.argsort(-chance, kind="stable"):
-            kind, start, end = proposed[k]
-            if chance[k] >= self.thresholds.get(kind, 2) and all(
-                    start >= b or end <= a for _, a, b in taken):
-                taken.append(proposed[k])
+        for _, _, span in sorted(good):
+            # Accepted spans lie apart, so only the neighbours can touch this one.
+            at = bisect_left(taken, span[1], key=lambda s: s[1])
+            if (at == 0 or taken[at - 1][2] <= span[1]) and (at == len(taken) or taken[at][1] >= span[2]):
+                taken.insert(at, span)
         return taken
 
 

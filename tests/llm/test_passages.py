@@ -153,7 +153,7 @@ def test_neighbouring_numbers_are_told_apart(finder):
                          ("from +1 (202) 555-0143 192.168.100.204 on", ["+1 (202) 555-0143"])]:
         plain = plain_spans(text)
         assert sorted(text[a:b] for _, a, b in finder.added(text, plain)) == sorted(wanted)
-    assert len(wide_spans("12 " * 20_000)) < 20_000 * 20
+    assert len(list(wide_spans("12 " * 20_000))) < 20_000 * 20
 
 
 def test_personal_data_of_odd_rows(odd_docs, finder):
