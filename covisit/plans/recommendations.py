@@ -12,11 +12,15 @@ from covisit.functions.text import before_hyphen, has_visible, strip_quotes
 from covisit.operators import similarity as sim
 from covisit.operators.baskets import purchase_pairs, top_by_count
 from covisit.operators.sessions import view_transitions
+from covisit.operators.session_index import read_session_index, score_pairs, write_session_index
 from covisit.operators.skew import spread_join
+from covisit.operators.tables import tag_set
+from covisit.operators.tags import complete_lists
 from covisit.operators.views import valid_views
 from covisit.plans import similar_items as si
 from covisit.plans import viewed_next as vn
 from covisit.plans.bought_together import BOUGHT_TOGETHER_TOP20_SQL
+from covisit.plans.table_jobs import TAG_SET_EXPRESSION
 from covisit.session import scratch_dir
 from covisit.sources import read_pair_scores, read_table, read_view_table
 from covisit.sources.documents import read_documents, write_documents
@@ -128,6 +132,22 @@ def hit_rates(tests: DataFrame, lists: dict[str, DataFrame]) -> DataFrame:
 # Jobs over a tables folder.
 # --------------------------------------------------------------------------
 
+def complete_recommendation_lists(spark: SparkSession, root: str) -> DataFrame:
+    """20 products for every catalog product: the most similar by views, then by tags."""
+    catalog = read_table(spark, root, "sku_tags").select("sku", tag_set("tags").alias("tag_set"))
+    target = f"{scratch_dir(spark, 'complete_lists')}/by_views"
+    si.top_similar_symmetric_jaccard(spark, root).select("p1", "p2", "rank").write.parquet(target)
+    return complete_lists(spark.read.parquet(target), catalog, K)
+
+
+def score_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Common viewing sessions and scores of a list of product pairs, from a stored index."""
+    index = f"{scratch_dir(spark, 'score_product_pairs')}/sessions"
+    write_session_index(si.interactions_from_views(read_view_table(spark, root)), index)
+    pairs = read_table(spark, root, "candidate_pairs").select("pair_id", "sku_a", "sku_b")
+    return score_pairs(pairs, read_session_index(spark, index), "sku_a", "sku_b")
+
+
 def view_to_buy_top20(spark: SparkSession, root: str) -> DataFrame:
     """For each viewed product, the 20 others most often bought in the same session, as documents."""
     target = f"{scratch_dir(spark, 'view_to_buy')}/documents"
@@ -240,3 +260,34 @@ pview AS (
     "view_transitions_top20": vn.VIEW_TRANSITIONS_TOP20_SQL,
     "bought_together_top20": BOUGHT_TOGETHER_TOP20_SQL}.items())}
 """
+
+COMPLETE_RECOMMENDATION_LISTS_SQL = f"""
+WITH s AS MATERIALIZED (SELECT sku, {TAG_SET_EXPRESSION} AS tag_set FROM sku_tags),
+v AS MATERIALIZED (SELECT p1, p2, rank FROM ({si.TOP_SIMILAR_SYMMETRIC_JACCARD_SQL}) WHERE p1 IN (SELECT sku FROM s)),
+n AS (SELECT s.sku, s.tag_set, count(p1) AS held FROM s LEFT JOIN v ON p1 = sku GROUP BY ALL HAVING held < 20),
+c AS (
+  SELECT n.sku AS p1, s.sku AS p2, held, len(list_intersect(n.tag_set, s.tag_set)) AS common,
+         len(n.tag_set) + len(s.tag_set) - common AS total
+  FROM n JOIN s ON n.sku <> s.sku AND list_has_any(n.tag_set, s.tag_set)
+  ANTI JOIN v ON v.p1 = n.sku AND v.p2 = s.sku)
+SELECT p1, p2, rank, 'views' AS source FROM v
+UNION ALL
+SELECT p1, p2, CAST(held + place AS INTEGER), 'tags' FROM (
+  SELECT *, row_number() OVER (PARTITION BY p1 ORDER BY common / total DESC, p2) AS place FROM c)
+WHERE held + place <= 20
+"""
+
+SCORE_PRODUCT_PAIRS_SQL = f"""
+WITH v AS (SELECT DISTINCT item, session_id FROM ({si.VIEW_INTERACTIONS_SQL})),
+n AS (SELECT item, count(*) AS n FROM v GROUP BY item),
+both_viewed AS (
+  SELECT pair_id, count(*) AS n FROM candidate_pairs
+  JOIN v a ON a.item = sku_a JOIN v b ON b.item = sku_b AND a.session_id = b.session_id GROUP BY pair_id),
+r AS (
+  SELECT pair_id, sku_a, sku_b, coalesce(a.n, 0) AS n_a, coalesce(b.n, 0) AS n_b, coalesce(c.n, 0) AS n_both
+  FROM candidate_pairs LEFT JOIN n a ON a.item = sku_a LEFT JOIN n b ON b.item = sku_b
+  LEFT JOIN both_viewed c USING (pair_id))
+SELECT *, CASE WHEN n_a + n_b > 0 THEN n_both / (n_a + n_b - n_both) END AS jaccard,
+       CASE WHEN n_a * n_b > 0 THEN n_both / sqrt(n_a * n_b) END AS cosine
+FROM r
+"""

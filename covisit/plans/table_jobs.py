@@ -136,12 +136,12 @@ FROM (SELECT count(*) AS n, sum({x}) AS sx, sum({y}) AS sy, sum({x} * {x}) AS sx
 PAIRWISE_CORRELATION_SQL = "\nUNION ALL\n".join(
     _corr_sql(i, j) for i in range(4) for j in range(i + 1, 4))
 
-_TAG_SET = ("list_distinct(CASE WHEN tags IS NULL THEN []::VARCHAR[] WHEN tags = '' THEN [''] "
-            "WHEN rtrim(tags, ',') = '' THEN []::VARCHAR[] "
-            "ELSE string_split(rtrim(tags, ','), ',') END)")
+TAG_SET_EXPRESSION = ("list_distinct(CASE WHEN tags IS NULL THEN []::VARCHAR[] WHEN tags = '' THEN [''] "
+                      "WHEN rtrim(tags, ',') = '' THEN []::VARCHAR[] "
+                      "ELSE string_split(rtrim(tags, ','), ',') END)")
 
 RECORD_SIMILARITY_SQL = f"""
-WITH s AS (SELECT sku, {_TAG_SET} AS tag_set FROM sku_tags),
+WITH s AS (SELECT sku, {TAG_SET_EXPRESSION} AS tag_set FROM sku_tags),
 j AS (
   SELECT c.pair_id, c.sku_a, c.sku_b,
          CAST(len(list_intersect(a.tag_set, b.tag_set)) AS INTEGER) AS n_common,
