@@ -26,7 +26,7 @@ from covisit.operators.skew import spread_join
 
 # 25 bands of 5 minima miss a pair of similarity 0.85 once in two million.
 BANDS, BAND_ROWS = 25, 5
-BATCH_BITS, BATCHES = 64, 4
+BATCH_BITS, BATCHES = 64, 8
 HASHES = BATCH_BITS * BATCHES
 PIVOT_ROUNDS = 2
 # At most this many rows of 24 bytes are sent to all tasks.
@@ -93,14 +93,18 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return found
 
 
+def _equal_bits(a: str, b: str, batches: range) -> Column:
+    """Equal bits of two signatures (structs ``n, bits_0, bits_1, ...``) in some batches."""
+    differ = [F.bit_count(F.col(f"{a}.bits_{k}").bitwiseXOR(F.col(f"{b}.bits_{k}"))) for k in batches]
+    return F.lit(BATCH_BITS * len(batches)) - reduce(Column.__add__, differ)
+
+
 def _may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
-    """Whether sets ``a`` and ``b`` (structs ``n, bits``) pass the size bound and every batch of bits."""
-    low, high = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    passed, equal = low * 100 >= high * percent, F.lit(0)
-    for batch, least in enumerate(least_matches(percent / 100, miss)):
-        differ = F.col(f"{a}.bits")[batch].bitwiseXOR(F.col(f"{b}.bits")[batch])
-        equal = equal + F.lit(BATCH_BITS) - F.bit_count(differ)
-        passed &= equal >= least
+    """Whether two signatures pass the size bound, and their bits after 1, 2, 4, ... batches."""
+    passed = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+    least = least_matches(percent / 100, miss)
+    for seen in (1 << k for k in range(BATCHES.bit_length())):
+        passed &= _equal_bits(a, b, range(seen)) >= least[seen - 1]
     return passed
 
 
@@ -113,30 +117,36 @@ def _rooted(sets: DataFrame, links: DataFrame | None) -> DataFrame:
         "no", F.coalesce("root", "no").alias("root"))
 
 
-def _bucket_members(sets: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``key, no, root, first, first_root, order`` of all sets whose band key spans components.
+def _bucket_members(sets: DataFrame, rooted: DataFrame, order: Column) -> DataFrame:
+    """``key, no, root, first, first_root`` of all sets whose band key spans components.
 
-    ``ranked`` has ``no, root, order``; the first set of a key has the least order.
+    ``rooted`` has ``no, root``; the first set of a key has the least ``order``.
     """
-    keyed = sets.select("no", "bands").join(ranked, "no").select("no", "root", "order", F.explode("bands").alias("key"))
+    keyed = sets.select("no", "bands").join(rooted, "no").withColumn("key", F.explode("bands")).drop("bands")
     firsts = keyed.groupBy("key").agg(
-        F.min(F.struct("order", "root", "no")).alias("first"),
+        F.min(F.struct(order.alias("order"), "root", "no")).alias("first"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return spread_join(keyed.drop("order"), firsts.select(
-        "key", F.col("first.no").alias("first"), F.col("first.root").alias("first_root"), "first.order"), "key", "no")
+    return spread_join(keyed.select("key", "no", "root"), firsts.select(
+        "key", F.col("first.no").alias("first"), F.col("first.root").alias("first_root")), "key", "no")
 
 
 def _signed(sets: DataFrame, number: str, name: str) -> DataFrame:
-    return sets.select(F.col("no").alias(number), F.struct("n", "bits").alias(name))
+    bits = [F.col("bits")[k].alias(f"bits_{k}") for k in range(BATCHES)]
+    return sets.select(F.col("no").alias(number), F.struct("n", *bits).alias(name))
 
 
 def _pivot_pairs(sets: DataFrame, rooted: DataFrame, seed: int, percent: int, miss: float) -> DataFrame:
-    """One pair at most for each set: with the first set of another component that shares a band."""
-    members = _bucket_members(sets, rooted.withColumn("order", F.xxhash64("root", F.lit(seed))))
-    pairs = members.where("root <> first_root").select("no", "first", "order").distinct()
+    """One pair at most for each set: with the most similar of the first sets of its band keys.
+
+    In the first round all keys have the same order, so that a group of copies gathers
+    around one set; later each key has its own, so that a set meets several others.
+    """
+    order = F.xxhash64("key", "no", F.lit(seed)) if seed else F.xxhash64("no")
+    pairs = _bucket_members(sets, rooted, order).where("root <> first_root").select("no", "first").distinct()
     return (pairs.join(_signed(sets, "no", "own"), "no").join(_signed(sets, "first", "other"), "first")
             .where(_may_be_similar("own", "other", percent, miss))
-            .groupBy(F.col("no").alias("a")).agg(F.min_by("first", "order").alias("b")))
+            .groupBy(F.col("no").alias("a")).agg(
+                F.max_by("first", _equal_bits("own", "other", range(BATCHES))).alias("b")))
 
 
 def _other_pairs(sets: DataFrame, rooted: DataFrame, percent: int, miss: float) -> DataFrame:
@@ -145,8 +155,8 @@ def _other_pairs(sets: DataFrame, rooted: DataFrame, percent: int, miss: float)
     One of the two lies outside the component of the key's first set, which is the
     largest, so the sets of one large component never meet each other.
     """
-    sizes = rooted.groupBy("root").agg((-F.count("*")).alias("order"))
-    members = written(_bucket_members(sets, rooted.join(sizes, "root")).join(_signed(sets, "no", "own"), "no"),
+    sizes = rooted.groupBy("root").agg(F.count("*").alias("size"))
+    members = written(_bucket_members(sets, rooted.join(sizes, "root"), -F.col("size")).join(_signed(sets, "no", "own"), "no"),
                       "minhash_buckets")
     outside = members.where("root <> first_root").select(
         "key", F.col("no").alias("b"), F.col("root").alias("other_root"), F.col("own").alias("other"))
@@ -194,7 +204,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
 
 
 def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
-                 percent: int = 85, miss: float = 1e-6) -> DataFrame:
+                 percent: int = 85, miss: float = 1e-5) -> DataFrame:
     """Rows ``<id>, n_shingles, component_id, kept``: one for each input row.
 
     A document is the set of its runs of ``words`` words; ASCII letters are
