@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators.ordering import rank_in_parts
 from covisit.operators.skew import salt_of, spread_join
+from covisit.session import scratch_dir
 
 DEFAULT_BLOCK_SIZE = 500
 
@@ -118,7 +119,7 @@ def jaccard_expr(n_both: Column, n1: Column, n2: Column) -> Column:
 
 def cosine_expr(n_both: Column, n1: Column, n2: Column) -> Column:
     """Cosine of binary session vectors: ``n_both / sqrt(n1 * n2)``."""
-    return n_both / F.sqrt(n1 * n2)
+    return n_both / F.sqrt(n1.cast("double") * n2)
 
 
 def pair_scores(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -126,8 +127,13 @@ def pair_scores(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
 
     Columns ``p1, p2, n_both, n1, n2, jaccard, cosine`` with ``p1 > p2``.
     Support counts every session of an item, single-item sessions included.
+    The tagged rows are stored once, as pairing reads them several times.
     """
-    return pair_scores_from_support(item_support(interactions), block_size)
+    spark = interactions.sparkSession
+    folder = scratch_dir(spark, "item_support")
+    tagged = item_support(interactions)
+    tagged.write.parquet(folder)
+    return pair_scores_from_support(spark.read.schema(tagged.schema).parquet(folder), block_size)
 
 
 def pair_scores_from_support(tagged: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -158,13 +164,13 @@ def mirror_pairs(scores: DataFrame) -> DataFrame:
 def _exact_ratio(part: Column, whole: Column) -> Column:
     """Sort key of ``part / whole`` to 36 decimals, by long division.
 
-    Doubles can make different ratios equal.  Two ratios of numbers below 10^16
-    are equal exactly if these keys are.
+    Doubles can make different ratios equal.  Two ratios of numbers below 10^18
+    are equal exactly if these keys are, and numbers may have 20 digits.
     """
     scale = F.lit(10 ** 18).cast("decimal(19,0)")
-    part, whole = part.cast("decimal(18,0)"), whole.cast("decimal(18,0)")
+    part, whole = part.cast("decimal(20,0)"), whole.cast("decimal(20,0)")
     first = (part * scale).cast("decimal(38,0)")
-    rest = (first % whole).cast("decimal(18,0)")
+    rest = (first % whole).cast("decimal(20,0)")
     digits = lambda top: F.call_function("div", top, whole)
     return F.struct(digits(first), digits((rest * scale).cast("decimal(38,0)")))
 
@@ -179,6 +185,7 @@ def rank_key(metric: str) -> Column:
     if metric == "jaccard":
         return _exact_ratio(n_both, n1 + n2 - n_both)
     if metric == "cosine":
+        n_both, n1, n2 = (n.cast("decimal(19,0)") for n in (n_both, n1, n2))
         return _exact_ratio(n_both * n_both, n1 * n2)
     raise ValueError(f"unknown metric {metric!r}")
 

@@ -124,9 +124,12 @@ def score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str,
     return [("item_support", support), ("pair_scores", scores)]
 
 
-def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int,
-                    fmt: str) -> tuple[dict[str, str], list[tuple[str, Callable[[], None]]]]:
-    targets = {"jaccard": f"{out_dir}/similar_jaccard", "cosine": f"{out_dir}/similar_cosine"}
+METRICS = ("jaccard", "cosine")
+
+
+def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int, fmt: str,
+                    metrics: tuple[str, ...] = METRICS) -> tuple[dict[str, str], list[tuple[str, Callable[[], None]]]]:
+    targets = {metric: f"{out_dir}/similar_{metric}" for metric in metrics}
 
     def rank(metric: str) -> Callable[[], None]:
         def write() -> None:
@@ -136,7 +139,7 @@ def _ranking_stages(spark: SparkSession, scores_dir: str, out_dir: str, k: int,
             write_documents(sim.top_similar(scores, metric, k), targets[metric], fmt=fmt)
         return write
 
-    return targets, [("similar_jaccard", rank("jaccard")), ("similar_cosine", rank("cosine"))]
+    return targets, [(f"similar_{metric}", rank(metric)) for metric in metrics]
 
 
 def run_rankings(spark: SparkSession, scores_dir: str, out_dir: str, k: int = K,
@@ -153,10 +156,10 @@ def run_rankings(spark: SparkSession, scores_dir: str, out_dir: str, k: int = K,
 
 def run_similar_items(spark: SparkSession, views: DataFrame, out_dir: str, k: int = K,
                       block_size: int = sim.DEFAULT_BLOCK_SIZE, resume: bool = True,
-                      fmt: str = "json") -> dict[str, str]:
-    """Whole similar-items job: validate views, store scores, write both rankings.
+                      fmt: str = "json", metrics: tuple[str, ...] = METRICS) -> dict[str, str]:
+    """Whole similar-items job: validate views, store scores, write the rankings asked for.
 
-    Stages: item support, pair scores, Jaccard ranking, cosine ranking, each
+    Stages: item support, pair scores, and one ranking for each of ``metrics``, each
     stored under ``out_dir``.  A stopped run restarts from its last completed
     stage (the rankings then read the stored scores); a rerun of a finished
     job recomputes and replaces every output.
@@ -165,9 +168,9 @@ def run_similar_items(spark: SparkSession, views: DataFrame, out_dir: str, k: in
     scores_dir = f"{out_dir}/stages/pair_scores"
     interactions = interactions_from_views(views)
     stages = score_stages(spark, interactions, support_dir, scores_dir, block_size)
-    targets, ranking = _ranking_stages(spark, scores_dir, out_dir, k, fmt)
+    targets, ranking = _ranking_stages(spark, scores_dir, out_dir, k, fmt, metrics)
     run_stages(spark, stages + ranking, f"{out_dir}/stages/completed",
-               input_identity(interactions, k, fmt), resume)
+               input_identity(interactions, k, fmt, *metrics), resume)
     targets["pair_scores"] = scores_dir
     return targets
 
@@ -245,7 +248,7 @@ def item_pair_score_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def _top_job(spark: SparkSession, root: str, metric: str) -> DataFrame:
     out = scratch_dir(spark, f"similar_items_{metric}_top20")
-    targets = run_similar_items(spark, _views(spark, root), out)
+    targets = run_similar_items(spark, _views(spark, root), out, metrics=(metric,))
     schema = TOP_JACCARD_SCHEMA if metric == "jaccard" else TOP_COSINE_SCHEMA
     return read_documents(spark, targets[metric], schema).drop("_id")
 

@@ -134,3 +134,13 @@ def test_units_hold_at_most_block_size_items(spark):
         biggest = side.groupBy("session_id", "_bi", "_bj").count().agg(F.max("count")).first()[0]
         assert biggest <= 100
     assert sim.cooccurrence(tagged, block_size=100).count() == 1234 * 1233 // 2 + 1
+
+
+def test_cosine_of_very_popular_items(spark):
+    from covisit.operators.similarity import cosine_expr, top_similar
+    big = 5_000_000_000
+    rows = [("z", "a", big - 2, big, big), ("z", "b", big - 1, big, big), ("z", "c", big - 1, big, big), ("z", "d", 3, big, 9)]
+    scores = spark.createDataFrame(rows, "p1 string, p2 string, n_both long, n1 long, n2 long")
+    scores = scores.withColumn("cosine", cosine_expr(scores.n_both, scores.n1, scores.n2))
+    got = sorted(top_similar(scores, "cosine").collect(), key=lambda r: r.rank)
+    assert [r.p2 for r in got] == ["b", "c", "a", "d"] and 0.99 < got[0].cosine <= 1
