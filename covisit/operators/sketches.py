@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+from heapq import nlargest
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,3 +74,50 @@ def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int
     both = F.least(F.col("_shared") / F.least("rate_1", "rate_2"), n1, n2)
     scored = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("jaccard_est"))
     return top_similar(scored, "jaccard_est", k, symmetric)
+
+
+_WORD = re.compile(r"[^ \t\n\r\f]+")
+
+
+def _keep_largest(counts: Counter, size: int) -> Counter:
+    """At most ``size`` counters: all lose the count of the first one beyond them.
+
+    Each such step takes its loss from ``size + 1`` counters, so all losses of a
+    word together stay below the words counted over ``size + 1``.
+    """
+    if len(counts) <= size:
+        return counts
+    loss = nlargest(size + 1, counts.values())[-1]
+    return Counter({word: n - loss for word, n in counts.items() if n > loss})
+
+
+def frequent_words(docs: DataFrame, text: str, one_in: int = 1_000, counters: int | None = None) -> DataFrame:
+    """Rows ``word, n_est``: the words that make up at least one in ``one_in`` of all words.
+
+    Words are runs of characters other than space, tab, line feed, carriage return and
+    form feed.  A task holds at most twice ``counters`` words beside those of one text
+    part, however many there are.  ``n_est`` is never above the true count and below it
+    by at most all words over ``counters`` (10 times ``one_in`` by default).  No word
+    under half of the wanted share is listed.  Null texts have no words.
+    """
+    size = counters or 10 * one_in
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = Counter(), 0
+        for batch in batches:
+            for value in batch[0]:
+                for part in _WORD.finditer(value.as_py() or ""):
+                    counts[part[0]] += 1
+                    total += 1
+                    if len(counts) > 2 * size:
+                        counts = _keep_largest(counts, size)
+        counts = _keep_largest(counts, size)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *counts], pa.string()), pa.array([total, *counts.values()], pa.int64())], ["word", "n"])
+
+    # The row without a word holds the number of all words.
+    summed = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_est"))
+    found = summed.where("word is null").select(F.col("n_est").alias("total"))
+    least = F.col("total") / one_in - F.col("total") / size
+    return (summed.where("word is not null").join(F.broadcast(found), F.col("n_est") >= least)
+            .select("word", "n_est"))

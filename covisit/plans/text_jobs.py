@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from covisit.operators import text as txt
+from covisit.operators.sketches import frequent_words
 from covisit.session import scratch_dir
 from covisit.sources import lines_with_offsets as _lines_with_offsets
 from covisit.sources import read_table
@@ -37,6 +38,11 @@ def word_count_filtered(spark: SparkSession, root: str) -> DataFrame:
                           skip_patterns=DEFAULT_SKIP_PATTERNS)
 
 
+def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that make up a thousandth of the documents' text, counted in bounded memory."""
+    return frequent_words(read_table(spark, root, "documents"), "text")
+
+
 def document_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word count over the long multilingual text of the documents table."""
     return txt.word_count(read_table(spark, root, "documents"), "text")

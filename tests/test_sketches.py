@@ -36,3 +36,18 @@ def test_sketches_find_the_exact_top_twenty(spark, data_dir, sketch_size, found_
     exact = sim.top_similar(sim.pair_scores(inter), "jaccard", 20)
     found = exact.join(approx, ["p1", "p2"], "left_semi").count()
     assert found >= found_share * exact.count()
+
+
+def test_frequent_words_stay_within_their_bounds(spark):
+    import random
+    from collections import Counter
+
+    from covisit.operators.sketches import frequent_words
+    draw = random.Random(3)
+    words = [f"w{int(1 / (draw.random() + 0.002))}" if draw.random() < 0.7 else f"once{n}" for n in range(30_000)]
+    texts = [(" \t".join(words[n:n + 50]),) for n in range(0, len(words), 50)] + [(None,), ("",)]
+    docs = spark.createDataFrame(texts, "text string").repartition(7)
+    true, found = Counter(words), {r.word: r.n_est for r in frequent_words(docs, "text", one_in=100, counters=500).collect()}
+    assert {w for w, n in true.items() if n >= len(words) / 100} <= set(found)
+    assert all(true[w] >= len(words) / 200 and 0 <= true[w] - n <= len(words) / 500 for w, n in found.items())
+    assert frequent_words(docs.where("text is null"), "text").count() == 0
