@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from covisit.functions.numbers import shortest_double_text
 from covisit.operators import tables as tbl
 from covisit.operators import text as txt
+from covisit.operators.correlation import vector_correlation
 from covisit.operators.times import label_event_times as _label_event_times
 from covisit.operators.times import normalize_event_times as _normalize_event_times
 from covisit.operators.views import scan
@@ -60,6 +61,11 @@ def pairwise_correlation(spark: SparkSession, root: str) -> DataFrame:
                                     ["c0", "c1", "c2", "c3"])
 
 
+def embedding_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two positions of the embedding vectors, to find redundant ones."""
+    return vector_correlation(read_table(spark, root, "embeddings"), "embedding")
+
+
 def record_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard of the raw tag sets of candidate product pairs."""
     return tbl.record_similarity(read_table(spark, root, "sku_tags"),
@@ -136,6 +142,20 @@ FROM (SELECT count(*) AS n, sum({x}) AS sx, sum({y}) AS sy, sum({x} * {x}) AS sx
 PAIRWISE_CORRELATION_SQL = "\nUNION ALL\n".join(
     _corr_sql(i, j) for i in range(4) for j in range(i + 1, 4))
 
+EMBEDDING_CORRELATION_SQL = """
+WITH v AS (SELECT row_number() OVER () AS row_id, embedding FROM embeddings),
+p AS (SELECT row_id, CAST(unnest(range(len(embedding))) AS INTEGER) AS i, CAST(unnest(embedding) AS DOUBLE) AS x FROM v),
+d AS (SELECT unnest(range((SELECT max(len(embedding)) FROM v))) AS i),
+s AS (SELECT a.i, b.i AS j, count(*) AS n, sum(a.x) AS sx, sum(b.x) AS sy, sum(a.x * a.x) AS sxx,
+             sum(b.x * b.x) AS syy, sum(a.x * b.x) AS sxy, corr(a.x, b.x) AS r,
+             min(a.x) = max(a.x) OR min(b.x) = max(b.x) AS constant
+      FROM p a JOIN p b ON a.row_id = b.row_id AND a.i < b.i WHERE isfinite(a.x) AND isfinite(b.x) GROUP BY ALL)
+SELECT CAST(a.i AS INTEGER) AS i, CAST(b.i AS INTEGER) AS j, coalesce(n, 0) AS n,
+       CASE WHEN sxx > 0 AND syy > 0 THEN (sxy - sx * sy / n) / sqrt(sxx * syy) END AS uncentered,
+       CASE WHEN NOT constant THEN r END AS pearson
+FROM d a JOIN d b ON a.i < b.i LEFT JOIN s ON s.i = a.i AND s.j = b.i
+"""
+
 TAG_SET_EXPRESSION = ("list_distinct(CASE WHEN tags IS NULL THEN []::VARCHAR[] WHEN tags = '' THEN [''] "
                       "WHEN rtrim(tags, ',') = '' THEN []::VARCHAR[] "
                       "ELSE string_split(rtrim(tags, ','), ',') END)")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from covisit.functions.text import trim_control
 from covisit.operators import text as txt
+from covisit.operators.keywords import find_keywords
 from covisit.operators.sketches import frequent_words
 from covisit.session import scratch_dir
 from covisit.sources import lines_with_offsets as _lines_with_offsets
@@ -58,6 +60,13 @@ def keyword_search(spark: SparkSession, root: str, keyword: str = "the") -> Data
     return txt.keyword_search(_prose(spark, root), "line", keyword, keep=("line_id",))
 
 
+def keyword_table_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the key/value lines that occurs in a text line, with its byte offset."""
+    fields = F.split("line", "\t", 3)
+    keywords = read_table(spark, root, "kv_first").select(trim_control(F.get(fields, F.lit(1))).alias("keyword"))
+    return find_keywords(_prose(spark, root), keywords)
+
+
 def words_by_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Two jobs: store word counts, then list them from rarest to most frequent."""
     path = f"{scratch_dir(spark, 'words_by_frequency')}/counts"
@@ -138,6 +147,14 @@ SELECT line_id, line, CAST(strlen(split_part(line, 'the', 1)) AS INTEGER) AS pos
 FROM prose_lines WHERE contains(line, 'the')
 """
 
+# Values are cut at both ends of characters up to U+0020.
+KEYWORD_TABLE_SEARCH_SQL = r"""
+WITH k AS (SELECT DISTINCT regexp_replace(split_part(line, chr(9), 2), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS keyword
+           FROM kv_first)
+SELECT keyword, line_id, CAST(strlen(split_part(line, keyword, 1)) AS INTEGER) AS pos
+FROM k JOIN prose_lines ON contains(line, keyword) WHERE keyword <> ''
+"""
+
 WORDS_BY_FREQUENCY_SQL = f"""
 SELECT row_number() OVER (ORDER BY n, word) AS position, n, word FROM ({WORD_COUNT_LINES_SQL})
 """
