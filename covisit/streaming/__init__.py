@@ -15,6 +15,7 @@ from covisit.streaming.jobs import (
     run_streaming_viewed_next,
     run_streaming_word_count,
 )
+from covisit.streaming.similar_items import run_streaming_similar_items, similar_item_tables
 
 __all__ = [
     "latest",
@@ -24,4 +25,6 @@ __all__ = [
     "run_streaming_item_support",
     "run_streaming_viewed_next",
     "run_streaming_word_count",
+    "run_streaming_similar_items",
+    "similar_item_tables",
 ]
