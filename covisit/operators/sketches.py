@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.operators.session_index import read_session_index, score_pairs, write_session_index
 from covisit.operators.similarity import (
     DEFAULT_BLOCK_SIZE,
     blocked_group_pairs,
     item_sessions,
     top_similar,
 )
+from covisit.session import scratch_dir
 
 
 def approx_support(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -56,24 +58,35 @@ def session_sketches(interactions: DataFrame, size: int = 512) -> DataFrame:
 
 
 def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int = 512,
-                         symmetric: bool = False) -> DataFrame:
+                         symmetric: bool = False, candidates: int = 5) -> DataFrame:
     """Approximate top-``k`` Jaccard neighbours from sketches of each item's sessions.
 
-    Every two items whose sketches share a session are scored: the shared
-    sessions over the smaller of the two rates estimate the common sessions.
-    Pairing is that of the exact job, on at most ``sketch_size`` sessions an
-    item, and pairs of items with complete sketches are exact.  By default an
-    item ranks only neighbours that sort below it, like the exact job;
-    ``symmetric=True`` looks both ways.
+    Columns ``p1, p2, jaccard_est, rank``.  Every two items whose sketches share a
+    session get an estimate: the shared sessions over the smaller of the two rates stand
+    for the common sessions.  Pairing is that of the exact job, on at most
+    ``sketch_size`` sessions an item.  The best ``candidates * k`` neighbours of each
+    item are then scored on all sessions, so only a neighbour that the sketches rank far
+    too low is missed.  By default an item ranks only neighbours that sort below it,
+    like the exact job; ``symmetric=True`` looks both ways.
     """
+    spark = interactions.sparkSession
     pairs = blocked_group_pairs(session_sketches(interactions, sketch_size), DEFAULT_BLOCK_SIZE,
                                 ["rate", "support_est"])
     shared = pairs.groupBy("p1", "p2", "rate_1", "rate_2", "support_est_1", "support_est_2").agg(
         F.count(F.lit(1)).alias("_shared"))
     n1, n2 = F.col("support_est_1"), F.col("support_est_2")
     both = F.least(F.col("_shared") / F.least("rate_1", "rate_2"), n1, n2)
-    scored = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("jaccard_est"))
-    return top_similar(scored, "jaccard_est", k, symmetric)
+    estimated = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("estimate"))
+    likely = top_similar(estimated, "estimate", k * candidates, symmetric=symmetric).select("p1", "p2")
+
+    folder = scratch_dir(spark, "approx_similar_items")
+    likely.write.parquet(f"{folder}/candidates")
+    write_session_index(interactions, f"{folder}/sessions")
+    scored = score_pairs(spark.read.schema(likely.schema).parquet(f"{folder}/candidates"),
+                         read_session_index(spark, f"{folder}/sessions"), "p1", "p2")
+    best = top_similar(scored.select("p1", "p2", "n_both", F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),
+                                     "jaccard"), "jaccard", k)
+    return best.select("p1", "p2", F.col("jaccard").alias("jaccard_est"), "rank")
 
 
 _WORD = re.compile(r"[^ \t\n\r\f]+")

@@ -38,6 +38,14 @@ def test_sketches_find_the_exact_top_twenty(spark, data_dir, sketch_size, found_
     assert found >= found_share * exact.count()
 
 
+def test_sketches_find_neighbours_of_the_most_viewed_items(spark, data_dir):
+    inter = interactions_from_views(read_view_table(spark, f"{data_dir}/sf0.1"))
+    popular = [r["item"] for r in sim.support_counts(inter).orderBy(F.desc("support"), "item").take(12)]
+    exact = sim.top_similar(sim.pair_scores(inter), "jaccard", 20).where(F.col("p1").isin(popular)).cache()
+    found = exact.join(approx_similar_items(inter, k=20), ["p1", "p2"], "left_semi").count()
+    assert found >= 0.9 * exact.count()
+
+
 def test_frequent_words_stay_within_their_bounds(spark):
     import random
     from collections import Counter
