@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.text import trim_control
@@ -87,22 +87,39 @@ def read_sequence_files(spark: SparkSession, path: str, sep: str = ",") -> DataF
 
 
 def lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Records of text files keyed by file name and by each line's byte offset in it.
+    """``file, offset, line``: records of text files with the byte offset of each in its file.
 
-    Lines end at LF, CR or CRLF (one separator); the offset is that of the
-    record's first byte.  ``spark.read.text`` does not expose offsets, so this
-    reads each file through Hadoop's ``TextInputFormat``, which splits large
-    files across tasks like any other text scan.
+    Lines end at LF, CR or CRLF (one separator), and a final separator starts no further
+    record.  A byte order mark belongs to the first line; a file that holds nothing else
+    has no records.
+
+    Offsets are running sums of byte lengths: within each part of a file that one task
+    reads, and over the parts, of which there is one row each.  One plan serves any
+    number of files.  A file without line feeds is read by one task.
     """
-    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
-    records = spark.createDataFrame([], "file string, offset bigint, line string")
-    for file in files:
-        rdd = spark.sparkContext.newAPIHadoopFile(
-            file,
-            "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-            "org.apache.hadoop.io.LongWritable",
-            "org.apache.hadoop.io.Text",
-        )
-        records = records.unionByName(spark.createDataFrame(rdd, "offset bigint, line string")
-                                      .withColumn("file", F.lit(file.rsplit("/", 1)[-1])))
-    return records
+    meta = F.col("_metadata")
+    parts = ["path", "start"]
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        "value", meta["file_path"].alias("path"), meta["file_name"].alias("file"),
+        meta["file_size"].alias("file_size"), meta["file_block_start"].alias("start"),
+        F.monotonically_increasing_id().alias("row"))
+
+    of_file = Window.partitionBy("path")
+    earlier = of_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = text.groupBy(*parts, "file_size").agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    # The reader drops a byte order mark, which shows in the file's size; a last line may lack its line feed.
+    marked = (F.sum("size").over(of_file) - F.col("file_size")).isin(-3, -2)
+    sizes = sizes.select(*parts, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+                         F.when(marked, 3).otherwise(0).alias("mark"))
+
+    pieces = F.split("value", "\r", -1)
+    records = text.select(*parts, "file", "row", F.size(pieces).alias("pieces"), F.posexplode(pieces).alias("place", "line"))
+    passed = F.sum(F.octet_length("line") + 1).over(
+        Window.partitionBy(*parts).orderBy("row", "place").rowsBetween(Window.unboundedPreceding, -1))
+    records = records.withColumn("passed", F.coalesce(passed, F.lit(0))).join(sizes, parts)
+    offset = F.col("before") + F.col("passed")
+    # Nothing lies between a carriage return and the line feed or end of file after it.
+    inside = (F.col("place") == 0) | (F.col("place") < F.col("pieces") - 1) | (F.col("line") != "")
+    return records.where(inside).select(
+        "file", F.when(offset > 0, offset + F.col("mark")).otherwise(0).cast("long").alias("offset"),
+        F.when((offset == 0) & (F.col("mark") > 0), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))

@@ -66,3 +66,24 @@ def test_lines_with_offsets(spark, tmp_dir):
     assert got == [("t.txt", 0, "é a"), ("u.txt", 0, "b"), ("t.txt", 6, "b"), ("t.txt", 8, "c\fd"),
                    ("t.txt", 12, ""), ("t.txt", 13, "last")]
 
+
+def test_offsets_over_file_parts_and_byte_order_marks(spark, tmp_dir):
+    import os
+    import re
+
+    files = {"a.txt": b"\xef\xbb\xbfone\ntwo\r\n", "b.txt": b"\xef\xbb\xbf", "c.txt": b"\r\r\n\n\rx\r", "d.txt": b"",
+             "e.txt": "".join(f"line {n} é{chr(13) * (n % 3)}\n" for n in range(500)).encode(),
+             "f.txt": b"\xef\xbb\xbfno line feed"}
+    os.makedirs(f"{tmp_dir}/in")
+    for name, data in files.items():
+        with open(f"{tmp_dir}/in/{name}", "wb") as f:
+            f.write(data)
+    expected = sorted((name, m.start(), m[1].decode()) for name, data in files.items() if name != "b.txt"
+                      for m in re.finditer(rb"([^\r\n]*)(\r\n|\r|\n|\Z)", data) if m[0])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part in (size, "1000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            assert sorted(map(tuple, lines_with_offsets(spark, f"{tmp_dir}/in").collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
