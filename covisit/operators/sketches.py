@@ -57,17 +57,14 @@ def session_sketches(interactions: DataFrame, size: int = 512) -> DataFrame:
             .where(F.col("_rank") <= size).drop("_place", "_rank"))
 
 
-def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int = 512,
-                         symmetric: bool = False, candidates: int = 5) -> DataFrame:
-    """Approximate top-``k`` Jaccard neighbours from sketches of each item's sessions.
-
-    Columns ``p1, p2, jaccard_est, rank``.  Every two items whose sketches share a
-    session get an estimate: the shared sessions over the smaller of the two rates stand
-    for the common sessions.  Pairing is that of the exact job, on at most
-    ``sketch_size`` sessions an item.  The best ``candidates * k`` neighbours of each
-    item are then scored on all sessions, so only a neighbour that the sketches rank far
-    too low is missed.  By default an item ranks only neighbours that sort below it,
-    like the exact job; ``symmetric=True`` looks both ways.
+def likely_neighbours(interactions: DataFrame, k: int, sketch_size: int = 512,
+                      symmetric: bool = False) -> DataFrame:
+    """The ``k`` neighbours of each item that its sketch ranks highest, scored on all sessions.
+
+    Columns ``p1, p2, n_both, n1, n2, jaccard, cosine``.  Every two items whose sketches
+    share a session get an estimate: the shared sessions over the smaller of the two
+    rates stand for the common sessions.  Pairing is that of the exact job, on at most
+    ``sketch_size`` sessions an item.
     """
     spark = interactions.sparkSession
     pairs = blocked_group_pairs(session_sketches(interactions, sketch_size), DEFAULT_BLOCK_SIZE,
@@ -77,15 +74,27 @@ def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int
     n1, n2 = F.col("support_est_1"), F.col("support_est_2")
     both = F.least(F.col("_shared") / F.least("rate_1", "rate_2"), n1, n2)
     estimated = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("estimate"))
-    likely = top_similar(estimated, "estimate", k * candidates, symmetric=symmetric).select("p1", "p2")
+    likely = top_similar(estimated, "estimate", k, symmetric=symmetric).select("p1", "p2")
 
-    folder = scratch_dir(spark, "approx_similar_items")
+    folder = scratch_dir(spark, "likely_neighbours")
     likely.write.parquet(f"{folder}/candidates")
     write_session_index(interactions, f"{folder}/sessions")
     scored = score_pairs(spark.read.schema(likely.schema).parquet(f"{folder}/candidates"),
                          read_session_index(spark, f"{folder}/sessions"), "p1", "p2")
-    best = top_similar(scored.select("p1", "p2", "n_both", F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),
-                                     "jaccard"), "jaccard", k)
+    return scored.select("p1", "p2", "n_both", F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),
+                         "jaccard", "cosine")
+
+
+def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int = 512,
+                         symmetric: bool = False, candidates: int = 5) -> DataFrame:
+    """Approximate top-``k`` Jaccard neighbours from sketches of each item's sessions.
+
+    Columns ``p1, p2, jaccard_est, rank``.  The sketches propose ``candidates * k``
+    neighbours of each item and all sessions decide, so only a neighbour that the sketches
+    rank far too low is missed.  By default an item ranks only neighbours that sort
+    below it, like the exact job; ``symmetric=True`` looks both ways.
+    """
+    best = top_similar(likely_neighbours(interactions, k * candidates, sketch_size, symmetric), "jaccard", k)
     return best.select("p1", "p2", F.col("jaccard").alias("jaccard_est"), "rank")
 
 

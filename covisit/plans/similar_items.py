@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from covisit.operators import similarity as sim
+from covisit.operators.bounded import top_similar_bounded
 from covisit.operators.sketches import approx_similar_items, approx_support
 from covisit.operators.views import valid_views as _valid_views
 from covisit.session import scratch_dir
@@ -333,6 +334,12 @@ def approx_item_support(spark: SparkSession, root: str) -> DataFrame:
     return approx_support(_interactions(spark, root))
 
 
+def similar_items_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """The exact top-20 Jaccard neighbours, counting only pairs that can enter a list."""
+    best = top_similar_bounded(_interactions(spark, root), "jaccard", K)
+    return best.select("p1", "p2", "jaccard", "rank")
+
+
 def approx_similar_items_minhash(spark: SparkSession, root: str) -> DataFrame:
     """Approximate top-20 Jaccard neighbours per item from MinHash sketches."""
     return approx_similar_items(_interactions(spark, root), K)
