@@ -13,12 +13,13 @@ def salt_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("int")
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join on ``key`` for ``rows`` with hot keys.
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
+                how: str = "inner") -> DataFrame:
+    """Join on ``key`` (inner, or ``how="left"``) for ``rows`` with hot keys.
 
     Rows of one key are spread over ``SALTS`` tasks by a hash of their column
     ``spread_by``, and each lookup row is repeated once for each salt.
     """
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (rows.withColumn("_salt", salt_of(spread_by)).join(copies, [key, "_salt"])
+    return (rows.withColumn("_salt", salt_of(spread_by)).join(copies, [key, "_salt"], how)
             .drop("_salt"))
