@@ -86,3 +86,17 @@ def trim_control(c: Column | str) -> Column:
 def pair_id(p1: Column | str, p2: Column | str) -> Column:
     """Document key of a pair: ``p1|p2``."""
     return F.concat_ws("|", _col(p1), _col(p2))
+
+
+# The next number of a JSON text outside its strings, and all that comes before it.
+_JSON_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def json_field_as_written(c: Column | str, path: str) -> Column:
+    """A field of a JSON text, a number with the digits it is written with.
+
+    ``get_json_object`` alone turns ``1.50`` into ``1.5`` and ``1e2`` into ``100.0``.
+    """
+    found = F.get_json_object(_col(c), path)
+    quoted = F.regexp_replace(_col(c), _JSON_NUMBER, '$1"$2"')
+    return F.when(found.rlike("^-?[0-9]"), F.get_json_object(quoted, path)).otherwise(found)

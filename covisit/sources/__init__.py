@@ -12,6 +12,7 @@ from covisit.sources.text import (
     read_lines,
     read_key_value_lines,
     read_sequence_files,
+    read_skip_patterns,
     write_key_values,
     write_lines,
     lines_with_offsets,
@@ -36,6 +37,7 @@ __all__ = [
     "read_lines",
     "read_key_value_lines",
     "read_sequence_files",
+    "read_skip_patterns",
     "write_key_values",
     "write_lines",
     "lines_with_offsets",

@@ -15,6 +15,16 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
+def read_skip_patterns(spark: SparkSession, files: list[str]) -> list[str]:
+    """The regular expressions in small text files, one a line, in the order given.
+
+    Empty lines are left out; spaces belong to a pattern.
+    """
+    texts = [spark.read.text(file, wholetext=True).collect() for file in files]
+    return [line.rstrip("\r") for rows in texts for row in rows for line in row["value"].split("\n")
+            if line.rstrip("\r")]
+
+
 def write_lines(df: DataFrame, line: Column | str, path: str,
                 partitions: int | None = None) -> None:
     """Write one text line per row, replacing the folder's contents."""

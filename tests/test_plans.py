@@ -1,5 +1,7 @@
 """Physical plans and staged-job behaviour."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from covisit.operators import similarity as sim
@@ -112,3 +114,23 @@ def test_command_line_bought_together(spark, data_dir, tmp_dir, capsys):
     docs = spark.read.json(target)
     lines = spark.read.parquet(f"{data_dir}/sf0.01/basket_lines.parquet")
     assert docs.count() == purchase_pairs(lines).count() > 0
+
+
+def test_command_line_single_stages(spark, tmp_dir, capsys):
+    from covisit.__main__ import main
+    from covisit.sources import write_pair_scores
+
+    scores = [("b", "a", 1, 2, 2, 1 / 3, 0.5), ("c", "a", 2, 2, 2, 1.0, 1.0), ("c", "b", 1, 2, 2, 1 / 3, 0.5)]
+    write_pair_scores(spark.createDataFrame(
+        scores, "p1 string, p2 string, n_both long, n1 long, n2 long, jaccard double, cosine double"),
+        f"{tmp_dir}/scores")
+    main(["rank-scores", "--scores", f"{tmp_dir}/scores", "--out", f"{tmp_dir}/ranked", "--k", "1"])
+    best = spark.read.json(json.loads(capsys.readouterr().out)["cosine"])
+    assert {r["_id"] for r in best.collect()} == {"b|a", "c|a"}
+
+    for name, text in (("text", "The cat, the dog.\n\nA cat"), ("first", "[,.]\n\n"), ("second", "the\r\n")):
+        with open(f"{tmp_dir}/{name}", "w", newline="") as file:
+            file.write(text)
+    main(["word-count", "--text", f"{tmp_dir}/text", "--out", f"{tmp_dir}/words", "--lower",
+          "--skip", f"{tmp_dir}/first", f"{tmp_dir}/second"])
+    assert {r.word: r.n for r in spark.read.json(f"{tmp_dir}/words").collect()} == {"cat": 2, "dog": 1, "a": 1}

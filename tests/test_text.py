@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from covisit.functions.text import java_split, utf8_byte_position
+from covisit.functions.text import java_split, json_field_as_written, utf8_byte_position
 from covisit.operators import text as txt
 
 
@@ -77,3 +77,11 @@ def test_range_sorted_files(spark, tmp_dir):
 def test_utf8_position_expression(spark):
     df = spark.createDataFrame([("ωthe",)], "s string")
     assert df.select(utf8_byte_position("s", "the")).collect()[0][0] == 2
+
+
+def test_json_numbers_keep_their_digits(spark):
+    rows = {'{"k": 1.50}': "1.50", '{"a": "k: 2, \\"3", "k":-1e2, "b": [4]}': "-1e2", '{"k": "7 of 9"}': "7 of 9",
+            '{"k": {"x": 1.0}}': '{"x":1.0}', '{"k": true}': "true", '{"k": null}': None, "k 5": None, '{"k": 69}': "69"}
+    df = spark.createDataFrame([(r,) for r in rows], "props string")
+    got = df.select("props", json_field_as_written("props", "$.k").alias("k")).collect()
+    assert {r.props: r.k for r in got} == rows
