@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.operators.similarity import item_support
+from covisit.operators.similarity import DEFAULT_BLOCK_SIZE, blocked_group_pairs, item_support
 
 PIECE = 4_096
+# An item with more sessions than this is never looked up session by session.
+FREQUENT = 512
 
 
 def write_session_index(interactions: DataFrame, path: str, piece: int = PIECE) -> None:
@@ -29,38 +31,42 @@ def read_session_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("item string, support long, pieces long, piece long, sessions array<string>").parquet(path)
 
 
-def score_pairs(pairs: DataFrame, index: DataFrame, a: str, b: str) -> DataFrame:
+def score_pairs(pairs: DataFrame, index: DataFrame, a: str, b: str, frequent: int = FREQUENT) -> DataFrame:
     """``pairs`` with ``n_a, n_b, n_both, jaccard, cosine`` from a session index.
 
     ``n_a`` and ``n_b`` count the sessions of each item, 0 for an unknown one, and
     ``n_both`` those with both.  A score with nothing to divide by is null.  Every row
     is kept, and equal pairs are scored once.
 
-    Pieces of two items that can share a session are paired by number: with fewer
-    pieces, an item's piece meets several of the other's.
+    The sessions of a pair's rarer item are looked up among those of the other, at most
+    ``frequent`` a pair.  Where both items have more, all pairs of such items are counted
+    session by session.  No pair carries the sessions of a popular item.
     """
-    supports = index.select("item", "support", "pieces").distinct()
-    side = lambda name, n: supports.select(
-        F.col("item").alias(name), F.col("support").alias(f"n_{n}"), F.col("pieces").alias(f"pieces_{n}"))
-    whole = F.col(a).isNotNull() & F.col(b).isNotNull()
-    low, high = F.when(whole, F.least(a, b)).alias("low"), F.when(whole, F.greatest(a, b)).alias("high")
-    known = (pairs.select(low, high).distinct()
-             .join(side("low", "low"), "low").join(side("high", "high"), "high"))
-    steps = known.withColumn("step", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.greatest("pieces_low", "pieces_high") - 1)))
-    for name in ("low", "high"):
-        held = index.select(F.col("item").alias(name), F.col("piece").alias(f"piece_{name}"),
-                            F.col("sessions").alias(f"sessions_{name}"))
-        steps = steps.withColumn(f"piece_{name}", F.col("step") % F.col(f"pieces_{name}")).join(
-            held, [name, f"piece_{name}"])
-    common = steps.groupBy("low", "high").agg(
-        F.sum(F.size(F.array_intersect("sessions_low", "sessions_high"))).alias("n_both"))
+    supports = index.select("item", "support").distinct()
+    side = lambda name: supports.select(F.col("item").alias(name), F.col("support").alias(f"n_{name}"))
+    different = F.col(a) != F.col(b)
+    low, high = F.when(different, F.least(a, b)).alias("low"), F.when(different, F.greatest(a, b)).alias("high")
+    known = pairs.select(low, high).distinct().join(side("low"), "low").join(side("high"), "high")
+    low_is_rarer = F.col("n_low") <= F.col("n_high")
+    looked_up = known.where(F.least("n_low", "n_high") <= frequent).select(
+        F.when(low_is_rarer, F.col("low")).otherwise(F.col("high")).alias("rarer"),
+        F.when(low_is_rarer, F.col("high")).otherwise(F.col("low")).alias("other"))
+    rare = index.where(F.col("support") <= frequent).select(F.col("item").alias("rarer"), "sessions")
+    held = index.select("item", "support", F.explode("sessions").alias("session_id"))
+    few = (looked_up.join(rare, "rarer").select("rarer", "other", F.explode("sessions").alias("session_id"))
+           .join(held.select(F.col("item").alias("other"), "session_id"), ["other", "session_id"])
+           .groupBy("rarer", "other").agg(F.count(F.lit(1)).alias("n_both"))
+           .select(F.least("rarer", "other").alias("low"), F.greatest("rarer", "other").alias("high"), "n_both"))
+    popular = held.where(F.col("support") > frequent).select("item", "session_id")
+    many = (blocked_group_pairs(popular, DEFAULT_BLOCK_SIZE, [])
+            .groupBy(F.col("p2").alias("low"), F.col("p1").alias("high")).agg(F.count(F.lit(1)).alias("n_both")))
 
-    rows = pairs.withColumns({"low": low, "high": high}).join(common, ["low", "high"], "left")
+    rows = pairs.withColumns({"low": low, "high": high}).join(few.unionByName(many), ["low", "high"], "left")
     for name, n in ((a, "n_a"), (b, "n_b")):
         counts = supports.select(F.col("item").alias(name), F.col("support").alias(n))
         rows = rows.join(counts, name, "left").withColumn(n, F.coalesce(n, F.lit(0)))
-    n_a, n_b, n_both = F.col("n_a"), F.col("n_b"), F.coalesce("n_both", F.lit(0))
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    n_both = F.when(F.col(a) == F.col(b), n_a).otherwise(F.coalesce("n_both", F.lit(0)))
     return rows.select(
         *pairs.columns, "n_a", "n_b", n_both.alias("n_both"),
         F.try_divide(n_both, n_a + n_b - n_both).alias("jaccard"),

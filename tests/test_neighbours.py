@@ -38,3 +38,17 @@ def test_pieces_stay_small_and_score_like_whole_sets(spark, tmp_dir):
         a, b = sessions.get(r.x, set()), sessions.get(r.y, set())
         assert (r.n_a, r.n_b, r.n_both) == (len(a), len(b), len(a & b))
         assert r.jaccard == (len(a & b) / len(a | b) if a | b else None)
+
+
+def test_pairs_of_popular_items_do_not_carry_their_sessions(spark, tmp_dir):
+    held = {"a": range(0, 90), "b": range(30, 120), "c": range(85, 95), "d": range(200, 203)}
+    rows = [(item, f"s{n}") for item, some in held.items() for n in some]
+    write_session_index(spark.createDataFrame(rows, "item string, session_id string"), f"{tmp_dir}/index")
+    index = read_session_index(spark, f"{tmp_dir}/index")
+    pairs = spark.createDataFrame([(x, y) for x in held for y in held], "x string, y string")
+    for frequent in (0, 20, 512):
+        scored = score_pairs(pairs, index, "x", "y", frequent=frequent)
+        assert {(r.x, r.y): r.n_both for r in scored.collect()} == {
+            (x, y): len(set(held[x]) & set(held[y])) for x in held for y in held}
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" not in plan
