@@ -155,10 +155,10 @@ def pair_scores_from_support(tagged: DataFrame, block_size: int = DEFAULT_BLOCK_
 def mirror_pairs(scores: DataFrame) -> DataFrame:
     """Each pair in both directions, with the supports swapped along."""
     swap = {"p1": "p2", "p2": "p1", "n1": "n2", "n2": "n1"}
-    flipped = scores.select(*[
-        F.col(swap[c]).alias(c) if c in swap and swap[c] in scores.columns else F.col(c)
-        for c in scores.columns])
-    return scores.unionByName(flipped)
+    ways = [F.struct(*[F.col(swap[c] if turned and c in swap and swap[c] in scores.columns else c).alias(c)
+                       for c in scores.columns]) for turned in (False, True)]
+    # One pass over the pairs: a union would count them twice.
+    return scores.select(F.inline(F.array(*ways)))
 
 
 def _exact_ratio(part: Column, whole: Column) -> Column:

@@ -58,15 +58,22 @@ def recommend(interactions: DataFrame, neighbours: DataFrame, k: int = K) -> Dat
 
     An item's score is the sum of ``cosine`` over the rows of ``neighbours`` that
     lead to it from a viewed item.  Sums are taken in decimals, so they do not
-    depend on the order of the rows.
+    depend on the order of the rows.  Each viewed item brings its short list to the
+    session as one row, together with itself, which rules it out there.
     """
     viewed = sim.item_sessions(interactions)
-    lists = neighbours.select(F.col("p1").alias("item"), "p2",
-                              F.col("cosine").cast("decimal(20,18)").alias("_part"))
-    scored = (spread_join(viewed, lists, "item", "session_id")
-              .groupBy("session_id", F.col("p2").alias("item"))
-              .agg(F.round(F.sum("_part"), 6).cast("double").alias("score"))
-              .join(viewed, ["session_id", "item"], "left_anti"))
+    lists = neighbours.dropna(subset=["p2", "cosine"]).groupBy(F.col("p1").alias("item")).agg(
+        F.collect_list("p2").alias("_items"), F.collect_list(F.col("cosine").cast("decimal(18,17)")).alias("_parts"))
+    brought = spread_join(viewed, lists, "item", "session_id", "left").repartition("session_id")
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    # The viewed item stands last, where no part is left for it.
+    led = brought.select("session_id", F.concat(F.coalesce("_items", none("string")), F.array("item")).alias("_items"),
+                         F.coalesce("_parts", none("decimal(18,17)")).alias("_parts"))
+    scored = (led.select("session_id", F.inline(F.arrays_zip("_items", "_parts")).alias("item", "part"))
+              .groupBy("session_id", "item")
+              .agg(F.round(F.sum("part"), 6).cast("double").alias("score"),
+                   F.bool_or(F.col("part").isNull()).alias("_viewed"))
+              .where(~F.col("_viewed")).drop("_viewed"))
     best = Window.partitionBy("session_id").orderBy(F.col("score").desc(), F.col("item"))
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

@@ -144,3 +144,10 @@ def test_cosine_of_very_popular_items(spark):
     scores = scores.withColumn("cosine", cosine_expr(scores.n_both, scores.n1, scores.n2))
     got = sorted(top_similar(scores, "cosine").collect(), key=lambda r: r.rank)
     assert [r.p2 for r in got] == ["b", "c", "a", "d"] and 0.99 < got[0].cosine <= 1
+
+
+def test_mirroring_reads_the_pairs_once(spark):
+    scores = spark.createDataFrame([("b", "a", 1, 2, 3)], "p1 string, p2 string, n_both long, n1 long, n2 long")
+    both = sim.mirror_pairs(scores)
+    assert sorted(map(tuple, both.collect())) == [("a", "b", 1, 3, 2), ("b", "a", 1, 2, 3)]
+    assert "Union" not in both._jdf.queryExecution().analyzed().toString()
