@@ -15,7 +15,9 @@ from covisit.operators.session_index import read_session_index, score_pairs, wri
 from covisit.operators.similarity import (
     DEFAULT_BLOCK_SIZE,
     blocked_group_pairs,
+    cosine_expr,
     item_sessions,
+    jaccard_expr,
     top_similar,
 )
 from covisit.session import scratch_dir
@@ -65,24 +67,34 @@ def likely_neighbours(interactions: DataFrame, k: int, sketch_size: int = 512,
     share a session get an estimate: the shared sessions over the smaller of the two
     rates stand for the common sessions.  Pairing is that of the exact job, on at most
     ``sketch_size`` sessions an item.
+
+    Two complete sketches hold all common sessions, so only the other pairs are scored
+    from the index.
     """
     spark = interactions.sparkSession
     pairs = blocked_group_pairs(session_sketches(interactions, sketch_size), DEFAULT_BLOCK_SIZE,
                                 ["rate", "support_est"])
     shared = pairs.groupBy("p1", "p2", "rate_1", "rate_2", "support_est_1", "support_est_2").agg(
-        F.count(F.lit(1)).alias("_shared"))
+        F.count(F.lit(1)).alias("shared"))
     n1, n2 = F.col("support_est_1"), F.col("support_est_2")
-    both = F.least(F.col("_shared") / F.least("rate_1", "rate_2"), n1, n2)
-    estimated = shared.select("p1", "p2", (both / (n1 + n2 - both)).alias("estimate"))
-    likely = top_similar(estimated, "estimate", k, symmetric=symmetric).select("p1", "p2")
+    both = F.least(F.col("shared") / F.least("rate_1", "rate_2"), n1, n2)
+    complete = F.least("rate_1", "rate_2") == 1
+    estimated = shared.select(
+        "p1", "p2", (both / (n1 + n2 - both)).alias("estimate"), F.when(complete, F.col("shared")).alias("shared"),
+        *[F.when(complete, n).cast("long").alias(name) for n, name in ((n1, "n1"), (n2, "n2"))])
+    likely = top_similar(estimated, "estimate", k, symmetric=symmetric).drop("estimate", "rank")
 
     folder = scratch_dir(spark, "likely_neighbours")
     likely.write.parquet(f"{folder}/candidates")
+    candidates = spark.read.schema(likely.schema).parquet(f"{folder}/candidates")
     write_session_index(interactions, f"{folder}/sessions")
-    scored = score_pairs(spark.read.schema(likely.schema).parquet(f"{folder}/candidates"),
+    scored = score_pairs(candidates.where("shared is null").select("p1", "p2"),
                          read_session_index(spark, f"{folder}/sessions"), "p1", "p2")
-    return scored.select("p1", "p2", "n_both", F.col("n_a").alias("n1"), F.col("n_b").alias("n2"),
-                         "jaccard", "cosine")
+    n_both, n1, n2 = F.col("shared"), F.col("n1"), F.col("n2")
+    known = candidates.where("shared is not null").select(
+        "p1", "p2", n_both.alias("n_both"), "n1", "n2", jaccard_expr(n_both, n1, n2).alias("jaccard"),
+        cosine_expr(n_both, n1, n2).alias("cosine"))
+    return known.unionByName(scored.withColumnsRenamed({"n_a": "n1", "n_b": "n2"}))
 
 
 def approx_similar_items(interactions: DataFrame, k: int = 20, sketch_size: int = 512,

@@ -59,3 +59,15 @@ def test_frequent_words_stay_within_their_bounds(spark):
     assert {w for w, n in true.items() if n >= len(words) / 100} <= set(found)
     assert all(true[w] >= len(words) / 200 and 0 <= true[w] - n <= len(words) / 500 for w, n in found.items())
     assert frequent_words(docs.where("text is null"), "text").count() == 0
+
+
+def test_complete_sketches_need_no_index(spark, monkeypatch):
+    from covisit.operators import sketches
+    looked_up = []
+    score = sketches.score_pairs
+    monkeypatch.setattr(sketches, "score_pairs", lambda pairs, *rest: looked_up.append(pairs.count()) or score(pairs, *rest))
+    df = spark.createDataFrame([(i, f"s{n}") for i, some in (("a", 3), ("b", 2), ("c", 9)) for n in range(some)],
+                               "item string, session_id string")
+    got = {(r.p1, r.p2): (r.n_both, r.n1, r.n2) for r in sketches.likely_neighbours(df, 5, sketch_size=4).collect()}
+    assert {pair: n for pair, n in got.items() if pair == ("b", "a")} == {("b", "a"): (2, 2, 3)}
+    assert looked_up == [len(got) - 1] and all(n == (min(n[1:]), *n[1:]) for n in got.values())
