@@ -72,6 +72,16 @@ def test_ordered_pairs_sum(views, block_size):
     assert total == 10 + 1 + 6 + 1     # pairs of the sessions with two views or more
 
 
+def test_ordered_pairs_of_a_long_session_are_not_formed_one_by_one(spark):
+    # 100,000 views of three items make 5,000 million pairs of places.
+    views = spark.range(100_000).select(
+        F.lit("s").alias("session_id"), F.format_string("i%d", F.col("id") % 3).alias("sku"),
+        F.format_string("%06d", "id").alias("time"))
+    got = _counts(ses.ordered_pair_counts(views))
+    assert len(got) == 9 and sum(got.values()) == 100_000 * 99_999 // 2
+    assert got["i0", "i0"] == 33_334 * 33_333 // 2 and got["i0", "i1"] == 33_333 * 33_334 // 2
+
+
 def test_item_sessions_index(spark):
     rows = [("s2", "A", None), ("s1", "A", "t"), (" ", "A", "t"), ("s1", "A", "t"),
             (" ", "B", "t"), (None, "C", "t")]
