@@ -10,11 +10,10 @@ when one session holds thousands of items:
 2. ``support`` = distinct sessions per item, joined back onto those rows so
    every later pair carries both supports and never needs a join on the
    (much larger) pair table;
-3. the items of each session are numbered and cut into blocks of
+3. the items of long sessions are cut into blocks of at most about
    ``block_size``; each unit of work pairs one block with one other block of
-   the same session, so no task pairs more than ``block_size`` items of one
-   session with each other, and a crawler session's quadratic work spreads
-   over many tasks instead of one;
+   the same session, so a crawler session's quadratic work spreads over many
+   tasks instead of one;
 4. pairs are counted per ``(p1, p2)`` with map-side partial counts.
 """
 
@@ -23,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covisit.operators.ordering import rank_in_parts
-from covisit.operators.skew import salt_of, spread_join
+from covisit.operators.skew import spread_join
 from covisit.session import scratch_dir
 
 DEFAULT_BLOCK_SIZE = 500
@@ -50,27 +48,27 @@ def item_support(interactions: DataFrame) -> DataFrame:
     return spread_join(pairs, support, "item", "session_id").select("item", "session_id", "support")
 
 
-def _number_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
+def _block_items(tagged: DataFrame, block_size: int, carry: list[str]) -> DataFrame:
     """``session_id, item, carry..., _blk, _last`` with each session's items cut into blocks.
 
-    A session's items are numbered in parts chosen by a hash of the item, so no
-    task numbers a whole crawler session.
+    A session of up to ``block_size`` items is one block.  Of others, a hash of the item
+    picks the block, so that only the session's size must be known; blocks then hold half
+    of ``block_size`` on average.
     """
-    parts = tagged.select("session_id", "item", *carry, salt_of("item").alias("_part"))
-    ranked = rank_in_parts(parts, ["session_id"], "_part", [F.col("item")])
-    block = lambda place: F.floor(place / block_size).cast("int")
-    return ranked.select("session_id", "item", *carry, block(F.col("rank0")).alias("_blk"),
-                         block(F.col("group_size") - 1).alias("_last"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("session_id"))
+    blocks = F.when(size <= block_size, 1).otherwise(F.ceil(size * 2 / block_size)).cast("int")
+    return tagged.withColumn("_last", blocks - 1).select(
+        "session_id", "item", *carry, F.pmod(F.xxhash64("item"), F.col("_last") + 1).cast("int").alias("_blk"), "_last")
 
 
 def _session_blocks(tagged: DataFrame, block_size: int, carry: list[str]) -> tuple[DataFrame, DataFrame]:
     """Left and right sides of the blocked per-session self-join."""
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    ranked = _number_items(tagged, block_size, carry)
+    ranked = _block_items(tagged, block_size, carry)
     # Items of block i pair with blocks 0..i (left) and items of block j are
     # offered to blocks j..last (right); the join key (session, i, j) is one
-    # unit of work of at most block_size x block_size item pairs.
+    # unit of work of hardly more than block_size x block_size item pairs.
     left = ranked.select(
         "session_id", F.col("_blk").alias("_bi"),
         F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bj"),

@@ -151,3 +151,10 @@ def test_mirroring_reads_the_pairs_once(spark):
     both = sim.mirror_pairs(scores)
     assert sorted(map(tuple, both.collect())) == [("a", "b", 1, 3, 2), ("b", "a", 1, 2, 3)]
     assert "Union" not in both._jdf.queryExecution().analyzed().toString()
+
+
+def test_blocks_need_only_the_size_of_a_session(spark):
+    tagged = spark.createDataFrame([("a", "s1"), ("b", "s1")], "item string, session_id string")
+    left, _ = sim._session_blocks(tagged, 100, [])
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
