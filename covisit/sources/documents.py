@@ -14,12 +14,13 @@ def write_documents(df: DataFrame, path: str, key_cols: tuple[str, ...] = ("p1",
 
     The target is replaced as a whole, so a rerun after a stop leaves exactly
     one document per ``_id``.  ``fmt`` may be ``json``, ``parquet`` or a
-    document-store connector available on the cluster.
+    document-store connector available on the cluster.  JSON files are compressed
+    unless ``options`` name another ``compression``; Spark reads either kind.
     """
     doc = df.select(F.concat_ws("|", *key_cols).alias(id_col),
                     *[c for c in df.columns if c != id_col])
     writer = doc.write.mode("overwrite").format(fmt)
-    for key, value in (options or {}).items():
+    for key, value in (({"compression": "gzip"} if fmt == "json" else {}) | (options or {})).items():
         writer = writer.option(key, value)
     writer.save(path)
 

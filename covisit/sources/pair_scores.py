@@ -31,7 +31,7 @@ def read_pair_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_pair_scores_text(scores: DataFrame, path: str) -> None:
-    """Store scores as lines ``p1|p2<TAB>,jaccard,cosine,p1,p2``.
+    """Store scores as lines ``p1|p2<TAB>,jaccard,cosine,p1,p2`` in compressed files.
 
     Pairs whose ids hold a tab, comma, pipe or line break are left out
     rather than written as corrupt lines.  Doubles are written in a form
@@ -43,7 +43,7 @@ def write_pair_scores_text(scores: DataFrame, path: str) -> None:
         F.col("jaccard").cast("string"), F.lit(","),
         F.col("cosine").cast("string"), F.lit(","),
         F.col("p1"), F.lit(","), F.col("p2"))
-    clean.select(line.alias("value")).write.mode("overwrite").text(path)
+    clean.select(line.alias("value")).write.mode("overwrite").text(path, compression="gzip")
 
 
 def read_pair_scores_text(spark: SparkSession, path: str) -> DataFrame:

@@ -87,3 +87,16 @@ def test_offsets_over_file_parts_and_byte_order_marks(spark, tmp_dir):
             assert sorted(map(tuple, lines_with_offsets(spark, f"{tmp_dir}/in").collect())) == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_stored_documents_and_scores_are_compressed(spark, tmp_dir):
+    import glob
+    from covisit.sources import write_pair_scores_text
+    df = spark.range(5000).selectExpr("concat('p', id) AS p1", "'q' AS p2", "0.5D AS jaccard", "0.25D AS cosine")
+    write_documents(df, f"{tmp_dir}/docs")
+    write_pair_scores_text(df, f"{tmp_dir}/lines")
+    for name, back in (("docs", spark.read.json(f"{tmp_dir}/docs")), ("lines", spark.read.text(f"{tmp_dir}/lines"))):
+        files = glob.glob(f"{tmp_dir}/{name}/part-*")
+        assert files and all(f.endswith(".gz") for f in files) and back.count() == 5000
+    write_documents(df, f"{tmp_dir}/plain", options={"compression": "none"})
+    assert glob.glob(f"{tmp_dir}/plain/part-*.json")
