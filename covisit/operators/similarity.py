@@ -14,7 +14,8 @@ when one session holds thousands of items:
    ``block_size``; each unit of work pairs one block with one other block of
    the same session, so a crawler session's quadratic work spreads over many
    tasks instead of one;
-4. pairs are counted per ``(p1, p2)`` with map-side partial counts.
+4. pairs travel as one list of partners per item and session, and are counted per
+   ``(p1, p2)`` where all lists of ``p1`` meet.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from covisit.operators.skew import spread_join
 from covisit.session import scratch_dir
 
 DEFAULT_BLOCK_SIZE = 500
+# The lists of an item with more sessions than this are spread over several tasks.
+LISTS_PER_TASK = 1_000_000
 
 
 def item_sessions(views: DataFrame, item: str = "item",
@@ -99,6 +102,40 @@ def blocked_group_pairs(tagged: DataFrame, block_size: int, carry: list[str]) ->
         *[F.when(a > b, y).otherwise(x).alias(f"{c}_2") for c, (x, y) in ours.items()])
 
 
+def partner_lists(tagged: DataFrame, block_size: int) -> DataFrame:
+    """``p1, n1, partners``: for each item of each session, the session's items sorting below it.
+
+    ``tagged`` holds distinct ``item, session_id, support`` rows; ``partners`` is an array of
+    ``item, support``.  In a session of several blocks an item has one list per block, and
+    each two blocks are a unit of work of their own.  Items without partners have no row.
+    """
+    blocks = (_block_items(tagged.where(F.col("session_id").isNotNull()), block_size, ["support"])
+              .groupBy("session_id", "_blk", "_last").agg(F.collect_list(F.struct("item", "support")).alias("items")))
+    whole = blocks.where("_last = 0").select(F.col("items").alias("own"), F.col("items").alias("others"))
+    cut, every = blocks.where("_last > 0"), F.explode(F.sequence(F.lit(0), F.col("_last")))
+    own = cut.select("session_id", F.col("_blk").alias("_bi"), every.alias("_bj"), F.col("items").alias("own"))
+    others = cut.select("session_id", every.alias("_bi"), F.col("_blk").alias("_bj"), F.col("items").alias("others"))
+    units = whole.unionByName(own.join(others, ["session_id", "_bi", "_bj"]).select("own", "others"))
+    below = F.filter("others", lambda other: other["item"] < F.col("one.item"))
+    return (units.select(F.explode("own").alias("one"), "others")
+            .select(F.col("one.item").alias("p1"), F.col("one.support").alias("n1"), below.alias("partners"))
+            .where(F.size("partners") > 0))
+
+
+def _counted_pairs(lists: DataFrame) -> DataFrame:
+    """``p1, p2, n1, n2, n_both`` from the rows of ``partner_lists``."""
+    # Of an item with very many lists, a hash of the partner picks the task.
+    tasks = F.ceil(F.col("n1") / LISTS_PER_TASK)
+    single = F.transform("partners", lambda p: F.struct(F.pmod(F.xxhash64(p["item"]), tasks).alias("part"),
+                                                        F.array(p).alias("partners")))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("part"), F.col("partners")))
+    # Two plain arrays take fewer bytes than one of structs.
+    sent = lists.select("p1", "n1", F.inline(F.when(tasks > 1, single).otherwise(whole))).select(
+        "p1", "n1", "part", F.col("partners.item").alias("p2"), F.col("partners.support").alias("n2"))
+    return (sent.repartition("p1", "part").select("p1", "n1", "part", F.inline(F.arrays_zip("p2", "n2")))
+            .groupBy("p1", "part", "p2", "n1", "n2").agg(F.count(F.lit(1)).alias("n_both")))
+
+
 def cooccurrence(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Distinct sessions holding both items, per unordered pair.
 
@@ -139,10 +176,9 @@ def pair_scores_from_support(tagged: DataFrame, block_size: int = DEFAULT_BLOCK_
 
     Taking the stored first stage lets a stopped job restart here.
     """
-    pairs = blocked_group_pairs(tagged.select("item", "session_id", "support"), block_size, ["support"])
-    counted = (pairs.groupBy("p1", "p2", F.col("support_1").alias("n1"),
-                             F.col("support_2").alias("n2"))
-               .agg(F.count(F.lit(1)).alias("n_both")))
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
+    counted = _counted_pairs(partner_lists(tagged, block_size))
     n_both, n1, n2 = F.col("n_both"), F.col("n1"), F.col("n2")
     return counted.select(
         "p1", "p2", "n_both", "n1", "n2",
@@ -173,21 +209,33 @@ def _exact_ratio(part: Column, whole: Column) -> Column:
     return F.struct(digits(first), digits((rest * scale).cast("decimal(38,0)")))
 
 
-def rank_key(metric: str) -> Column:
-    """Sort key whose ties are the exact ties of the score.
+def _first_digits(part: Column, whole: Column) -> Column:
+    """The first 18 decimals of ``part / whole``, for numbers below 9 * 10^9."""
+    scale, digits = F.lit(10 ** 9), lambda top: F.call_function("div", top, whole)
+    return digits(part * scale) * scale + digits((part * scale % whole) * scale)
 
-    Cosine is ranked by its square, ``n_both^2 / (n1 * n2)``, which orders the
-    same way and is a ratio of whole numbers.
-    """
-    n_both, n1, n2 = F.col("n_both"), F.col("n1"), F.col("n2")
+
+def _ratio(metric: str, kind: str) -> tuple[Column, Column]:
+    """The whole numbers whose ratio orders pairs like ``metric``: for cosine, those of its square."""
+    n_both, n1, n2 = (F.col(n).cast(kind) for n in ("n_both", "n1", "n2"))
     if metric == "jaccard":
-        return _exact_ratio(n_both, n1 + n2 - n_both)
+        return n_both, n1 + n2 - n_both
     if metric == "cosine":
-        n_both, n1, n2 = (n.cast("decimal(19,0)") for n in (n_both, n1, n2))
-        return _exact_ratio(n_both * n_both, n1 * n2)
+        return n_both * n_both, n1 * n2
     raise ValueError(f"unknown metric {metric!r}")
 
 
+def rank_key(metric: str) -> Column:
+    """Sort key whose ties are the exact ties of the score."""
+    return _exact_ratio(*_ratio(metric, "decimal(19,0)"))
+
+
+def coarse_key(metric: str) -> Column:
+    """The first part of ``rank_key``, quick to compute unless an item has very many sessions."""
+    small = F.greatest("n_both", "n1", "n2") <= 90_000
+    return F.when(small, _first_digits(*_ratio(metric, "long"))).otherwise(rank_key(metric)["col1"].cast("long"))
+
+
 def top_similar(scores: DataFrame, metric: str = "jaccard", k: int = 20,
                 symmetric: bool = False, key: Column | None = None) -> DataFrame:
     """The ``k`` best neighbours of each ``p1`` by ``metric``.
@@ -196,12 +244,17 @@ def top_similar(scores: DataFrame, metric: str = "jaccard", k: int = 20,
     neighbours that sort below it.  ``symmetric=True`` mirrors pairs first,
     which is what a recommender usually wants.  Ties go to the smaller
     ``p2``.  Rows with a null ``p1`` or score are ignored.  Spark applies the
-    ``rank <= k`` limit inside each map task before the shuffle.
+    ``rank <= k`` limit inside each map task before the shuffle.  Where scores come
+    with their counts, a short key first leaves the ``k`` best and their ties, so that the
+    long exact one is neither computed for all pairs nor shuffled.
     """
     src = mirror_pairs(scores) if symmetric else scores
     src = src.where(F.col("p1").isNotNull() & F.col(metric).isNotNull())
-    order_key = key if key is not None else (
-        rank_key(metric) if {"n_both", "n1", "n2"} <= set(src.columns) else F.col(metric))
+    order_key = F.col(metric) if key is None else key
+    if key is None and {"n_both", "n1", "n2"} <= set(src.columns):
+        near = F.rank().over(Window.partitionBy("p1").orderBy(coarse_key(metric).desc()))
+        src = src.withColumn("_near", near).where(F.col("_near") <= k).drop("_near")
+        order_key = rank_key(metric)
     w = Window.partitionBy("p1").orderBy(order_key.desc(), F.col("p2").asc())
     return (src.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k))

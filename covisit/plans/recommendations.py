@@ -27,6 +27,9 @@ from covisit.sources.documents import read_documents, write_documents
 
 K = 20
 NEWEST_DAY = "2026-03-29"
+# Recommending deals sessions to groups of about so many views, each the work of one task.
+GROUP_VIEWS = 100_000
+MIN_GROUPS = 32
 
 _PAIR_FIELDS = [StructField(c, StringType()) for c in ("_id", "p1", "p2")]
 VIEW_TO_BUY_SCHEMA = StructType([*_PAIR_FIELDS, StructField("n", LongType()),
@@ -58,24 +61,32 @@ def recommend(interactions: DataFrame, neighbours: DataFrame, k: int = K) -> Dat
 
     An item's score is the sum of ``cosine`` over the rows of ``neighbours`` that
     lead to it from a viewed item.  Sums are taken in decimals, so they do not
-    depend on the order of the rows.  Each viewed item brings its short list to the
-    session as one row, together with itself, which rules it out there.
+    depend on the order of the rows.  Sessions are dealt to groups, and a group gets the
+    short list of each item once, however many of its sessions viewed it.  A viewed item
+    comes with its list, which rules it out there.
     """
-    viewed = sim.item_sessions(interactions)
+    groups = max(MIN_GROUPS, -(-interactions.count() // GROUP_VIEWS))
+    viewed = sim.item_sessions(interactions.dropna(subset=["item", "session_id"])).select(
+        F.pmod(F.xxhash64("session_id"), F.lit(groups)).cast("int").alias("group"), "item", "session_id")
     lists = neighbours.dropna(subset=["p2", "cosine"]).groupBy(F.col("p1").alias("item")).agg(
-        F.collect_list("p2").alias("_items"), F.collect_list(F.col("cosine").cast("decimal(18,17)")).alias("_parts"))
-    brought = spread_join(viewed, lists, "item", "session_id", "left").repartition("session_id")
+        F.collect_list("p2").alias("items"), F.collect_list(F.col("cosine").cast("decimal(18,17)")).alias("parts"))
+    sent = viewed.select("group", "item").distinct().join(lists, "item")
+    # Side by side in one table, lists and views need no second shuffle to meet.
+    both = viewed.unionByName(sent, allowMissingColumns=True).repartitionById(groups, F.col("group"))
+    list_first = Window.partitionBy("group", "item").orderBy(F.col("session_id").isNotNull())
+    led = both.select("group", "session_id", "item", F.first("items").over(list_first).alias("items"),
+                      F.first("parts").over(list_first).alias("parts")).where(F.col("session_id").isNotNull())
     none = lambda kind: F.array().cast(f"array<{kind}>")
     # The viewed item stands last, where no part is left for it.
-    led = brought.select("session_id", F.concat(F.coalesce("_items", none("string")), F.array("item")).alias("_items"),
-                         F.coalesce("_parts", none("decimal(18,17)")).alias("_parts"))
-    scored = (led.select("session_id", F.inline(F.arrays_zip("_items", "_parts")).alias("item", "part"))
-              .groupBy("session_id", "item")
+    pairs = F.arrays_zip(F.concat(F.coalesce("items", none("string")), F.array("item")).alias("items"),
+                         F.coalesce("parts", none("decimal(18,17)")).alias("parts"))
+    scored = (led.select("group", "session_id", F.inline(pairs).alias("item", "part"))
+              .groupBy("group", "session_id", "item")
               .agg(F.round(F.sum("part"), 6).cast("double").alias("score"),
                    F.bool_or(F.col("part").isNull()).alias("_viewed"))
               .where(~F.col("_viewed")).drop("_viewed"))
-    best = Window.partitionBy("session_id").orderBy(F.col("score").desc(), F.col("item"))
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    best = Window.partitionBy("group", "session_id").orderBy(F.col("score").desc(), F.col("item"))
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).drop("group")
 
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:

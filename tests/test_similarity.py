@@ -158,3 +158,24 @@ def test_blocks_need_only_the_size_of_a_session(spark):
     left, _ = sim._session_blocks(tagged, 100, [])
     plan = left._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_a_session_sends_one_list_per_item(spark):
+    # Made up for the test: five items seen together make ten pairs, but four lists.
+    tagged = spark.createDataFrame([(i, "s1", 1) for i in "abcde"], "item string, session_id string, support long")
+    lists = sim.partner_lists(tagged, 100).collect()
+    assert sorted((r.p1, "".join(sorted(p.item for p in r.partners))) for r in lists) == [
+        ("b", "a"), ("c", "ab"), ("d", "abc"), ("e", "abcd")]
+
+
+def test_lists_spread_over_tasks_give_the_same_scores(interactions, monkeypatch):
+    monkeypatch.setattr(sim, "LISTS_PER_TASK", 1)
+    assert _scores(sim.pair_scores(interactions)) == EXPECTED_SCORES
+
+
+@pytest.mark.parametrize("metric", ["jaccard", "cosine"])
+def test_coarse_key_is_the_first_part_of_the_exact_one(spark, metric):
+    rows = [(1, 3, 7), (5, 5, 5), (12001, 14472, 28687), (90_000, 90_000, 90_000), (7, 90_000, 89_999), (3, 90_001, 8)]
+    scores = spark.createDataFrame(rows, "n_both long, n1 long, n2 long")
+    got = scores.select(sim.coarse_key(metric).alias("coarse"), sim.rank_key(metric)["col1"].alias("exact")).collect()
+    assert all(r.coarse == int(r.exact) for r in got)
