@@ -27,6 +27,8 @@ from covisit.sources.documents import read_documents, write_documents
 
 K = 20
 NEWEST_DAY = "2026-03-29"
+# Sessions with more items than this are joined with their purchases in several tasks.
+LONG_SESSION = 500
 # Recommending deals sessions to groups of about so many views, each the work of one task.
 GROUP_VIEWS = 100_000
 MIN_GROUPS = 32
@@ -47,11 +49,20 @@ def bought_items(lines: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def view_to_buy(views: DataFrame, lines: DataFrame, purchases: DataFrame, k: int = K) -> DataFrame:
-    """For each viewed item, the ``k`` other items bought in most of the sessions that viewed it."""
-    viewed = sim.item_sessions(valid_views(views))
-    both = spread_join(viewed, bought_items(lines, purchases), "session_id", "item")
-    counts = (both.where(F.col("item") != F.col("bought"))
-              .groupBy(F.col("item").alias("p1"), F.col("bought").alias("p2"))
+    """For each viewed item, the ``k`` other items bought in most of the sessions that viewed it.
+
+    A viewed item takes all purchases of a session along as one list, and only the lists of
+    long sessions are copied to several tasks.
+    """
+    viewed = sim.item_sessions(valid_views(views).repartition("session_id"))
+    sized = viewed.withColumn("_long", F.count(F.lit(1)).over(Window.partitionBy("session_id")) > LONG_SESSION)
+    long = sized.where("_long")
+    bought = bought_items(lines, purchases).groupBy("session_id").agg(F.collect_list("bought").alias("bought"))
+    cut = spread_join(long, bought.join(long.select("session_id").distinct(), "session_id", "left_semi"),
+                      "session_id", "item")
+    both = sized.where("NOT _long").join(bought, "session_id").unionByName(cut)
+    counts = (both.select(F.col("item").alias("p1"), "bought").repartition("p1")
+              .select("p1", F.explode("bought").alias("p2")).where("p1 <> p2").groupBy("p1", "p2")
               .agg(F.count(F.lit(1)).alias("n")))
     return top_by_count(counts, k)
 

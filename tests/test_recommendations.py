@@ -19,3 +19,15 @@ def test_recommend(spark, monkeypatch, groups):
         ("s3", 1, "pot", 0.375)]
     # A popular item's list is not copied for tasks that may not need it.
     assert "_salt" not in got._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("long_session", [1, 500])
+def test_view_to_buy(spark, monkeypatch, long_session):
+    monkeypatch.setattr(rec, "LONG_SESSION", long_session)
+    views = spark.createDataFrame([(i, s, item, "2026-03-02T00:00:00Z") for i, (s, item) in enumerate(VIEWS)],
+                                  "view_id long, session_id string, sku string, time string")
+    lines = spark.createDataFrame([(1, '"b1","tea-x,pot-y"'), (2, "b2,pot-z"), (3, "b3,jam")], "line_id long, line string")
+    purchases = spark.createDataFrame([(1, "s1"), (2, "s2"), (3, "s9")], "line_id long, session_id string")
+    got = rec.view_to_buy(views, lines, purchases).collect()
+    assert sorted((r.p1, r.p2, r.n, r["rank"]) for r in got) == [
+        ("cup", "pot", 1, 1), ("cup", "tea", 1, 2), ("tea", "pot", 2, 1)]
