@@ -82,7 +82,7 @@ def session_sequences(views: DataFrame, session: str = "session_id",
 def view_transitions(views: DataFrame, session: str = "session_id", item: str = "sku",
                      time: str | Column = "time", skip_first: bool = True,
                      unquote: bool = True, order: list[Column] | None = None,
-                     drop_blank_items: bool = True) -> DataFrame:
+                     drop_blank_items: bool = True, weight: str | None = None) -> DataFrame:
     """Directed counts of consecutive different items in time-ordered sessions.
 
     Rows need a non-null session, item and time.  Views are ordered per
@@ -91,8 +91,10 @@ def view_transitions(views: DataFrame, session: str = "session_id", item: str =
     the two items differ as exact text.  ``skip_first`` leaves out each
     session's first transition; ``unquote`` strips double quotes from the
     reported ids after the comparison.  ``drop_blank_items=False`` keeps
-    blank items as ordinary items.
+    blank items as ordinary items.  With ``weight``, a column of whole numbers, rows of
+    different weight are lists of their own, and each transition counts by its list's weight.
     """
+    lists = ["_s"] if weight is None else ["_w", "_s"]
     time_col = F.col(time) if isinstance(time, str) else time
     base = views.where(F.col(session).isNotNull() & F.col(item).isNotNull()
                        & time_col.isNotNull())
@@ -100,15 +102,17 @@ def view_transitions(views: DataFrame, session: str = "session_id", item: str =
         base = base.where(has_visible(item))
     order = order if order is not None else [time_col, F.col(item)]
     steps = with_neighbours(base.select(F.col(session).alias("_s"), F.col(item).alias("a"),
+                                        *([] if weight is None else [F.col(weight).alias("_w")]),
                                         *[o.alias(f"_o{i}") for i, o in enumerate(order)]),
-                            ["_s"], [F.col(f"_o{i}").asc() for i in range(len(order))], ["a"])
+                            lists, [F.col(f"_o{i}").asc() for i in range(len(order))], ["a"])
     steps = steps.withColumnRenamed("next_a", "b")
     steps = steps.where(F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     if skip_first:
         steps = steps.where(~F.col("is_first"))
     p1 = strip_quotes("a") if unquote else F.col("a")
     p2 = strip_quotes("b") if unquote else F.col("b")
-    return steps.groupBy(p1.alias("p1"), p2.alias("p2")).agg(F.count(F.lit(1)).alias("n"))
+    n = F.count(F.lit(1)) if weight is None else F.sum("_w")
+    return steps.groupBy(p1.alias("p1"), p2.alias("p2")).agg(n.alias("n"))
 
 
 def adjacent_token_pairs(tokens: Column, start: int = 1) -> Column:

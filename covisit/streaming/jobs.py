@@ -142,11 +142,10 @@ def run_streaming_viewed_next(spark: SparkSession, source: str, schema: StructTy
         new = new.persist()
         before = slice_before(new, batch_id).persist()
         try:
-            after = before.unionByName(new)
-            plus = view_transitions(after, skip_first=False)
-            minus = view_transitions(before, skip_first=False).withColumn("n", -F.col("n"))
-            delta = (plus.unionByName(minus).groupBy("p1", "p2")
-                     .agg(F.sum("n").alias("n")).where(F.col("n") != 0))
+            # The slices without and with the new views are sorted together, as two sets of lists.
+            both = before.withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1)))).unionByName(
+                new.withColumn("sign", F.lit(1)))
+            delta = view_transitions(both, skip_first=False, weight="sign").where(F.col("n") != 0)
             write_batch(delta, batch_id, deltas)
             write_batch(new.withColumn("bucket", bucket).hint("rebalance", "bucket"), batch_id,
                         store, "bucket")

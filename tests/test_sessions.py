@@ -159,3 +159,11 @@ def test_scan_skip_and_limit(spark):
     assert [r.view_id for r in page.collect()] == [5, 4, 2]
     assert scan(df, skip=0, limit=0).count() == 10
     assert [r.view_id for r in scan(df, sort=["view_id"], skip=8).collect()] == [8, 9]
+
+
+def test_weighted_transitions_count_each_list_alone(spark):
+    rows = [("s", "A", "1", -1), ("s", "C", "3", -1),
+            ("s", "A", "1", 1), ("s", "B", "2", 1), ("s", "C", "3", 1), ("s", "A", "4", 1), ("s", "B", "5", 1)]
+    views = spark.createDataFrame(rows, "session_id string, sku string, time string, sign int")
+    got = ses.view_transitions(views, skip_first=False, weight="sign").collect()
+    assert {(r.p1, r.p2): r.n for r in got} == {("A", "C"): -1, ("A", "B"): 2, ("B", "C"): 1, ("C", "A"): 1}
