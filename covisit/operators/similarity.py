@@ -157,6 +157,9 @@ def cosine_expr(n_both: Column, n1: Column, n2: Column) -> Column:
     return n_both / F.sqrt(n1.cast("double") * n2)
 
 
+SCORES = {"jaccard": jaccard_expr, "cosine": cosine_expr}
+
+
 def pair_scores(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Both supports, the common-session count and both scores per pair.
 
@@ -167,7 +170,7 @@ def pair_scores(interactions: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
     spark = interactions.sparkSession
     folder = scratch_dir(spark, "item_support")
     tagged = item_support(interactions)
-    tagged.write.parquet(folder)
+    tagged.write.parquet(folder, compression="zstd")
     return pair_scores_from_support(spark.read.schema(tagged.schema).parquet(folder), block_size)
 
 
@@ -251,10 +254,14 @@ def top_similar(scores: DataFrame, metric: str = "jaccard", k: int = 20,
     src = mirror_pairs(scores) if symmetric else scores
     src = src.where(F.col("p1").isNotNull() & F.col(metric).isNotNull())
     order_key = F.col(metric) if key is None else key
-    if key is None and {"n_both", "n1", "n2"} <= set(src.columns):
+    columns = src.columns
+    if key is None and {"n_both", "n1", "n2"} <= set(columns):
+        # Scores are made anew from the counts of the few pairs that stay, so no shuffle carries them.
+        src = src.drop(*SCORES)
         near = F.rank().over(Window.partitionBy("p1").orderBy(coarse_key(metric).desc()))
         src = src.withColumn("_near", near).where(F.col("_near") <= k).drop("_near")
         order_key = rank_key(metric)
     w = Window.partitionBy("p1").orderBy(order_key.desc(), F.col("p2").asc())
-    return (src.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k))
+    best = src.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    counts = [F.col(n) for n in ("n_both", "n1", "n2") if n in columns]
+    return best.select(*[F.col(c) if c in src.columns else SCORES[c](*counts).alias(c) for c in columns], "rank")

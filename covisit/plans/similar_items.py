@@ -116,7 +116,7 @@ def run_pair_scores(spark: SparkSession, interactions: DataFrame, work_dir: str,
 def score_stages(spark: SparkSession, interactions: DataFrame, support_dir: str,
                   scores_dir: str, block_size: int) -> list[tuple[str, Callable[[], None]]]:
     def support() -> None:
-        sim.item_support(interactions).write.mode("overwrite").parquet(support_dir)
+        sim.item_support(interactions).write.mode("overwrite").parquet(support_dir, compression="zstd")
 
     def scores() -> None:
         tagged = spark.read.schema(SUPPORT_SCHEMA).parquet(support_dir)

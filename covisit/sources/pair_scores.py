@@ -22,7 +22,7 @@ _DELIMITERS = r"[\t,|\r\n]"
 
 def write_pair_scores(scores: DataFrame, path: str) -> None:
     """Store pair scores as Parquet, replacing the folder's contents."""
-    scores.select(*PAIR_SCORE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    scores.select(*PAIR_SCORE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path, compression="zstd")
 
 
 def read_pair_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -179,3 +179,13 @@ def test_coarse_key_is_the_first_part_of_the_exact_one(spark, metric):
     scores = spark.createDataFrame(rows, "n_both long, n1 long, n2 long")
     got = scores.select(sim.coarse_key(metric).alias("coarse"), sim.rank_key(metric)["col1"].alias("exact")).collect()
     assert all(r.coarse == int(r.exact) for r in got)
+
+
+def test_ranking_shuffles_counts_but_no_scores(spark, tmp_dir):
+    rows = spark.createDataFrame([("A", "s"), ("B", "s"), ("A", "t")], "item string, session_id string")
+    sim.pair_scores(rows).write.parquet(f"{tmp_dir}/scores")
+    best = sim.top_similar(spark.read.parquet(f"{tmp_dir}/scores"), "cosine", symmetric=True)
+    assert {(r.p1, r.p2, r.rank) for r in best.collect()} == {("A", "B", 1), ("B", "A", 1)}
+    assert all(abs(r.cosine - 0.5 ** 0.5) < 1e-12 and r.jaccard == 0.5 for r in best.collect())
+    below = best._jdf.queryExecution().optimizedPlan().toString().rsplit("Window", 1)[1].splitlines()[1]
+    assert "n_both" in below and "cosine" not in below and "jaccard" not in below
