@@ -9,8 +9,12 @@ SALTS = 16
 
 
 def salt_of(column: str) -> Column:
-    """A number below ``SALTS`` that depends only on the column's value."""
-    return F.pmod(F.xxhash64(column), F.lit(SALTS)).cast("int")
+    """A number below ``SALTS``, a power of two, that depends only on the column's value.
+
+    It can't be null, so a join on it puts no filter below ``rows``, and a lookup made from
+    the same rows can share their shuffle.
+    """
+    return F.xxhash64(column).bitwiseAND(F.lit(SALTS - 1)).cast("int")
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,

@@ -206,11 +206,11 @@ def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """How often four kinds of lists, made without it, hold a session's last new product."""
     views = read_view_table(spark, root)
     out = scratch_dir(spark, "recommendation_hit_rate")
-    last_steps(views).write.parquet(f"{out}/tests")
+    last_steps(views).write.parquet(f"{out}/tests", compression="zstd")
     tests = spark.read.parquet(f"{out}/tests")
     training = views.join(tests.select("session_id", F.col("target").alias("sku")),
                           ["session_id", "sku"], "left_anti")
-    sim.pair_scores(si.interactions_from_views(training)).write.parquet(f"{out}/scores")
+    sim.pair_scores(si.interactions_from_views(training)).write.parquet(f"{out}/scores", compression="zstd")
     scores = spark.read.parquet(f"{out}/scores")
     return hit_rates(tests, {
         "top_similar_symmetric_jaccard": sim.top_similar(scores, "jaccard", K, symmetric=True),

@@ -181,6 +181,13 @@ def test_coarse_key_is_the_first_part_of_the_exact_one(spark, metric):
     assert all(r.coarse == int(r.exact) for r in got)
 
 
+def test_support_shares_the_shuffle_of_its_rows(spark):
+    rows = spark.createDataFrame([("A", "s"), ("B", "s"), ("A", "t"), ("A", "t")], "item string, session_id string")
+    tagged = sim.item_support(rows)
+    assert sorted(map(tuple, tagged.collect())) == [("A", "s", 2), ("A", "t", 2), ("B", "s", 1)]
+    assert "ReusedExchange" in tagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranking_shuffles_counts_but_no_scores(spark, tmp_dir):
     rows = spark.createDataFrame([("A", "s"), ("B", "s"), ("A", "t")], "item string, session_id string")
     sim.pair_scores(rows).write.parquet(f"{tmp_dir}/scores")
