@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from covisit.llm.common import stored
 
+# Up to this many links (16 bytes each) are contracted in one task: shuffling so few costs more than the work itself.
+FEW_LINKS = 500_000
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
-    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = links.select(F.inline(F.array(F.struct("high", "low"), F.struct(F.col("low").alias("high"), F.col("high").alias("low")))))
     smallest = both.groupBy("high").agg(F.min("low").alias("least"))
     smallest = smallest.select("high", F.least("high", "least").alias("least"))
     return (both.where("low > high").join(smallest, "high")
@@ -36,13 +39,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     A root appears as its own node.  Self links and null ends are ignored;
     repeated links count once.  Every step is a grouped minimum and an
     equi-join over the links, stored before the next one; the number of steps
-    grows with the logarithm of a component's diameter.
+    grows with the logarithm of a component's diameter.  A table of few links
+    goes through the same steps in one partition.
     """
     links = stored(links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     state = _state(links)
     while state[0]:
-        links = stored(_small_star(_large_star(links)))
+        few = state[0] <= FEW_LINKS
+        links = stored(_small_star(_large_star(links.coalesce(1) if few else links)))
         previous, state = state, _state(links)
         if state == previous:
             break

@@ -28,6 +28,8 @@ from covisit.operators.skew import spread_join
 BANDS, BAND_ROWS = 25, 5
 BATCH_BITS, BATCHES = 64, 8
 HASHES = BATCH_BITS * BATCHES
+# Bins of 64 whose parities bound how far two sets differ; sharp for sets of up to some hundred shingles.
+PARITIES = 4
 PIVOT_ROUNDS = 2
 # At most this many rows of 24 bytes are sent to all tasks.
 BROADCAST_ROWS = 500_000
@@ -48,11 +50,21 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``64 * PARITIES`` bins holds an odd number of a set's shingles, as 64-bit numbers.
+
+    A bin whose parity differs between two sets holds a shingle that only one of them
+    has, so sets never differ in fewer shingles than bins.
+    """
+    bins = (shingles & np.uint64(64 * PARITIES - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bins, minlength=64 * PARITIES) & 1).astype(np.uint8)).view("<i8")
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``id, text_hash, n_shingles, set_id, bits, bands`` of every row; no set, no ``set_id``."""
+    """``id, text_hash, n_shingles, set_id, bits, odd, bands`` of every row; no set, no ``set_id``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, bits, bands = [], [], [], []
+            sizes, names, bits, odd, bands = [], [], [], [], []
             for text in batch[2]:
                 shingles = shingle_hashes(text.as_py(), words)
                 sizes.append(len(shingles))
@@ -60,6 +72,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 least = minima(shingles)
                 mixed = (least * np.uint32(0x9E3779B1)) >> np.uint32(31)
                 bits.append(np.packbits(mixed.astype(np.uint8)).view("<i8"))
+                odd.append(parities(shingles))
                 rows = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
                 keys = (rows * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)
                 bands.append((keys ^ (keys >> np.uint64(31))).view(np.int64))
@@ -67,11 +80,11 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                 pa.array(np.concatenate(parts) if parts else [], pa.int64()), size).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], batch[1], pa.array(sizes, pa.int64()), pa.array(names, pa.binary()),
-                 lists(bits, BATCHES), lists(bands, BANDS)],
-                ["id", "text_hash", "n_shingles", "set_id", "bits", "bands"])
+                 lists(bits, BATCHES), lists(odd, PARITIES), lists(bands, BANDS)],
+                ["id", "text_hash", "n_shingles", "set_id", "bits", "odd", "bands"])
 
     return docs.mapInArrow(sign, "id long, text_hash long, n_shingles long, set_id binary, "
-                                 "bits array<long>, bands array<long>")
+                                 "bits array<long>, odd array<long>, bands array<long>")
 
 
 def least_matches(similarity: float, miss: float) -> list[int]:
@@ -93,15 +106,25 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return found
 
 
+def _unequal(a: str, b: str, field: str, numbers: range) -> Column:
+    """Bits that differ between two signatures in some of their numbers ``<field>_0, <field>_1, ...``."""
+    return reduce(Column.__add__, [
+        F.bit_count(F.col(f"{a}.{field}_{k}").bitwiseXOR(F.col(f"{b}.{field}_{k}"))) for k in numbers])
+
+
 def _equal_bits(a: str, b: str, batches: range) -> Column:
-    """Equal bits of two signatures (structs ``n, bits_0, bits_1, ...``) in some batches."""
-    differ = [F.bit_count(F.col(f"{a}.bits_{k}").bitwiseXOR(F.col(f"{b}.bits_{k}"))) for k in batches]
-    return F.lit(BATCH_BITS * len(batches)) - reduce(Column.__add__, differ)
+    """Equal bits of two signatures (structs ``n, bits_0, ..., odd_0, ...``) in some batches."""
+    return F.lit(BATCH_BITS * len(batches)) - _unequal(a, b, "bits", batches)
 
 
 def _may_be_similar(a: str, b: str, percent: int, miss: float) -> Column:
-    """Whether two signatures pass the size bound, and their bits after 1, 2, 4, ... batches."""
+    """Whether two signatures pass the bounds by size and parities, and their bits after 1, 2, 4, ... batches.
+
+    The first two bounds are certain; only the bits can drop a similar pair.
+    """
     passed = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent
+    passed &= (_unequal(a, b, "odd", range(PARITIES)) * (100 + percent)
+               <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent))
     least = least_matches(percent / 100, miss)
     for seen in (1 << k for k in range(BATCHES.bit_length())):
         passed &= _equal_bits(a, b, range(seen)) >= least[seen - 1]
@@ -117,12 +140,22 @@ def _rooted(sets: DataFrame, links: DataFrame | None) -> DataFrame:
         "no", F.coalesce("root", "no").alias("root"))
 
 
-def _bucket_members(sets: DataFrame, rooted: DataFrame, order: Column) -> DataFrame:
+def _shared_bands(sets: DataFrame) -> DataFrame:
+    """``key, no`` of every set and band key that it shares with another set.
+
+    Most keys belong to one set only and can propose no pair in any round.
+    """
+    keyed = sets.select("no", F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
+    return spread_join(keyed, shared, "key", "no")
+
+
+def _bucket_members(bands: DataFrame, rooted: DataFrame, order: Column) -> DataFrame:
     """``key, no, root, first, first_root`` of all sets whose band key spans components.
 
     ``rooted`` has ``no, root``; the first set of a key has the least ``order``.
     """
-    keyed = sets.select("no", "bands").join(rooted, "no").withColumn("key", F.explode("bands")).drop("bands")
+    keyed = bands.join(rooted, "no")
     firsts = keyed.groupBy("key").agg(
         F.min(F.struct(order.alias("order"), "root", "no")).alias("first"),
         F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -131,32 +164,33 @@ def _bucket_members(sets: DataFrame, rooted: DataFrame, order: Column) -> DataFr
 
 
 def _signed(sets: DataFrame, number: str, name: str) -> DataFrame:
-    bits = [F.col("bits")[k].alias(f"bits_{k}") for k in range(BATCHES)]
+    bits = [F.col(field)[k].alias(f"{field}_{k}") for field, size in (("bits", BATCHES), ("odd", PARITIES))
+            for k in range(size)]
     return sets.select(F.col("no").alias(number), F.struct("n", *bits).alias(name))
 
 
-def _pivot_pairs(sets: DataFrame, rooted: DataFrame, seed: int, percent: int, miss: float) -> DataFrame:
+def _pivot_pairs(sets: DataFrame, bands: DataFrame, rooted: DataFrame, seed: int, percent: int, miss: float) -> DataFrame:
     """One pair at most for each set: with the most similar of the first sets of its band keys.
 
     In the first round all keys have the same order, so that a group of copies gathers
     around one set; later each key has its own, so that a set meets several others.
     """
     order = F.xxhash64("key", "no", F.lit(seed)) if seed else F.xxhash64("no")
-    pairs = _bucket_members(sets, rooted, order).where("root <> first_root").select("no", "first").distinct()
+    pairs = _bucket_members(bands, rooted, order).where("root <> first_root").select("no", "first").distinct()
     return (pairs.join(_signed(sets, "no", "own"), "no").join(_signed(sets, "first", "other"), "first")
             .where(_may_be_similar("own", "other", percent, miss))
             .groupBy(F.col("no").alias("a")).agg(
                 F.max_by("first", _equal_bits("own", "other", range(BATCHES))).alias("b")))
 
 
-def _other_pairs(sets: DataFrame, rooted: DataFrame, percent: int, miss: float) -> DataFrame:
+def _other_pairs(sets: DataFrame, bands: DataFrame, rooted: DataFrame, percent: int, miss: float) -> DataFrame:
     """Every pair of sets that share a band and lie in different components.
 
     One of the two lies outside the component of the key's first set, which is the
     largest, so the sets of one large component never meet each other.
     """
     sizes = rooted.groupBy("root").agg(F.count("*").alias("size"))
-    members = written(_bucket_members(sets, rooted.join(sizes, "root"), -F.col("size")).join(_signed(sets, "no", "own"), "no"),
+    members = written(_bucket_members(bands, rooted.join(sizes, "root"), -F.col("size")).join(_signed(sets, "no", "own"), "no"),
                       "minhash_buckets")
     outside = members.where("root <> first_root").select(
         "key", F.col("no").alias("b"), F.col("root").alias("other_root"), F.col("own").alias("other"))
@@ -228,15 +262,16 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = written(signed.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_hash")).alias("least"),
         F.count("*").alias("members"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"),
-        F.first("bands").alias("bands")).select(
-        F.monotonically_increasing_id().alias("no"), "set_id", "n", "bits", "bands", "members",
+        F.first("odd").alias("odd"), F.first("bands").alias("bands")).select(
+        F.monotonically_increasing_id().alias("no"), "set_id", "n", "bits", "odd", "bands", "members",
         F.col("least.id").alias("least_id"), F.col("least.text_hash").alias("text_hash")), "minhash_sets")
 
+    bands = written(_shared_bands(sets), "minhash_bands")
     links, joined = [], None
     for step in range(PIVOT_ROUNDS + 1):
         rooted = written(_rooted(sets, joined), "minhash_roots")
-        pairs = written(_pivot_pairs(sets, rooted, step, percent, miss) if step < PIVOT_ROUNDS
-                        else _other_pairs(sets, rooted, percent, miss), "minhash_pairs")
+        pairs = written(_pivot_pairs(sets, bands, rooted, step, percent, miss) if step < PIVOT_ROUNDS
+                        else _other_pairs(sets, bands, rooted, percent, miss), "minhash_pairs")
         if pairs.isEmpty():
             break
         links.append(written(_verified(pairs, texts, sets, words, percent), "minhash_links"))

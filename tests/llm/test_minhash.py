@@ -4,7 +4,10 @@ import random
 
 import numpy as np
 
-from covisit.llm.minhash import HASHES, least_matches, minima, similar_sets
+from pyspark.sql import functions as F
+
+from covisit.llm.minhash import (
+    HASHES, _may_be_similar, _signatures, _signed, least_matches, minima, parities, similar_sets)
 from covisit.llm.shingles import shingle_hashes
 
 
@@ -74,3 +77,27 @@ def test_signature_bounds_keep_similar_sets():
         whole = draw.integers(0, 1 << 63, 400, dtype=np.uint64)
         equal = minima(whole[:370]) == minima(whole[30:])
         assert abs(equal.mean() - 0.85) < 0.12
+
+
+def test_parities_never_exceed_the_difference():
+    draw = np.random.default_rng(2)
+    for size in (1, 40, 400, 4_000):
+        whole = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        for differ in range(0, size, max(1, size // 20)):
+            bins = np.bitwise_count((parities(whole) ^ parities(whole[differ:])).view(np.uint64)).sum()
+            assert bins <= differ and (bins >= 0.6 * differ or differ > 40)
+
+
+def test_sets_just_below_the_similarity_are_not_compared_in_full(spark):
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(80)]
+    texts = [" ".join(changed(base, 3, draw)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", F.lit(0).cast("long"), "text")
+    signed = _signatures(docs, 3).select(F.col("id").alias("no"), F.col("n_shingles").alias("n"), "bits", "odd")
+    pairs = _signed(signed, "a", "own").join(_signed(signed, "b", "other"), F.col("a") < F.col("b")).where(
+        _may_be_similar("own", "other", 85, 1e-5))
+    kept = {(r.a, r.b) for r in pairs.select("a", "b").collect()}
+    sets = [plain_sets(t) for t in texts]
+    linked = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+              if i < j and 100 * len(a & b) >= 85 * len(a | b)}
+    assert linked <= kept and len(kept) < len(linked) + 100
